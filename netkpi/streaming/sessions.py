@@ -103,7 +103,7 @@ def session_rows(valid: DataFrame, keep: list[str] | None = None) -> DataFrame:
     rid = F.concat_ws("-", F.coalesce(F.col("c.nr_cell_label"), F.lit("")), F.col("imsi"),
                       F.col("segment_start_time").cast("string"))
     return e.select(
-        *(keep or []),
+        *(keep or []), *([F.col("pos").alias("__pos")] if keep else []),
         "imsi", F.col("lte_start_cell_name").alias("ltestartcellname"),
         F.col("minutes_of_use").alias("minutesofuse"),
         F.col("c.nr_cell_label").alias("nrcells_nrcelllabel"),
@@ -119,11 +119,14 @@ def session_rows(valid: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """One row per id: the one from the earliest-arriving message.
 
-    An aggregation rather than a window, so an id delivered many times is
-    reduced on the map side.
+    Ties within one message (two cells with the same label) go to the earlier
+    cell, as a first-write-wins insert in cell order would.  An aggregation
+    rather than a window, so an id delivered many times is reduced on the map
+    side.
     """
     cols = SESSION_COLUMNS + ["start_date"]
-    best = rows.groupBy("id").agg(F.min_by(F.struct(*[F.col(c) for c in cols]), "__arrival").alias("r"))
+    order = F.struct("__arrival", "__pos")
+    best = rows.groupBy("id").agg(F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("r"))
     return best.select("r.*")
 
 
