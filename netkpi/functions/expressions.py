@@ -141,10 +141,12 @@ def link_key(device: Column, port: Column) -> Column:
 # --- vendor A object names ---------------------------------------------------
 
 # Cell captures on the lower-cased object name: LTE (group 2 is the eNodeB id),
-# 3G label, NR function name.
-CELL_LTE = r".*cell name=([0-9a-z_-]+_[345]g_[0-9a-z_-]+).*enodeb +id=(\d+)"
-CELL_3G = r".*label=([0-9a-z_-]+_3g_[0-9a-z_-]+)"
-CELL_NR = r".*gnode.*function +name=([0-9a-z_-]+)"
+# 3G label, NR function name.  They match from the start of the name; the
+# explicit ``^`` also stops the engine from retrying the leading ``.*`` at
+# every offset of names that do not match.
+CELL_LTE = r"^.*cell name=([0-9a-z_-]+_[345]g_[0-9a-z_-]+).*enodeb +id=(\d+)"
+CELL_3G = r"^.*label=([0-9a-z_-]+_3g_[0-9a-z_-]+)"
+CELL_NR = r"^.*gnode.*function +name=([0-9a-z_-]+)"
 
 # Cell classification rules, first match wins: (pattern, site parts, technology).
 # "p3" means the upper-cased third part (kept as written by the hourly job).
@@ -164,15 +166,23 @@ def extract_cell(object_name: Column, hourly: bool = False) -> Column:
     only knows the LTE capture.
     """
     o = F.lower(object_name)
-    lte = F.regexp_extract(o, CELL_LTE, 1)
+    lte = _guarded(o, ["cell name=", "enodeb"], CELL_LTE, 1)
     if hourly:
         return lte
-    return F.concat(lte, F.regexp_extract(o, CELL_3G, 1), F.regexp_extract(o, CELL_NR, 1))
+    return F.concat(lte, _guarded(o, ["label="], CELL_3G, 1), _guarded(o, ["gnode", "function"], CELL_NR, 1))
+
+
+def _guarded(o: Column, needles: list[str], pattern: str, group: int) -> Column:
+    """``regexp_extract`` run only on text holding every literal the pattern needs."""
+    cond = None
+    for n in needles:
+        cond = o.contains(n) if cond is None else cond & o.contains(n)
+    return F.when(cond, F.regexp_extract(o, pattern, group)).otherwise(F.lit(""))
 
 
 def extract_enodeid(object_name: Column) -> Column:
     """eNodeB id from the LTE capture; NULL without it."""
-    e = F.regexp_extract(F.lower(object_name), CELL_LTE, 2)
+    e = _guarded(F.lower(object_name), ["cell name=", "enodeb"], CELL_LTE, 2)
     return F.when(e != "", e.try_cast("long"))
 
 

@@ -74,10 +74,47 @@ def huawei_cell_catalogue(spark: SparkSession, tables: str) -> DataFrame:
     return with_cell(objs).select("object_name", "cell", "enodeid", "site", "tech")
 
 
+def object_catalogue(per_object: DataFrame, hourly: bool = False) -> DataFrame:
+    """Classified objects among the distinct object names of ``per_object``.
+
+    The name patterns run once per distinct object, not once per counter
+    row; objects without a usable cell are left out.  Site and technology are
+    aggregate results over the distinct names: a filter on a plain projection
+    of the grouping key would be pushed down to every counter row and re-run
+    the patterns there.
+    """
+    objs = per_object.select("object_name").distinct()
+    named = objs.select("object_name", extract_cell(F.col("object_name"), hourly).alias("cell"),
+                        extract_enodeid(F.col("object_name")).alias("enodeid"))
+    site, tech = classify_cell(F.col("cell"), hourly)
+    cat = named.groupBy("object_name", "cell", "enodeid").agg(F.max(site).alias("site"), F.max(tech).alias("tech"))
+    return cat.where(F.col("site").isNotNull()).select("object_name", "cell", "enodeid", "site", "tech")
+
+
+def merge_by_cell(values: DataFrame, keys: list[str], hourly: bool = False,
+                  techs: list[str] | None = None) -> DataFrame:
+    """Maximum per cell key, period and counter, over all files and repeated rows.
+
+    Rows are first reduced per object, period and counter (partial
+    aggregation before the shuffle), then joined to the object catalogue and
+    reduced again per cell, since two object names can name the same cell.
+    """
+    return merge_counters(classified_rows(values, hourly, techs), keys)
+
+
+def classified_rows(values: DataFrame, hourly: bool = False, techs: list[str] | None = None) -> DataFrame:
+    """Counter maxima per object, period and counter, with the object's cell attributes."""
+    per_obj = values.groupBy("object_name", "period", "counter").agg(F.max("value").alias("value"))
+    cat = object_catalogue(per_obj, hourly)
+    if techs:
+        cat = cat.where(F.col("tech").isin(*techs))
+    return per_obj.join(cat, "object_name")
+
+
 def huawei_counter_merge(spark: SparkSession, tables: str, minutes: int = 15) -> DataFrame:
     """One maximum per cell, period and counter, within and across files."""
-    v = with_cell(counter_values(*_tables(spark, tables), minutes)).where(F.col("site").isNotNull())
-    return merge_counters(v, ["site", "cell", "tech", "period"]) \
+    v = counter_values(*_tables(spark, tables), minutes)
+    return merge_by_cell(v, ["site", "cell", "tech", "period"]) \
         .select("site", "cell", "tech", "period", "counter", "value")
 
 
@@ -97,7 +134,7 @@ def kpis_15min(values: DataFrame) -> DataFrame:
     5G: volume ``N.ThpVol.DL / 1e3``, users ``N.User.RRCConn.Max``; missing
     users count as 0; throughput is volume over 900 s.
     """
-    cells = with_cell(values).where(F.col("site").isNotNull() & F.col("tech").isin("4G", "5G"))
+    cells = classified_rows(values, techs=["4G", "5G"])
     k = _kpi_base(cells, ["site", "cell", "tech", "period"],
                   {"lte_vol": LTE_VOLUME, "lte_users": LTE_USERS, "nr_vol": NR_VOLUME, "nr_users": NR_USERS})
     lte = F.col("tech") == "4G"
@@ -117,7 +154,7 @@ def huawei_15min_kpis(spark: SparkSession, tables: str) -> DataFrame:
 
 def kpis_hourly(values: DataFrame) -> DataFrame:
     """Hourly LTE KPIs per cell, eNodeB id and hour; any technology; NULL users stay NULL."""
-    cells = with_cell(values, hourly=True).where(F.col("site").isNotNull())
+    cells = classified_rows(values, hourly=True)
     k = _kpi_base(cells, ["site", "cell", "tech", "enodeid", "period"],
                   {"lte_vol": LTE_VOLUME, "lte_users": LTE_USERS})
     k = k.select("site", "cell", "tech", "enodeid", F.col("period").alias("period_start_time"),
