@@ -1,12 +1,13 @@
 """Per-series statistics, resampling and reshaping.
 
-Per-group statistics (means, quartiles) are computed with ``groupBy`` and
-joined back rather than with windows.  A group-by aggregates partially on
-the map side, so a hot series (one trunk holding a large share of all
-samples) is reduced before the shuffle instead of landing whole in one task;
-the statistics table has one row per series and is joined back by a
-broadcast when Spark's runtime size check allows, or by a sort-merge join
-whose skewed partitions AQE splits.
+Per-series statistics (means, activity, quartiles) are window aggregates over
+the series key.  Every step of a cleaning chain uses the same partitioning,
+so the whole chain costs one shuffle of the samples, and the resampling
+group-by that follows reuses it (its keys extend the series key).  A series
+is one link (or cell) for one day, so a window partition is bounded by the
+polling rate of a single interface, not by the size of the table.  An
+aggregate-then-join-back formulation would instead repeat the scan of the
+samples for every step.
 """
 
 from __future__ import annotations
@@ -17,23 +18,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _stats_join(df: DataFrame, keys: list[str], stats: DataFrame, how: str = "left") -> DataFrame:
-    return df.join(stats, on=keys, how=how)
+def _series(keys: list[str]):
+    return Window.partitionBy(*keys)
 
 
 def impute_mean(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """Fill NULLs with the series' mean; an all-NULL series stays NULL."""
-    means = df.groupBy(*keys).agg(*[F.avg(c).alias(f"__mean_{c}") for c in columns])
-    out = _stats_join(df, keys, means)
-    return out.select(*[c for c in df.columns if c not in columns],
-                      *[F.coalesce(F.col(c), F.col(f"__mean_{c}")).alias(c) for c in columns])
+    w = _series(keys)
+    return df.withColumns({c: F.coalesce(F.col(c), F.avg(c).over(w)) for c in columns})
 
 
 def active_series(df: DataFrame, keys: list[str], a: str, b: str, threshold: float = 5.0) -> DataFrame:
     """Keep series whose mean of ``max(a, b)`` over its rows is strictly above ``threshold``."""
-    means = (df.groupBy(*keys).agg(F.avg(F.greatest(F.col(a), F.col(b))).alias("__m"))
-             .where(F.col("__m") > threshold).select(*keys))
-    return df.join(means, on=keys, how="left_semi")
+    m = F.avg(F.greatest(F.col(a), F.col(b))).over(_series(keys))
+    return df.withColumn("__m", m).where(F.col("__m") > threshold).drop("__m")
 
 
 def replace_high_outliers(df: DataFrame, keys: list[str], columns: list[str], factor: float = 1.5,
@@ -41,32 +39,30 @@ def replace_high_outliers(df: DataFrame, keys: list[str], columns: list[str], fa
     """Values strictly above ``Q3 + factor * IQR`` become the series mean.
 
     Quartiles interpolate linearly (as pandas does) and the mean includes the
-    outliers.  There is no lower fence.  ``truncate`` casts the mean toward
+    outliers.  There is no lower fence.  ``truncate`` cuts the mean toward
     zero to a whole number.
     """
-    aggs = []
+    w = _series(keys)
+    stats = {}
     for c in columns:
-        aggs += [F.percentile(c, F.array(F.lit(0.25), F.lit(0.75))).alias(f"__q_{c}"),
-                 F.avg(c).alias(f"__mean_{c}")]
-    stats = df.groupBy(*keys).agg(*aggs)
-    out = _stats_join(df, keys, stats)
-    repl = []
+        stats[f"__q_{c}"] = F.percentile(c, F.array(F.lit(0.25), F.lit(0.75))).over(w)
+        stats[f"__mean_{c}"] = F.avg(c).over(w)
+    out = df.withColumns(stats)
+    repl = {}
     for c in columns:
         q = F.col(f"__q_{c}")
         q1, q3 = q.getItem(0), q.getItem(1)
         mean = F.col(f"__mean_{c}")
         if truncate:
             mean = mean.cast("long").cast("double")
-        repl.append(F.when(F.col(c) > q3 + F.lit(factor) * (q3 - q1), mean).otherwise(F.col(c)).alias(c))
-    return out.select(*[c for c in df.columns if c not in columns], *repl)
+        repl[c] = F.when(F.col(c) > q3 + F.lit(factor) * (q3 - q1), mean).otherwise(F.col(c))
+    return out.withColumns(repl).drop(*stats.keys())
 
 
 def mask_above_quantile(df: DataFrame, keys: list[str], column: str, q: float = 0.9) -> DataFrame:
     """Values strictly above the series' ``q`` quantile (linear) become NULL."""
-    stats = df.groupBy(*keys).agg(F.percentile(column, F.lit(q)).alias("__q"))
-    out = df.join(stats, on=keys, how="left")
-    return out.select(*[F.when(F.col(column) > F.col("__q"), F.lit(None)).otherwise(F.col(column))
-                        .alias(column) if c == column else F.col(c) for c in df.columns])
+    qv = F.percentile(column, F.lit(q)).over(_series(keys))
+    return df.withColumn(column, F.when(F.col(column) > qv, F.lit(None)).otherwise(F.col(column)))
 
 
 def downsample(df: DataFrame, keys: list[str], ts: str, columns: list[str], every: str = "5 minutes",

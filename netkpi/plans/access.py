@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from netkpi.functions.expressions import day_range
 from netkpi.operators.timeseries import union_all, upsample_ffill
 from netkpi.plans import huawei, nokia
+from netkpi.session import materialize
 
 REPORT_DAY = "2026-03-31"
 KPIS = ["vol", "thrput", "ccusers", "user_thrput"]
@@ -99,6 +100,7 @@ def daily_extract(detail: DataFrame, day: str, users: str = "sum") -> DataFrame:
 def full_report(detail: DataFrame, day: str, users: str = "sum") -> DataFrame:
     """All 8 levels stacked, periods as text, ordered by level, site, cell and period."""
     fmt = "yyyy-MM-dd HH:mm:ss"
+    detail = materialize(detail)
     lvl0 = detail.withColumn("total", F.lit(0))
     lvl12 = site_period_rollup(detail)
     hourly = union_all([lvl0, lvl12]).withColumn("period_start_time", F.date_format("period_start_time", fmt))

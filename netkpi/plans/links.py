@@ -20,6 +20,7 @@ from netkpi.functions.expressions import (
 from netkpi.operators.rollup import LINK_LEVELS, hierarchy_totals, order_report, report_date
 from netkpi.operators.timeseries import (
     active_series, downsample, impute_mean, replace_high_outliers, stack_directions, to_time_matrix)
+from netkpi.session import materialize
 from netkpi.sources.tables import read_table
 
 REPORT_DAY = "2026-03-31"
@@ -186,8 +187,9 @@ def keyed_inventory(spark: SparkSession, tables: str) -> DataFrame:
 # --- queries: the daily report -----------------------------------------------------
 
 def _daily(spark: SparkSession, tables: str, day: str) -> tuple[DataFrame, DataFrame]:
+    """The day's cleaned series, stored once for the report's several consumers, and the inventory."""
     s = day_samples(read_table(spark, tables, "link_traffic"), [day])
-    series = clean_series(s, read_table(spark, tables, "link_inventory"))
+    series = materialize(clean_series(s, read_table(spark, tables, "link_inventory")))
     return series, report_inventory(spark, tables)
 
 
@@ -278,8 +280,8 @@ def link_daily_report(spark: SparkSession, tables: str, day: str = REPORT_DAY) -
 
 def link_daily_report_v3(spark: SparkSession, tables: str, day: str = REPORT_DAY) -> DataFrame:
     """Variant daily report over raw timestamps with the variant cleaning."""
-    series = clean_series_v3(read_table(spark, tables, "link_traffic"),
-                             read_table(spark, tables, "link_inventory"), [day])
+    series = materialize(clean_series_v3(read_table(spark, tables, "link_traffic"),
+                                         read_table(spark, tables, "link_inventory"), [day]))
     return assemble_report(series, report_inventory(spark, tables), "ts")
 
 
@@ -331,7 +333,8 @@ def week_days(iso_year_: int, iso_week: int) -> list[str]:
 def _weekly_series(spark: SparkSession, tables: str, iso_year_: int, iso_week: int) -> tuple[DataFrame, DataFrame]:
     days = week_days(iso_year_, iso_week)
     s = day_samples(read_table(spark, tables, "link_traffic"), days)
-    return clean_series(s, read_table(spark, tables, "link_inventory")), report_inventory(spark, tables)
+    series = materialize(clean_series(s, read_table(spark, tables, "link_inventory")))
+    return series, report_inventory(spark, tables)
 
 
 def link_weekly_peak_by_company(spark: SparkSession, tables: str, iso_year: int = 2026,

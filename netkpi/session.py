@@ -59,3 +59,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For a small intermediate that several branches of one report consume:
+    the branches then read the stored rows instead of recomputing the plan.
+    The data sits in ``spark.checkpoint.dir``, so it survives the loss of an
+    executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
