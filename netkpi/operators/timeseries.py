@@ -130,3 +130,13 @@ def _is_timestamp_name(name: str) -> bool:
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """Union by name with absent columns NULL."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def join_families(frames: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Counter families joined on their common key, the first family driving (left joins).
+
+    Each family is merged to one row per key first (maximum per column), so a
+    key repeated across files never multiplies rows.
+    """
+    merged = [f.groupBy(*keys).agg(*[F.max(c).alias(c) for c in f.columns if c not in keys]) for f in frames]
+    return reduce(lambda a, b: a.join(b, keys, "left"), merged)

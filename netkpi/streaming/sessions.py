@@ -72,6 +72,22 @@ def read_feed(spark: SparkSession, source: str | list[str], fmt: str = "parquet"
     return r.parquet(source)
 
 
+def decode_feed(raw: DataFrame, schema, fmt: str = "json", message_name: str | None = None,
+                descriptor_file: str | None = None) -> DataFrame:
+    """Decode message bytes (``value``) into session records with the caller's schema.
+
+    ``fmt='protobuf'`` uses Spark's ``from_protobuf`` (its package must be on
+    the classpath); ``fmt='json'`` uses ``from_json``.  Other columns are kept.
+    """
+    if fmt == "protobuf":
+        from pyspark.sql.protobuf.functions import from_protobuf
+
+        rec = from_protobuf(F.col("value"), message_name, descFilePath=descriptor_file)
+    else:
+        rec = F.from_json(F.col("value").cast("string"), schema)
+    return raw.withColumn("__m", rec).select(*[c for c in raw.columns if c != "value"], "__m.*")
+
+
 # --- validation and flattening ---------------------------------------------------------
 
 def reject_reason(df: DataFrame) -> Column:

@@ -199,3 +199,33 @@ def test_first_bearer_goes_to_first_cell(spark):
     assert out == {"a": (1, 8.0), "b": (0, 0.0)}
     r = rows.first()
     assert r.date_starttime == "2026-03-31 23:33:20+0000" and r.id == "a-001-1775000000000"
+
+
+def test_time_matrix_round_trip(spark):
+    from netkpi.operators.timeseries import from_time_matrix, to_time_matrix
+    long = spark.createDataFrame([(1, "IN", T0, 5.0), (1, "IN", T0 + dt.timedelta(minutes=5), 7.0),
+                                  (2, "OUT", T0, None), (1, "IN", T0, 9.0)],
+                                 "devif long, direccion string, slot_start timestamp_ntz, mbps double")
+    m = to_time_matrix(long, ["devif", "direccion"], "slot_start", "mbps")
+    back = from_time_matrix(m, ["devif", "direccion"]).where("mbps IS NOT NULL")
+    assert sorted((r.devif, r.slot_start, r.mbps) for r in back.collect()) == [(1, T0, 9.0),
+                                                                              (1, T0 + dt.timedelta(minutes=5), 7.0)]
+
+
+def test_join_families_merges_before_joining(spark):
+    from netkpi.operators.timeseries import join_families
+    a = spark.createDataFrame([("c", 1, 5.0), ("c", 1, 7.0), ("d", 1, 1.0)], "cell string, p int, x double")
+    b = spark.createDataFrame([("c", 1, 2.0), ("c", 1, 3.0)], "cell string, p int, y double")
+    out = sorted(map(tuple, join_families([a, b], ["cell", "p"]).collect()))
+    assert out == [("c", 1, 7.0, 3.0), ("d", 1, 1.0, None)]
+
+
+def test_decode_json_feed(spark):
+    from netkpi.sources.tables import SCHEMAS
+    # A made-up message for the test.
+    raw = spark.createDataFrame([(3, '{"imsi": "001", "nr_cells": [{"nr_cell_label": "a", "duration_ms": 5}]}')],
+                                "broker_id int, value string")
+    schema = SCHEMAS["session_feed"]
+    body = type(schema)([f for f in schema.fields if f.name not in ("broker_id",)])
+    r = sessions.decode_feed(raw, body).first()
+    assert r.broker_id == 3 and r.imsi == "001" and r.nr_cells[0].nr_cell_label == "a"
