@@ -156,21 +156,32 @@ def _exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def ingest_batch(batch: DataFrame, sink: str, rejects: str | None, idempotent: bool) -> None:
-    """Write one micro-batch: rows to the sink, rejected messages to the reject table."""
+    """Write one micro-batch: rows to the sink, rejected messages to the reject table.
+
+    The batch feeds two writes, so it is persisted for the call.  The
+    idempotent sink reads back only the start-date partitions the batch
+    touches (a handful of days, even with late messages).
+    """
     spark = batch.sparkSession
-    c = classify(batch)
-    if rejects:
-        c.where(F.col("reason").isNotNull()) \
-            .select("broker_id", "kafka_partition", "kafka_offset", "reason") \
-            .write.mode("append").parquet(rejects)
-    valid = c.where(F.col("reason").isNull()).withColumn("__arrival", F.struct(*ARRIVAL))
-    rows = session_rows(valid, keep=["__arrival"])
-    if idempotent:
-        rows = first_arrivals(rows)
-        held = _exists(spark, sink)
-        if held is not None:
-            rows = rows.join(held.select("start_date", "id"), ["start_date", "id"], "left_anti")
-    rows.select(*SESSION_COLUMNS, "start_date").write.mode("append").partitionBy("start_date").parquet(sink)
+    batch = batch.persist()
+    try:
+        c = classify(batch)
+        if rejects:
+            c.where(F.col("reason").isNotNull()) \
+                .select("broker_id", "kafka_partition", "kafka_offset", "reason") \
+                .write.mode("append").parquet(rejects)
+        valid = c.where(F.col("reason").isNull()).withColumn("__arrival", F.struct(*ARRIVAL))
+        rows = session_rows(valid, keep=["__arrival"])
+        if idempotent:
+            rows = first_arrivals(rows)
+            held = _exists(spark, sink)
+            if held is not None:
+                days = [r[0] for r in rows.select("start_date").distinct().collect()]
+                held = held.where(F.col("start_date").isin(days)).select("start_date", "id")
+                rows = rows.join(held, ["start_date", "id"], "left_anti")
+        rows.select(*SESSION_COLUMNS, "start_date").write.mode("append").partitionBy("start_date").parquet(sink)
+    finally:
+        batch.unpersist()
 
 
 def run_ingest(stream: DataFrame, sink: str, checkpoint: str, rejects: str | None = None,
