@@ -155,21 +155,32 @@ def _exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def ingest_batch(batch: DataFrame, sink: str, rejects: str | None, idempotent: bool) -> None:
+def _write_epoch(df: DataFrame, path: str, epoch: int, partition_by: list[str]) -> None:
+    """Write one micro-batch so that a replay of the same epoch replaces it.
+
+    The rows go to ``epoch=<n>`` partitions with dynamic partition overwrite:
+    foreachBatch runs a batch at least once, and this makes its output
+    exactly-once.
+    """
+    df.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("epoch", *partition_by).parquet(path)
+
+
+def ingest_batch(batch: DataFrame, epoch: int, sink: str, rejects: str | None, idempotent: bool) -> None:
     """Write one micro-batch: rows to the sink, rejected messages to the reject table.
 
     The batch feeds two writes, so it is persisted for the call.  The
     idempotent sink reads back only the start-date partitions the batch
-    touches (a handful of days, even with late messages).
+    touches (a handful of days, even with late messages), leaving out this
+    epoch's own earlier attempt.
     """
     spark = batch.sparkSession
     batch = batch.persist()
     try:
         c = classify(batch)
         if rejects:
-            c.where(F.col("reason").isNotNull()) \
-                .select("broker_id", "kafka_partition", "kafka_offset", "reason") \
-                .write.mode("append").parquet(rejects)
+            _write_epoch(c.where(F.col("reason").isNotNull())
+                         .select("broker_id", "kafka_partition", "kafka_offset", "reason"), rejects, epoch, [])
         valid = c.where(F.col("reason").isNull()).withColumn("__arrival", F.struct(*ARRIVAL))
         rows = session_rows(valid, keep=["__arrival"])
         if idempotent:
@@ -177,9 +188,9 @@ def ingest_batch(batch: DataFrame, sink: str, rejects: str | None, idempotent: b
             held = _exists(spark, sink)
             if held is not None:
                 days = [r[0] for r in rows.select("start_date").distinct().collect()]
-                held = held.where(F.col("start_date").isin(days)).select("start_date", "id")
-                rows = rows.join(held, ["start_date", "id"], "left_anti")
-        rows.select(*SESSION_COLUMNS, "start_date").write.mode("append").partitionBy("start_date").parquet(sink)
+                held = held.where(F.col("start_date").isin(days) & (F.col("epoch") != epoch))
+                rows = rows.join(held.select("start_date", "id"), ["start_date", "id"], "left_anti")
+        _write_epoch(rows.select(*SESSION_COLUMNS, "start_date"), sink, epoch, ["start_date"])
     finally:
         batch.unpersist()
 
@@ -188,7 +199,7 @@ def run_ingest(stream: DataFrame, sink: str, checkpoint: str, rejects: str | Non
                idempotent: bool = True, available_now: bool = True):
     """Start the ingest; with ``available_now`` it drains the source and stops."""
     w = stream.writeStream.option("checkpointLocation", checkpoint) \
-        .foreachBatch(lambda b, _epoch: ingest_batch(b, sink, rejects, idempotent))
+        .foreachBatch(lambda b, epoch: ingest_batch(b, epoch, sink, rejects, idempotent))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="15 minutes")
     q = w.start()
     if available_now:
@@ -248,7 +259,7 @@ def session_rejects(spark: SparkSession, tables: str) -> DataFrame:
     held = _exists(spark, rejects)
     if held is None:
         return spark.createDataFrame([], "broker_id int, kafka_partition int, kafka_offset bigint, reason string")
-    return held
+    return held.select("broker_id", "kafka_partition", "kafka_offset", "reason")
 
 
 def session_reject_counts(spark: SparkSession, tables: str) -> DataFrame:

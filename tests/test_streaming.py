@@ -47,3 +47,16 @@ def test_append_sink_keeps_redeliveries(spark, data_root):
     batch = spark.read.schema(SCHEMAS["session_feed"]).parquet(feed)
     expected = sessions.classify(batch).where("reason IS NULL").select(F.sum(F.size("nr_cells"))).first()[0]
     assert sessions.read_sink(spark, sink).count() == expected
+
+
+def test_replayed_epoch_replaces_its_own_output(spark, data_root):
+    batch = spark.read.schema(SCHEMAS["session_feed"]).parquet(os.path.join(data_root, "odd", "session_feed.parquet"))
+    for idempotent in (True, False):
+        base = tempfile.mkdtemp(prefix="epoch-")
+        sink, rejects = os.path.join(base, "s"), os.path.join(base, "r")
+        sessions.ingest_batch(batch, 0, sink, rejects, idempotent)
+        n_rows, n_rej = sessions.read_sink(spark, sink).count(), spark.read.parquet(rejects).count()
+        # foreachBatch may run an epoch again after a failure; the second run must not add rows.
+        sessions.ingest_batch(batch, 0, sink, rejects, idempotent)
+        assert sessions.read_sink(spark, sink).count() == n_rows
+        assert spark.read.parquet(rejects).count() == n_rej
