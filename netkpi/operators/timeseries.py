@@ -1,13 +1,12 @@
 """Per-series statistics, resampling and reshaping.
 
-Per-series statistics (means, activity, quartiles) are window aggregates over
-the series key.  Every step of a cleaning chain uses the same partitioning,
-so the whole chain costs one shuffle of the samples, and the resampling
-group-by that follows reuses it (its keys extend the series key).  A series
-is one link (or cell) for one day, so a window partition is bounded by the
-polling rate of a single interface, not by the size of the table.  An
-aggregate-then-join-back formulation would instead repeat the scan of the
-samples for every step.
+Per-series statistics (means, activity, quartiles) are aggregations, so a
+hot series (one interface polled far more often than the rest) is reduced on
+the map side instead of landing whole in one task; exact quantiles use the
+bounded method of ``netkpi.operators.quantiles``.  The statistics table has
+one row per series; it is stored once and joined back by a broadcast when
+its row count is under ``STATS_BROADCAST_ROWS`` (a checked bound), otherwise
+by an ordinary join whose skewed partitions AQE splits.
 """
 
 from __future__ import annotations
@@ -17,21 +16,41 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from netkpi.operators.quantiles import exact_percentiles
+from netkpi.session import keep
 
-def _series(keys: list[str]):
-    return Window.partitionBy(*keys)
+# Largest per-series statistics table (rows) that is broadcast to the tasks.
+STATS_BROADCAST_ROWS = 2_000_000
+
+
+def attach_stats(df: DataFrame, stats: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join a per-series statistics table back to the rows, broadcast behind a size check.
+
+    The table is computed once (its row count is the check) and reused.
+    """
+    stats = keep(stats)
+    side = F.broadcast(stats) if stats.count() <= STATS_BROADCAST_ROWS else stats
+    return df.join(side, keys, how)
 
 
 def impute_mean(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """Fill NULLs with the series' mean; an all-NULL series stays NULL."""
-    w = _series(keys)
-    return df.withColumns({c: F.coalesce(F.col(c), F.avg(c).over(w)) for c in columns})
+    means = df.groupBy(*keys).agg(*[F.avg(c).alias(f"__mean_{c}") for c in columns])
+    out = attach_stats(df, means, keys)
+    return out.withColumns({c: F.coalesce(F.col(c), F.col(f"__mean_{c}")) for c in columns}) \
+        .drop(*[f"__mean_{c}" for c in columns])
 
 
 def active_series(df: DataFrame, keys: list[str], a: str, b: str, threshold: float = 5.0) -> DataFrame:
     """Keep series whose mean of ``max(a, b)`` over its rows is strictly above ``threshold``."""
-    m = F.avg(F.greatest(F.col(a), F.col(b))).over(_series(keys))
-    return df.withColumn("__m", m).where(F.col("__m") > threshold).drop("__m")
+    active = df.groupBy(*keys).agg(F.avg(F.greatest(F.col(a), F.col(b))).alias("__m")) \
+        .where(F.col("__m") > threshold).select(*keys)
+    return attach_stats(df, active, keys, "left_semi")
+
+
+def _long(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    return df.select(*keys, F.explode(F.array(*[F.struct(F.lit(c).alias("__c"), F.col(c).cast("double").alias("__x"))
+                                                 for c in columns])).alias("__e")).select(*keys, "__e.*")
 
 
 def replace_high_outliers(df: DataFrame, keys: list[str], columns: list[str], factor: float = 1.5,
@@ -40,29 +59,29 @@ def replace_high_outliers(df: DataFrame, keys: list[str], columns: list[str], fa
 
     Quartiles interpolate linearly (as pandas does) and the mean includes the
     outliers.  There is no lower fence.  ``truncate`` cuts the mean toward
-    zero to a whole number.
+    zero to a whole number.  All columns share one pass: they are stacked
+    and the column name joins the series key.
     """
-    w = _series(keys)
-    stats = {}
-    for c in columns:
-        stats[f"__q_{c}"] = F.percentile(c, F.array(F.lit(0.25), F.lit(0.75))).over(w)
-        stats[f"__mean_{c}"] = F.avg(c).over(w)
-    out = df.withColumns(stats)
+    q = exact_percentiles(_long(df, keys, columns), [*keys, "__c"], "__x", [0.25, 0.75])
+    stats = q.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("__c") == c, F.col(name))).alias(f"__{name}_{c}")
+        for c in columns for name in ("p0", "p1", "mean")])
+    out = attach_stats(df, stats, keys)
     repl = {}
     for c in columns:
-        q = F.col(f"__q_{c}")
-        q1, q3 = q.getItem(0), q.getItem(1)
-        mean = F.col(f"__mean_{c}")
+        q1, q3, mean = F.col(f"__p0_{c}"), F.col(f"__p1_{c}"), F.col(f"__mean_{c}")
         if truncate:
             mean = mean.cast("long").cast("double")
         repl[c] = F.when(F.col(c) > q3 + F.lit(factor) * (q3 - q1), mean).otherwise(F.col(c))
-    return out.withColumns(repl).drop(*stats.keys())
+    return out.withColumns(repl).drop(*[f"__{n}_{c}" for c in columns for n in ("p0", "p1", "mean")])
 
 
 def mask_above_quantile(df: DataFrame, keys: list[str], column: str, q: float = 0.9) -> DataFrame:
     """Values strictly above the series' ``q`` quantile (linear) become NULL."""
-    qv = F.percentile(column, F.lit(q)).over(_series(keys))
-    return df.withColumn(column, F.when(F.col(column) > qv, F.lit(None)).otherwise(F.col(column)))
+    stats = exact_percentiles(df, keys, column, [q]).select(*keys, F.col("p0").alias("__q"))
+    out = attach_stats(df, stats, keys)
+    return out.withColumn(column, F.when(F.col(column) > F.col("__q"), F.lit(None))
+                          .otherwise(F.col(column))).drop("__q")
 
 
 def downsample(df: DataFrame, keys: list[str], ts: str, columns: list[str], every: str = "5 minutes",

@@ -70,3 +70,22 @@ def test_counter_merge_is_idempotent(spark, rows):
     once = merge_counters(df, ["cell"])
     twice = merge_counters(once, ["cell"])
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 40)), min_size=1, max_size=40),
+       st.integers(0, 400), st.sampled_from([0.1, 0.25, 0.5, 0.75, 0.9]))
+def test_exact_percentiles_equal_spark_percentile(spark, small_rows, big_n, p):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from netkpi.operators.quantiles import exact_percentiles
+    rnd = random.Random(big_n)
+    # Group 9 is large for accuracy 10, so its value is read from a sketch bracket.
+    rows = [(k, float(v)) for k, v in small_rows] + [(9, float(rnd.randint(0, 60))) for _ in range(big_n)]
+    df = spark.createDataFrame(rows, "k long, v double")
+    got = {r.k: (r.p0, r.p1) for r in exact_percentiles(df, ["k"], "v", [p, 1 - p], accuracy=10).collect()}
+    want = {r.k: tuple(r.a) for r in df.groupBy("k").agg(
+        F.percentile("v", F.array(F.lit(p), F.lit(1 - p))).alias("a")).collect()}
+    assert got == want
