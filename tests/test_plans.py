@@ -33,3 +33,9 @@ def test_day_filter_and_projection_reach_the_scan(spark, tables):
 def test_hour_filter_reaches_counter_scan(spark, tables):
     text = plan(job("nokia_hour_extract")(spark, tables))
     assert "GreaterThanOrEqual(period_start_time" in text
+
+
+def test_link_cleaning_has_no_window_over_a_whole_series(spark, tables):
+    # Statistics are partial aggregates; a hot link is reduced before any shuffle.
+    text = plan(job("link_clean_5min")(spark, tables))
+    assert "Window [" not in text and "HashAggregate" in text
