@@ -259,7 +259,6 @@ def assemble_report(series: DataFrame, inv: DataFrame, slot: str, detail_keys: l
     detail = detail_peaks(long, inv, detail_keys).withColumn("total", F.lit(0))
     if detail_keys:
         detail = detail.withColumnRenamed(detail_keys[0], "__day")
-    if detail_keys:
         # A bucket seen on two days (late samples) counts once, at its maximum.
         long = long.groupBy("devif", slot, "direccion").agg(F.max("mbps").alias("mbps"))
     totals = hierarchy_totals(long, inv, slot=slot)
