@@ -117,3 +117,29 @@ def publish_elements(spark: SparkSession, tables: str, out: str, day: str) -> No
     """The day's element list as a ';' CSV with header (fails on a short list)."""
     files.write_elements(files.element_list_extract(spark, tables), os.path.join(out, f"elements_{day}"))
 
+
+
+def land_counter_files(spark: SparkSession, root: str, listing: DataFrame, dictionary: DataFrame,
+                       ledger_path: str, counters_path: str, as_of: str, minutes: int = 15) -> int:
+    """Land the new counter files of one sampling into the long counter table, once each.
+
+    ``listing`` has ``path`` relative to ``root``.  Files with an unexpired
+    entry in the ledger table at ``ledger_path`` are skipped; truncated files
+    are left out whole; every landed file is then recorded in the ledger, so
+    a restart lands nothing already recorded.  Returns the number of files
+    landed.
+    """
+    try:
+        ledger = spark.read.parquet(ledger_path)
+    except Exception as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        ledger = spark.createDataFrame([], "file_name string, ingested_at timestamp")
+    cat = files.parse_counter_files(listing.select("path"))
+    todo = files.files_to_ingest(cat, ledger, dictionary, minutes, as_of, files.LEDGER_TTL_DAYS.get(minutes, 3))
+    todo = todo.select(F.concat(F.lit(root.rstrip("/") + "/"), F.col("path")).alias("path"), "family", "file_name")
+    rows = nio.read_counter_files(spark, todo.select("path", "family"))
+    landed = rows.select("file_name").distinct()
+    rows.write.mode("append").parquet(counters_path)
+    files.record_ingested(spark, landed, ledger_path, as_of)
+    return landed.count()

@@ -62,3 +62,25 @@ def test_twamp_needs_one_archive_per_region(spark, tables):
     for d in bad_days:
         with pytest.raises(publish.IncompleteInput):
             publish.publish_twamp(spark, tables, out, d)
+
+
+def test_counter_files_land_once(spark):
+    import gzip
+
+    root = tempfile.mkdtemp(prefix="pm-")
+    out = tempfile.mkdtemp(prefix="land-")
+    # Made-up counter files for the test.
+    header = "Result Time,Granularity Period,Object Name,Reliability,1275069201\n"
+    names = ["HOST1_pmresult_1275069101_15_202604051000_202604051015.csv.gz",
+             "HOST1_pmresult_1275069101_15_202604051015_202604051030.csv.gz"]
+    for i, n in enumerate(names):
+        with open(os.path.join(root, n), "wb") as f:
+            f.write(gzip.compress((header + f"2026-04-05 10:{15 * i:02d},15,Cell Name=a,Reliable,{i}\n").encode()))
+    listing = spark.createDataFrame([(n,) for n in names], "path string")
+    dictionary = spark.createDataFrame([(1275069101, 1275069201, "L.Thrp.bits.DL")],
+                                       "table_id long, counter_id long, counter string")
+    ledger, table = os.path.join(out, "ledger"), os.path.join(out, "counters")
+    args = (spark, root, listing, dictionary, ledger, table, "2026-04-06 00:00:00")
+    assert publish.land_counter_files(*args) == 2
+    assert publish.land_counter_files(*args) == 0
+    assert spark.read.parquet(table).count() == 2
