@@ -14,6 +14,6 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="netkpi-test-")
-    s = build_session("local[4]", 8, app="netkpi-tests", extra={"spark.checkpoint.dir": ckpt})
+    s = build_session("local[4]", 8, app="netkpi-tests", extra={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "4g"})
     yield s
     s.stop()
