@@ -78,16 +78,38 @@ def day_range(ts: Column, day: str) -> Column:
     return (ts >= start) & (ts < start + F.expr("INTERVAL 1 DAY"))
 
 
+EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def utc_instant(text: str) -> Column:
+    """A ``yyyy-MM-dd HH:mm:ss`` text read as UTC, as an instant, whatever the session time zone."""
+    return F.lit(text.strip().replace(" ", "T") + "Z").cast("timestamp")
+
+
+def shift_instant(ts: Column, seconds: int) -> Column:
+    """An instant moved by an exact number of seconds (no calendar or DST rules)."""
+    return F.timestamp_micros(F.unix_micros(ts) + F.lit(seconds * 1_000_000))
+
+
+def utc_wall_clock_to_instant(ntz: Column) -> Column:
+    """A UTC wall-clock ``timestamp_ntz`` as the instant it names, independent of the session zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), ntz))
+
+
 def localize(ts_ntz: Column, zone: str = "America/Santiago") -> Column:
     """Wall clock in ``zone`` to an instant; a repeated hour takes the DST offset."""
-    return F.to_utc_timestamp(ts_ntz, zone)
+    return utc_wall_clock_to_instant(F.convert_timezone(F.lit(zone), F.lit("UTC"), ts_ntz))
+
+
+def utc_wall_clock(epoch_ms: Column) -> Column:
+    """Epoch milliseconds as a UTC wall-clock ``timestamp_ntz`` (exact, no session zone)."""
+    secs = (epoch_ms.cast("decimal(20,3)") / 1000).cast("decimal(18,6)")
+    return F.expr(EPOCH_NTZ) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
 
 
 def utc_text(epoch_ms: Column) -> Column:
     """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss+0000`` in UTC."""
-    inst = F.timestamp_millis(epoch_ms)
-    return F.date_format(F.to_utc_timestamp(inst, F.current_timezone()),
-                         "yyyy-MM-dd HH:mm:ss'+0000'")
+    return F.date_format(utc_wall_clock(epoch_ms), "yyyy-MM-dd HH:mm:ss'+0000'")
 
 
 def iso_year(d: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from netkpi.functions.expressions import utc_text
+from netkpi.functions.expressions import utc_text, utc_wall_clock
 from netkpi.session import run_folder
 from netkpi.sources.tables import NR_ERAB_FIELDS, SCHEMAS, table_path
 
@@ -129,7 +129,7 @@ def session_rows(valid: DataFrame, keep: list[str] | None = None) -> DataFrame:
           for n, t in NR_ERAB_FIELDS],
         utc_text(F.col("segment_start_time")).alias("date_starttime"),
         rid.alias("id"), F.col("broker_id").cast("string").alias("broker_id"),
-        F.to_date(F.timestamp_millis("segment_start_time")).alias("start_date"))
+        F.to_date(utc_wall_clock(F.col("segment_start_time"))).alias("start_date"))
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
