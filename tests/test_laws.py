@@ -59,3 +59,20 @@ def test_closed_hours_match_brute_force(spark, rows):
     want = sorted((t, h) for t, h in distinct
                   if any(u == t and h + dt.timedelta(hours=1) <= n < h + dt.timedelta(hours=2) for u, n in distinct))
     assert got == want
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, tables):
+    from netkpi.plans import links
+    from netkpi.streaming import sessions
+
+    def snapshot():
+        return (files.counter_file_ingest(spark, tables).count(),
+                links.link_sample_export(spark, tables).select(F.sum(F.unix_micros("datetime"))).first()[0],
+                sessions.session_feed_append(spark, tables).select(F.max("date_starttime")).first()[0])
+
+    before = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        assert snapshot() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
