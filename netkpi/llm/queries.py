@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netkpi.llm import near_vectors, packing, simhash, substrings, top_k, warc
+from netkpi.llm import language, near_vectors, packing, ppm, simhash, substrings, top_k, warc
 from netkpi.llm.stored import stored
 from netkpi.llm.vectors import is_whole
 from netkpi.session import run_folder
@@ -47,3 +47,21 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     cut = substrings.remove_repeats(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"), width=50)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def held_out(parts: int) -> Column:
+    """True for the rows of ``documents`` that a model must not learn from: one part of ``parts`` by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Predicted language of every document; the model learns from three quarters of them."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "lang", held_out(4).alias("held_out"))
+    model = language.fit(documents.where(~F.col("held_out")))
+    return language.identify(documents.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score", "languages")
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probability of every document; the model learns from six sevenths of them."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", held_out(7).alias("held_out"))
+    return ppm.score(documents, documents.where(~F.col("held_out")))
