@@ -28,13 +28,16 @@ from pyspark.sql import functions as F
 from netkpi.llm.stored import stored
 from netkpi.llm.words import text_blocks, word_hashes, word_spans
 
-ORDER = 6
+ORDER = 5
 END = 0xFF
 # A context enters the trie if it comes before at least one of so many training bytes, so an order has that many contexts at most.
 CONTEXT_SHARE = 1 << 17
 # A word is looked up in every task if it makes up one of so many training tokens, so that table has that many rows at most.
 WORD_SHARE = 1 << 20
 
+# Keys that a task gathers before it sends their counts.
+MERGED_KEYS = 6_000_000
+
 WORD, GRAM = 0, 1
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -53,31 +56,48 @@ def closed_texts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return stream, np.flatnonzero(scored), offsets[:-1] + np.arange(len(lengths))
 
 
+class Totals:
+    """Counts of keys that a task has seen; they go out when they fill their memory."""
+
+    def __init__(self):
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.waiting = 0
+
+    def add(self, keys: np.ndarray) -> None:
+        self.parts.append(np.unique(keys, return_counts=True))
+        self.waiting += len(self.parts[-1][0])
+
+    def taken(self, kind: int) -> pa.RecordBatch:
+        keys = np.concatenate([k for k, _ in self.parts] or [np.zeros(0, np.int64)])
+        n = np.concatenate([c for _, c in self.parts] or [np.zeros(0, np.int64)])
+        order = np.argsort(keys, kind="stable")
+        keys, n = keys[order], n[order]
+        first = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+        self.parts, self.waiting = [], 0
+        n = np.add.reduceat(n, first) if len(first) else n
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(first), kind)), pa.array(keys[first]), pa.array(n)], names=["kind", "key", "n"])
+
+
 def count_training(documents: DataFrame) -> DataFrame:
     """(kind, key, n): how often each word (by hash) and each run of ``ORDER`` + 1 bytes occurs in all of ``documents``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {WORD: Totals(), GRAM: Totals()}
         for batch in batches:
-            words, grams = [], []
             for _, data, offsets in text_blocks(batch, "text"):
                 lower = _LOWER[data]
                 starts, ends, _ = word_spans(lower, offsets)
-                words.append(word_hashes(lower, starts, ends))
+                totals[WORD].add(word_hashes(lower, starts, ends).view(np.int64))
                 stream, places, _ = closed_texts(data, offsets)
                 code = np.zeros(len(places), np.int64)
                 for back in range(ORDER, -1, -1):
                     code = code << 8 | stream[places - back]
-                found = np.unique(code, return_counts=True)
-                grams.append(found)
-            if not grams:
-                continue
-            keys, n = np.unique(np.concatenate(words), return_counts=True)
-            yield counted(WORD, keys.view(np.int64), n)
-            for keys, n in grams:
-                yield counted(GRAM, keys, n)
-
-    def counted(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind)), pa.array(keys), pa.array(n)], names=["kind", "key", "n"])
+                totals[GRAM].add(code)
+                for kind, total in totals.items():
+                    if total.waiting >= MERGED_KEYS:
+                        yield total.taken(kind)
+        for kind, total in totals.items():
+            yield total.taken(kind)
 
     return documents.select("text").mapInArrow(run, "kind long, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 

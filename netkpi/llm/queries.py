@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netkpi.llm import language, near_vectors, packing, ppm, simhash, substrings, top_k, warc
+from netkpi.llm import language, licences, near_vectors, packing, pieces, ppm, simhash, substrings, top_k, warc
 from netkpi.llm.stored import stored
 from netkpi.llm.vectors import is_whole
 from netkpi.session import run_folder
@@ -65,3 +67,17 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Log probability of every document; the model learns from six sevenths of them."""
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", held_out(7).alias("held_out"))
     return ppm.score(documents, documents.where(~F.col("held_out")))
+
+
+def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence notices in all documents."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    return licences.scan(documents, licences.fit(documents))
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to the same text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    decoded = pieces.decode(pieces.encode(documents, model), model)
+    return decoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
