@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,22 +66,33 @@ def repeated_anchors(documents: DataFrame, width: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(anchors[new].view(np.int64)), rows.column("doc_id").take(pa.array(row[new]))], names=["anchor", "doc_id"])
 
     anchors = documents.mapInArrow(run, "anchor long, doc_id long").groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    slot = F.col("anchor").bitwiseAND((1 << FILTER_BITS) - 1)
-    bits = anchors.where("low < high").select(F.shiftright(slot, 6).alias("at"), F.expr("shiftleft(1L, cast(anchor & 63 as int))").alias("bit"))
+    return bit_filter(anchors.where("low < high").select("anchor"))
+
+
+def bit_filter(values: DataFrame) -> np.ndarray:
+    """A filter of fixed size with the bits of all ``values`` (one long column) set; see ``in_filter``."""
+    value = F.col(values.columns[0])
+    slot = value.bitwiseAND((1 << FILTER_BITS) - 1)
+    bits = values.select(F.shiftright(slot, 6).alias("at"), F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int")).alias("bit"))
     found = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()  # the filter's size at most
     words = np.zeros(1 << FILTER_BITS - 6, np.int64)
     words[found["at"].to_numpy()] = found["bits"].to_numpy()
     return words.view(np.uint64)
 
 
+def in_filter(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """True for every value that was put into the filter, and for few others."""
+    slot = values & np.uint64((1 << FILTER_BITS) - 1)
+    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def candidate_blocks(documents: DataFrame, width: int, anchors: np.ndarray) -> DataFrame:
     """(block, doc_id, version, start) of the blocks whose anchor is in the filter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, row, start, hashes, anchor in blocks_of(batch, width):
-                slot = anchor & np.uint64((1 << FILTER_BITS) - 1)
-                keep = np.flatnonzero(anchors[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+                keep = np.flatnonzero(in_filter(anchors, anchor))
                 at = pa.array(row[keep])
                 columns = [pa.array(hashes[keep].view(np.int64)), rows.column("doc_id").take(at), rows.column("version").take(at), pa.array(start[keep].astype(np.int32))]
                 yield pa.RecordBatch.from_arrays(columns, names=["block", "doc_id", "version", "start"])
@@ -118,8 +130,18 @@ def remove_repeats(documents: DataFrame, width: int = 50) -> DataFrame:
     blocks = stored(candidate_blocks(texts, width, repeated_anchors(texts.select("doc_id", "text"), width)), "blocks")
     firsts = blocks.groupBy("block").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("block", "low")
     repeated = blocks.join(firsts, "block").where("doc_id > low")
-    found = repeated.groupBy("doc_id", "version").agg(F.collect_list("start").alias("_starts"))
-    joined = keyed.join(found.withColumnRenamed("doc_id", "_doc_id"), (F.col("doc_id") == F.col("_doc_id")) & (F.col("_version") == F.col("version")), "left").drop("_doc_id", "version", "_version")
+    found = stored(repeated.groupBy("doc_id", "version").agg(F.collect_list("start").alias("_starts")), "factors")
+    changing = bit_filter(found.select("doc_id").distinct())
+
+    @F.pandas_udf("boolean")
+    def may_change(doc_id: pd.Series) -> pd.Series:
+        return pd.Series(in_filter(changing, doc_id.to_numpy(np.int64).view(np.uint64)))
+
+    # Only texts that may lose words are moved to where their factors are.
+    split = keyed.withColumn("_changes", may_change(F.coalesce(F.col("doc_id").cast("long"), F.lit(0))))
+    here = (F.col("doc_id") == F.col("_doc_id")) & (F.col("_version") == F.col("version"))
+    moved = split.where("_changes").join(found.withColumnRenamed("doc_id", "_doc_id"), here, "left").drop("_doc_id", "version")
+    joined = split.where("not _changes").withColumn("_starts", F.lit(None).cast("array<int>")).unionByName(moved).drop("_version", "_changes")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
