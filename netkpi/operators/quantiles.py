@@ -1,31 +1,24 @@
 """Exact per-group percentiles that stay bounded when one group is huge.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-buffer, and a window sorts the whole group in one task; either puts a hot
-group (one interface polled far more often than the rest) on a single task.
-Here groups are split by size:
-
-* a group of at most ``10 * accuracy`` values uses ``percentile`` directly:
-  its buffer is bounded by that size;
-* a larger group is bracketed: a mergeable ``percentile_approx`` sketch at
-  ``p ± 4 / accuracy`` (rank error at most ``n / accuracy``) gives two values
-  that enclose the sorted positions ``floor(p (n - 1))`` and the next one;
-  the values below the bracket are counted and only the values inside it
-  (about ``8 n / accuracy`` of them) are ranked to read the exact values.
-
-Both paths interpolate as ``percentile`` does, so the result is the same.
+buffer, and a window over the rows sorts the whole group in one task.  Here a
+mergeable sketch first brackets each wanted position with two values that
+surely enclose it.  Values inside a bracket are counted one by one, the
+stretches between brackets as a whole, with their smallest and largest value.
+Both counts are pre-aggregated, so equal values never gather in one task,
+and a group comes down to about ``8 / accuracy`` of its distinct values.
+Running totals over those rows give the exact values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from functools import reduce
+from operator import add
 
-from netkpi.session import keep
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
-# Largest per-group table (rows) that is broadcast to the tasks.
-BROADCAST_ROWS = 2_000_000
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], column: str, probs: list[float],
@@ -36,48 +29,40 @@ def exact_percentiles(df: DataFrame, keys: list[str], column: str, probs: list[f
     Spark's ``percentile(column, probs[i])`` for every group.
     """
     margin = 4.0 / accuracy
-    limit = 10 * accuracy
-    sketch_at = sorted({min(1.0, max(0.0, p + s * margin)) for p in probs for s in (-1, 1)})
+    brackets = [(max(0.0, p - margin), min(1.0, p + margin)) for p in probs]
+    places = sorted({edge for bracket in brackets for edge in bracket})
     vals = df.where(F.col(column).isNotNull()).select(*keys, F.col(column).alias("__v"))
-    stats = keep(vals.groupBy(*keys).agg(
-        F.count("__v").alias("__n"), F.avg("__v").alias("mean"),
-        F.percentile_approx("__v", sketch_at, accuracy).alias("__sk")))
+    stats = vals.groupBy(*keys).agg(F.count("__v").alias("__n"), F.avg("__v").alias("mean"),
+                                    F.percentile_approx("__v", places, accuracy).alias("__sk"))
 
-    def bracket(p: float, side: int):
-        return F.col("__sk")[sketch_at.index(min(1.0, max(0.0, p + side * margin)))]
+    v = F.col("__v")
+    edges = [(F.col("__sk")[places.index(low)], F.col("__sk")[places.index(high)]) for low, high in brackets]
+    inside = reduce(Column.__or__, [v.between(low, high) for low, high in edges])
+    stretch = reduce(add, [(v >= low).cast("int") + (v > high).cast("int") for low, high in edges])
+    counted = vals.join(stats, keys).groupBy(*keys, "__n", "mean", stretch.alias("__s"), F.when(inside, v).alias("__x")) \
+        .agg(F.count("*").alias("__count"), F.min("__v").alias("__low"), F.max("__v").alias("__high"))
+    upto = F.sum("__count").over(Window.partitionBy(*keys).orderBy("__s", "__low"))
+    ranked = counted.withColumn("__end", upto).withColumn("__start", F.col("__end") - F.col("__count"))
 
-    small = F.col("__n") <= limit
-    exact_small = F.percentile(F.when(small, F.col("__v")), F.array(*[F.lit(p) for p in probs]))
-    tagged = vals.join(F.broadcast(stats) if stats.count() <= BROADCAST_ROWS else stats, keys)
-    first = tagged.groupBy(*keys).agg(
-        F.first("__n").alias("__n"), F.first("mean").alias("mean"), exact_small.alias("__exact"),
-        *[F.count(F.when(~small & (F.col("__v") < bracket(p, -1)), 1)).alias(f"__below{i}")
-          for i, p in enumerate(probs)])
-    out = first.select(*keys, "mean", *[F.col("__exact")[i].alias(f"p{i}") for i in range(len(probs))])
-    if stats.where(~small).limit(1).count() == 0:
-        return out
+    def value_at(rank: Column) -> Column:
+        here = (F.col("__start") <= rank) & (rank < F.col("__end"))
+        known = F.when((F.col("__low") == F.col("__high")) | (rank == F.col("__start")), F.col("__low")) \
+            .when(rank == F.col("__end") - 1, F.col("__high")) \
+            .otherwise(F.raise_error(F.lit("a percentile lies outside its bracket")).cast("double"))
+        return F.max(F.when(here, known))
 
-    big = tagged.where(~small)
-    parts = []
+    picked = []
     for i, p in enumerate(probs):
-        cand = big.where((F.col("__v") >= bracket(p, -1)) & (F.col("__v") <= bracket(p, 1))) \
-            .join(first.select(*keys, F.col(f"__below{i}").alias("__below")), keys)
-        w = Window.partitionBy(*keys).orderBy("__v")
-        ranked = cand.withColumn("__rank", F.col("__below") + F.row_number().over(w) - 1)
-        pos = F.lit(p) * (F.col("__n") - 1)
-        lower = F.floor(pos).cast("long")
-        upper = F.least(lower + 1, F.col("__n") - 1)
-        picked = ranked.groupBy(*keys).agg(
-            F.first(pos).alias("__pos"), F.first(lower).alias("__lower"),
-            F.max(F.when(F.col("__rank") == lower, F.col("__v"))).alias("__vl"),
-            F.max(F.when(F.col("__rank") == upper, F.col("__v"))).alias("__vh"))
+        position = F.lit(p) * (F.col("__n") - 1)
+        lower = F.floor(position).cast("long")
+        picked += [value_at(lower).alias(f"__l{i}"), value_at(F.least(lower + 1, F.col("__n") - 1)).alias(f"__h{i}")]
+    found = ranked.groupBy(*keys, "__n", "mean").agg(*picked)
+
+    def interpolated(i: int, p: float) -> Column:
         # The same arithmetic as Spark's percentile: (higher - pos) * low + (pos - lower) * high.
-        value = F.when((F.col("__pos") == F.col("__lower")) | (F.col("__vl") == F.col("__vh")), F.col("__vl")) \
-            .otherwise(((F.col("__lower") + 1) - F.col("__pos")) * F.col("__vl")
-                       + (F.col("__pos") - F.col("__lower")) * F.col("__vh"))
-        parts.append(picked.select(*keys, value.alias(f"__big{i}")))
-    joined = out
-    for i, part in enumerate(parts):
-        joined = joined.join(part, keys, "left").withColumn(f"p{i}", F.coalesce(f"__big{i}", f"p{i}")) \
-            .drop(f"__big{i}")
-    return joined
+        position, low, high = F.lit(p) * (F.col("__n") - 1), F.col(f"__l{i}"), F.col(f"__h{i}")
+        lower = F.floor(position)
+        return F.when((position == lower) | (low == high), low) \
+            .otherwise((lower + 1 - position) * low + (position - lower) * high)
+
+    return found.select(*keys, "mean", *[interpolated(i, p).alias(f"p{i}") for i, p in enumerate(probs)])

@@ -4,9 +4,8 @@ Per-series statistics (means, activity, quartiles) are aggregations, so a
 hot series (one interface polled far more often than the rest) is reduced on
 the map side instead of landing whole in one task; exact quantiles use the
 bounded method of ``netkpi.operators.quantiles``.  The statistics table has
-one row per series; it is stored once and joined back by a broadcast when
-its row count is under ``STATS_BROADCAST_ROWS`` (a checked bound), otherwise
-by an ordinary join whose skewed partitions AQE splits.
+one row per series and is joined back; Spark broadcasts it if its size
+allows, otherwise AQE splits the skewed partitions of the join.
 """
 
 from __future__ import annotations
@@ -17,26 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netkpi.operators.quantiles import exact_percentiles
-from netkpi.session import keep
-
-# Largest per-series statistics table (rows) that is broadcast to the tasks.
-STATS_BROADCAST_ROWS = 2_000_000
-
-
-def attach_stats(df: DataFrame, stats: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """Join a per-series statistics table back to the rows, broadcast behind a size check.
-
-    The table is computed once (its row count is the check) and reused.
-    """
-    stats = keep(stats)
-    side = F.broadcast(stats) if stats.count() <= STATS_BROADCAST_ROWS else stats
-    return df.join(side, keys, how)
 
 
 def impute_mean(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """Fill NULLs with the series' mean; an all-NULL series stays NULL."""
     means = df.groupBy(*keys).agg(*[F.avg(c).alias(f"__mean_{c}") for c in columns])
-    out = attach_stats(df, means, keys)
+    out = df.join(means, keys, "left")
     return out.withColumns({c: F.coalesce(F.col(c), F.col(f"__mean_{c}")) for c in columns}) \
         .drop(*[f"__mean_{c}" for c in columns])
 
@@ -45,7 +30,7 @@ def active_series(df: DataFrame, keys: list[str], a: str, b: str, threshold: flo
     """Keep series whose mean of ``max(a, b)`` over its rows is strictly above ``threshold``."""
     active = df.groupBy(*keys).agg(F.avg(F.greatest(F.col(a), F.col(b))).alias("__m")) \
         .where(F.col("__m") > threshold).select(*keys)
-    return attach_stats(df, active, keys, "left_semi")
+    return df.join(active, keys, "left_semi")
 
 
 def _long(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
@@ -66,7 +51,7 @@ def replace_high_outliers(df: DataFrame, keys: list[str], columns: list[str], fa
     stats = q.groupBy(*keys).agg(*[
         F.max(F.when(F.col("__c") == c, F.col(name))).alias(f"__{name}_{c}")
         for c in columns for name in ("p0", "p1", "mean")])
-    out = attach_stats(df, stats, keys)
+    out = df.join(stats, keys, "left")
     repl = {}
     for c in columns:
         q1, q3, mean = F.col(f"__p0_{c}"), F.col(f"__p1_{c}"), F.col(f"__mean_{c}")
@@ -79,7 +64,7 @@ def replace_high_outliers(df: DataFrame, keys: list[str], columns: list[str], fa
 def mask_above_quantile(df: DataFrame, keys: list[str], column: str, q: float = 0.9) -> DataFrame:
     """Values strictly above the series' ``q`` quantile (linear) become NULL."""
     stats = exact_percentiles(df, keys, column, [q]).select(*keys, F.col("p0").alias("__q"))
-    out = attach_stats(df, stats, keys)
+    out = df.join(stats, keys, "left")
     return out.withColumn(column, F.when(F.col(column) > F.col("__q"), F.lit(None))
                           .otherwise(F.col(column))).drop("__q")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from netkpi.functions.expressions import day_range
 from netkpi.operators.timeseries import union_all, upsample_ffill
@@ -165,7 +166,9 @@ def access_15min_grid(spark: SparkSession, tables: str) -> DataFrame:
 
 def access_report_15min(spark: SparkSession, tables: str, day: str = REPORT_DAY) -> DataFrame:
     """The 15-minute access report: upsampled vendor B with vendor A 15-minute KPIs, 8 levels."""
-    detail = detail_rows([grid_15min(nokia.nokia_hourly_kpis(spark, tables)),
+    hourly = nokia.nokia_hourly_kpis(spark, tables)
+    hourly = hourly.where(day_range(F.col("period_start_time"), day))  # later days must not fill this one's last hour
+    detail = detail_rows([grid_15min(hourly),
                           huawei.huawei_15min_kpis(spark, tables)], day)
     return full_report(detail, day, "max")
 
@@ -183,7 +186,12 @@ def missing_kpi_days(spark: SparkSession, kpi_tables: dict[str, str], day: str)
     """
     missing = []
     for vendor, path in kpi_tables.items():
-        rows = spark.read.parquet(path).where(F.col("date") == F.lit(day).cast("date")).limit(1)
-        if rows.count() == 0:
+        try:
+            there = not spark.read.parquet(path).where(F.col("date") == F.lit(day).cast("date")).isEmpty()
+        except AnalysisException as e:
+            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            there = False  # the table's first day isn't written yet
+        if not there:
             missing.append(vendor)
     return missing

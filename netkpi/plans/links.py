@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netkpi.functions.expressions import (
+    day_range,
     DELTA_ALIAS, EXPORT_ALIAS, MISSING, SUB_INTERFACE, UNKNOWN, clean_rate, comparison_key,
     iso_year, link_key, localize, matches_any, parse_time, short_hostname, week_start)
 from netkpi.operators.rollup import LINK_LEVELS, hierarchy_totals, order_report, report_date
@@ -46,12 +47,13 @@ def latest_inventory(inventory: DataFrame) -> DataFrame:
     return versioned.where(F.col("__version") == newest).drop("__version")
 
 
-def clean_inventory(inventory: DataFrame) -> DataFrame:
+def clean_inventory(inventory: DataFrame, missing_a: str = MISSING) -> DataFrame:
     """Report labels of inventory rows that name their A end.
 
     Text is trimmed; ends and port A are lower-cased, port A loses its quotes;
-    missing localities and B end become ``'unknow'``; other missing labels
-    become ``'nan'``, which forms its own group in the report.
+    a missing B locality or end becomes ``'unknow'``, a missing A locality
+    ``missing_a``; other missing labels become ``'nan'``, which forms its own
+    group in the report.
     """
     def label(c: str, missing: str = MISSING):
         return F.coalesce(F.trim(F.col(c)), F.lit(missing)).alias(c)
@@ -59,7 +61,7 @@ def clean_inventory(inventory: DataFrame) -> DataFrame:
     return inventory.where(F.col("extremo_a").isNotNull()).select(
         "devif",
         label("empresa"), label("instancia_0"), label("instancia_1"), label("instancia_2"),
-        label("localidad_a", UNKNOWN),
+        label("localidad_a", missing_a),
         F.lower(F.trim("extremo_a")).alias("extremo_a"),
         F.trim(F.regexp_replace(F.lower("pta_a"), "'", "")).alias("pta_a"),
         label("descripcion"),
@@ -98,7 +100,7 @@ def clean_series(samples: DataFrame, inventory: DataFrame) -> DataFrame:
     the mean; maximum per 5-minute bucket.  Keys: file_date, devif, slot_start.
     """
     keys = ["file_date", "devif"]
-    s = known_links(samples, inventory)
+    s = materialize(known_links(samples, inventory))  # the statistics read these few columns, not the source again
     s = impute_mean(s, keys, RATES)
     s = active_series(s, keys, *RATES)
     s = replace_high_outliers(s, keys, RATES)
@@ -115,7 +117,7 @@ def clean_series_v3(traffic: DataFrame, inventory: DataFrame, days: list[str]) -
     up = traffic.where((F.col("ifadmin") == 1)
                        & ~F.col("devname").eqNullSafe(MISSING) & ~F.col("ifalias").eqNullSafe(MISSING)
                        & ~F.col("ifname").eqNullSafe(MISSING))
-    s = known_links(day_samples(up, days, negatives="keep"), inventory)
+    s = materialize(known_links(day_samples(up, days, negatives="keep"), inventory))
     s = active_series(s, keys, *RATES)
     s = replace_high_outliers(s, keys, RATES, truncate=True)
     return s.groupBy(*keys, "ts").agg(*[F.max(c).alias(c) for c in RATES])
@@ -178,7 +180,7 @@ def inventory_latest_version(spark: SparkSession, tables: str) -> DataFrame:
 
 def keyed_inventory(spark: SparkSession, tables: str) -> DataFrame:
     """Latest cleaned inventory with a device-and-port link key per row."""
-    inv = report_inventory(spark, tables)
+    inv = clean_inventory(latest_inventory(read_table(spark, tables, "link_inventory")), missing_a=UNKNOWN)
     return inv.select("empresa", "instancia_0", "instancia_1", "instancia_2", "localidad_a",
                       "extremo_a", "pta_a", "descripcion", "localidad_b", "extremo_b", "pta_b",
                       "capacidad", link_key(F.col("extremo_a"), F.col("pta_a")).alias("link_key"))
@@ -287,16 +289,16 @@ def link_daily_report_v3(spark: SparkSession, tables: str, day: str = REPORT_DAY
 def link_time_matrix(spark: SparkSession, tables: str, day: str = REPORT_DAY) -> DataFrame:
     """Inventory link by 5-minute timestamp matrix, one row per link and direction.
 
-    The columns are the day's 288 buckets plus any earlier bucket that late
-    samples add; a link without a series keeps one row with NULL direction.
+    The columns are the day's 288 buckets plus any other bucket that late or
+    early samples add; a link without a series keeps one row with NULL direction.
     """
     series, inv = _daily(spark, tables, day)
     long = long_series(series)
     start = dt.datetime.fromisoformat(day)
     grid = [(start + dt.timedelta(minutes=5 * i)).strftime("%Y-%m-%d %H:%M:%S") for i in range(288)]
-    late = [r[0] for r in long.where(F.col("slot_start") < F.lit(day).cast("timestamp_ntz"))
-            .select(F.date_format("slot_start", "yyyy-MM-dd HH:mm:ss")).distinct().collect()]
-    slots = sorted(set(late)) + grid
+    others = [r[0] for r in long.where(~day_range(F.col("slot_start"), day))
+              .select(F.date_format("slot_start", "yyyy-MM-dd HH:mm:ss")).distinct().collect()]
+    slots = sorted({*others, *grid})
     matrix = to_time_matrix(long, ["devif", "direccion"], "slot_start", "mbps", slots)
     return inv.join(matrix, "devif", "left")
 

@@ -156,10 +156,10 @@ def nokia_hour_extract(spark: SparkSession, tables: str, hour: str = EXTRACT_HOU
 
 
 def write_hour_extract(extract: DataFrame, folder: str, hour: str) -> None:
-    """One gzip ';'-separated CSV with header per table and hour (``table=<name>`` folders)."""
+    """One gzip ';'-separated CSV with header per table and hour; other hours in ``folder`` stay."""
     stamp = hour[:13].replace("-", "").replace(" ", "")
-    extract.withColumn("hour", F.lit(stamp)).write.mode("overwrite").partitionBy("source_table", "hour") \
-        .option("header", True).option("sep", ";").option("compression", "gzip").csv(folder)
+    extract.withColumn("hour", F.lit(stamp)).repartition("source_table").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("source_table", "hour").option("header", True).option("sep", ";").option("compression", "gzip").csv(folder)
 
 
 def cell_kpis(merged: DataFrame, cells: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def publish_twamp(spark: SparkSession, tables: str, path: str, day: str) -> None
         raise IncompleteInput(f"probe archives for {day}: {[tuple(r) for r in problems]}")
     stamp = day.replace("-", "")
     raw = read_table(spark, tables, "twamp_raw").where(F.col("file_name").contains(f"_{stamp}"))
-    probes.clean_probes(raw).write.option("maxRecordsPerFile", 10_000).mode("append").parquet(path)
+    probes.clean_probes(raw).write.mode("append").parquet(path)
 
 
 def publish_hour_extract(spark: SparkSession, tables: str, out: str, hour: str) -> list[str]:
@@ -107,9 +107,9 @@ def publish_hour_extract(spark: SparkSession, tables: str, out: str, hour: str)
         (F.col("period_start_time") >= h + F.expr("INTERVAL 1 HOUR"))
         & (F.col("period_start_time") < h + F.expr("INTERVAL 2 HOURS"))).select("source_table").distinct().collect()}
     empty = sorted(ready - set(per_table))
-    if empty:
-        raise IncompleteInput(f"complete hour {hour} has no rows in {empty}")
     nokia.write_hour_extract(extract, os.path.join(out, "nokia_extract"), hour)
+    if empty:
+        raise IncompleteInput(f"complete hour {hour} has no rows in {empty}; the other tables are written")
     return sorted(per_table)
 
 

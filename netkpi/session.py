@@ -73,16 +73,3 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def keep(df):
-    """Compute a small intermediate once for the plans that reuse it in this run.
-
-    The blocks stay in the executors' storage memory and spill to disk under
-    pressure; a lost executor's blocks are recomputed from the plan, so
-    nothing machine-local is relied on.  Unlike ``materialize`` this does not
-    cut the lineage.
-    """
-    from pyspark import StorageLevel
-
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

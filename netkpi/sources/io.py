@@ -172,8 +172,9 @@ def read_zipped_csv(spark: SparkSession, paths: list[str] | str, columns: list[s
 
 def read_element_list(spark: SparkSession, path: str) -> DataFrame:
     """A ';' text list as (line_no, line), line 0 being the header."""
-    lines = spark.read.text(path).select(F.col("value").alias("line"))
-    return lines.rdd.zipWithIndex().map(lambda t: (t[1], t[0][0])).toDF("line_no long, line string")
+    whole = spark.read.text(path, wholetext=True).select(F.regexp_replace("value", r"\r?\n\z", "").alias("value"))
+    return whole.select(F.posexplode(F.split("value", r"\r?\n")).alias("line_no", "line")) \
+        .select(F.col("line_no").cast("long").alias("line_no"), "line")
 
 
 def read_jdbc_snapshot(spark: SparkSession, urls: list[str], table: str, properties: dict | None = None,
@@ -201,13 +202,14 @@ def read_jdbc_window(spark: SparkSession, urls: list[str], table: str, ts_column
 
 
 def ingest_new_files(spark: SparkSession, source: str, schema: T.StructType, sink: str, checkpoint: str,
-                     fmt: str = "csv", max_file_age: str = "3d", options: dict | None = None):
+                     fmt: str = "csv", options: dict | None = None):
     """Land each new file of a folder once: a file stream drained with ``availableNow``.
 
     The stream's checkpoint is the ledger of files already taken, so a
-    restart lands nothing twice; ``maxFileAge`` lets old entries expire.
+    restart lands nothing twice, and a file that arrives late with an old
+    time is landed like any other.
     """
-    r = spark.readStream.schema(schema).format(fmt).option("maxFileAge", max_file_age)
+    r = spark.readStream.schema(schema).format(fmt)
     for k, v in (options or {}).items():
         r = r.option(k, v)
     q = (r.load(source).withColumn("file_name", F.col("_metadata.file_name")).writeStream

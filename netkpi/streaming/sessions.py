@@ -13,6 +13,7 @@ Rejected messages go to a reject table with the first rule they break.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,16 +37,17 @@ SESSION_COLUMNS = (
 # --- sources ----------------------------------------------------------------------
 
 def read_feed(spark: SparkSession, source: str | list[str], fmt: str = "parquet", topic: str | None = None,
-              decode=None, max_records: int | None = None, glob: str | None = None) -> DataFrame:
+              decode=None, max_records: int | None = None,
+              max_files: int | None = None) -> DataFrame:
     """The session feed as a stream, from the earliest offset.
 
     ``fmt='kafka'``: ``source`` lists one bootstrap address per broker
     endpoint; each becomes a Kafka stream tagged with its ``broker_id`` and
     ``decode`` (a ``Column`` function of the message bytes, e.g. a
     ``from_protobuf`` or ``from_json`` call) turns the value into the record.
-    ``fmt='parquet'``: ``source`` is a folder of already decoded records,
-    optionally narrowed to the file names matching ``glob`` (local runs and
-    tests).
+    ``max_records`` limits a micro-batch.  ``fmt='parquet'``: ``source`` is a
+    path (or pattern) of already decoded records, with ``max_files`` files in a
+    micro-batch.
     """
     if fmt == "kafka":
         streams = []
@@ -65,10 +67,8 @@ def read_feed(spark: SparkSession, source: str | list[str], fmt: str = "parquet"
             out = out.unionByName(s)
         return out
     r = spark.readStream.schema(SCHEMAS["session_feed"])
-    if glob:
-        r = r.option("pathGlobFilter", glob)
-    if max_records:
-        r = r.option("maxFilesPerTrigger", 1)
+    if max_files:
+        r = r.option("maxFilesPerTrigger", max_files)
     return r.parquet(source)
 
 
@@ -151,22 +151,39 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
 def _exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None  # nothing is written yet
 
 
-def _write_epoch(df: DataFrame, path: str, epoch: int, partition_by: list[str]) -> None:
+def _feed_id(spark: SparkSession, checkpoint: str) -> str:
+    """An id that lives and dies with the stream's checkpoint, whose epochs count from 0."""
+    path = os.path.join(checkpoint, "sink-id")
+    try:
+        return spark.read.text(path).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    new = uuid.uuid4().hex
+    spark.range(1).select(F.lit(new).alias("value")).write.text(path)
+    return new
+
+
+def _write_epoch(df: DataFrame, path: str, feed: str, epoch: int, partition_by: list[str]) -> None:
     """Write one micro-batch so that a replay of the same epoch replaces it.
 
-    The rows go to ``epoch=<n>`` partitions with dynamic partition overwrite:
-    foreachBatch runs a batch at least once, and this makes its output
-    exactly-once.
+    The rows go to partitions of their feed id and epoch with dynamic partition
+    overwrite: foreachBatch runs a batch at least once, and this makes its
+    output exactly-once.  A stream with a new checkpoint has a new feed id, so
+    it never replaces rows of an earlier one.
     """
-    df.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("epoch", *partition_by).parquet(path)
+    df.withColumn("feed", F.lit(f"f{feed}")).withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "feed", "epoch").parquet(path)
 
 
-def ingest_batch(batch: DataFrame, epoch: int, sink: str, rejects: str | None, idempotent: bool) -> None:
+def ingest_batch(batch: DataFrame, epoch: int, sink: str, rejects: str | None, idempotent: bool,
+                 feed: str = "0") -> None:
     """Write one micro-batch: rows to the sink, rejected messages to the reject table.
 
     The batch feeds two writes, so it is persisted for the call.  The
@@ -180,7 +197,7 @@ def ingest_batch(batch: DataFrame, epoch: int, sink: str, rejects: str | None, i
         c = classify(batch)
         if rejects:
             _write_epoch(c.where(F.col("reason").isNotNull())
-                         .select("broker_id", "kafka_partition", "kafka_offset", "reason"), rejects, epoch, [])
+                         .select("broker_id", "kafka_partition", "kafka_offset", "reason"), rejects, feed, epoch, [])
         valid = c.where(F.col("reason").isNull()).withColumn("__arrival", F.struct(*ARRIVAL))
         rows = session_rows(valid, keep=["__arrival"])
         if idempotent:
@@ -188,9 +205,10 @@ def ingest_batch(batch: DataFrame, epoch: int, sink: str, rejects: str | None, i
             held = _exists(spark, sink)
             if held is not None:
                 days = [r[0] for r in rows.select("start_date").distinct().collect()]
-                held = held.where(F.col("start_date").isin(days) & (F.col("epoch") != epoch))
+                held = held.where(F.col("start_date").isin(days) 
+                                  & ((F.col("feed") != f"f{feed}") | (F.col("epoch") != epoch)))
                 rows = rows.join(held.select("start_date", "id"), ["start_date", "id"], "left_anti")
-        _write_epoch(rows.select(*SESSION_COLUMNS, "start_date"), sink, epoch, ["start_date"])
+        _write_epoch(rows.select(*SESSION_COLUMNS, "start_date"), sink, feed, epoch, ["start_date"])
     finally:
         batch.unpersist()
 
@@ -198,8 +216,9 @@ def ingest_batch(batch: DataFrame, epoch: int, sink: str, rejects: str | None, i
 def run_ingest(stream: DataFrame, sink: str, checkpoint: str, rejects: str | None = None,
                idempotent: bool = True, available_now: bool = True):
     """Start the ingest; with ``available_now`` it drains the source and stops."""
+    feed = _feed_id(stream.sparkSession, checkpoint)
     w = stream.writeStream.option("checkpointLocation", checkpoint) \
-        .foreachBatch(lambda b, epoch: ingest_batch(b, epoch, sink, rejects, idempotent))
+        .foreachBatch(lambda b, epoch: ingest_batch(b, epoch, sink, rejects, idempotent, feed))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="15 minutes")
     q = w.start()
     if available_now:
@@ -231,7 +250,7 @@ def outcome_counts(stream: DataFrame) -> DataFrame:
 # --- jobs on the tables folder ----------------------------------------------------------
 
 def _feed(spark: SparkSession, tables: str) -> DataFrame:
-    return read_feed(spark, tables, glob=os.path.basename(table_path(tables, "session_feed")))
+    return read_feed(spark, table_path(tables, "session_feed") + "*")
 
 
 def _run(spark: SparkSession, tables: str, name: str, idempotent: bool) -> tuple[str, str]:

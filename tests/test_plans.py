@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from netkpi.plans import links
+from netkpi.sources.tables import read_table
 from tests.jobs import job
 
 
@@ -24,8 +26,9 @@ def test_no_python_in_plan(spark, tables, name):
 
 
 def test_day_filter_and_projection_reach_the_scan(spark, tables):
-    df = job("link_clean_5min")(spark, tables)
-    text = df._jdf.queryExecution().executedPlan().toString()
+    # The cleaning stores these samples once; this is the plan that reads the source.
+    traffic, inventory = (read_table(spark, tables, t) for t in ("link_traffic", "link_inventory"))
+    text = plan(links.known_links(links.day_samples(traffic, ["2026-04-01"]), inventory))
     assert "PushedFilters: [IsNotNull(file_date), EqualTo(file_date" in text or "In(file_date" in text
     assert "ReadSchema: struct<devif:bigint,time:string,input:double,output:double,file_date:date>" in text
 
@@ -37,5 +40,7 @@ def test_hour_filter_reaches_counter_scan(spark, tables):
 
 def test_link_cleaning_has_no_window_over_a_whole_series(spark, tables):
     # Statistics are partial aggregates; a hot link is reduced before any shuffle.
+    # The one kind of window runs over counted values, not over samples.
     text = plan(job("link_clean_5min")(spark, tables))
-    assert "Window [" not in text and "HashAggregate" in text
+    windows = [line for line in text.splitlines() if "Window [" in line]
+    assert "HashAggregate" in text and all("Window [sum(__count" in line for line in windows)
