@@ -13,7 +13,7 @@ import tiktoken
 # The split pattern that belongs to the vocabulary file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

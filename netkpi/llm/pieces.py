@@ -30,7 +30,7 @@ from netkpi.llm.words import mix, text_blocks
 
 SPACE = "▁"
 CHUNK = 64
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 LANES = 1 << 15
 
 _IMPOSSIBLE = -(1 << 60)
