@@ -26,7 +26,7 @@ SLOTS = 1 << 17
 SMOOTHING = 0.5
 ROUNDS = 10
 PENALTY = 3.0
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 # ASCII letters in lower case, bytes of other characters as they are, the rest as a gap (0).
 _LETTERS = np.array([b | 32 if 65 <= b <= 90 or 97 <= b <= 122 else b if b > 127 else 0 for b in range(256)], np.uint8)

@@ -29,7 +29,7 @@ from netkpi.llm import byte_bpe
 from netkpi.llm.words import text_blocks
 
 END_ID = 1
-BLOCK_TOKENS = 1 << 18
+BLOCK_TOKENS = 1 << 17
 UNDECIDED_WINDOWS = 8
 
 SENTENCE_CUT = 2
