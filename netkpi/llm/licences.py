@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from netkpi.llm.stored import stored
+
 UNKNOWN = "unknown"
 SAMPLE_PARAGRAPHS = 4000
 ORDINARY_PASSING = 0.001
@@ -158,7 +160,8 @@ def scan(documents: DataFrame, model: LicenceModel) -> DataFrame:
     notice; rows with a null or repeated doc_id are scanned like others; other columns
     are ignored.
     """
-    scored = paragraphs(documents).withColumn("p", model.probabilities(F.col("pairs"))).where(1 - F.col("p")[0] >= model.limit)
+    found = stored(paragraphs(documents), "paragraphs")  # so that the pairs are worked out once
+    scored = found.withColumn("p", model.probabilities(F.col("pairs"))).where(1 - F.col("p")[0] >= model.limit)
     families = F.slice("p", 2, len(FAMILIES))
     best = F.array_position(families, F.array_max(families)).cast("int")
     covered = F.array(*[F.greatest(*[coverage(F.col("pairs"), n) for n in NOTICES[f]], F.lit(0.0)) for f in FAMILIES])
