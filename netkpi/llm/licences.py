@@ -23,8 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netkpi.llm.stored import stored
-
 UNKNOWN = "unknown"
 SAMPLE_PARAGRAPHS = 4000
 ORDINARY_PASSING = 0.001
@@ -66,26 +64,23 @@ FAMILIES = sorted(NOTICES)
 PAIRS = sorted({pair for notices in NOTICES.values() for notice in notices for pair in pairs_of(notice)})
 
 
-def known_pairs(paragraph: Column) -> Column:
-    """The distinct word pairs of a paragraph that occur in a known notice."""
-    words = F.filter(F.split(F.lower(paragraph), "[^a-z0-9]+"), lambda w: w != "")
+def known_pairs(words: Column) -> Column:
+    """The distinct pairs of neighbouring ``words`` that occur in a known notice."""
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b))
     return F.array_intersect(F.filter(pairs, lambda p: p.isNotNull()), F.array(*map(F.lit, PAIRS)))
 
 
+def worked_out(column: Column) -> Column:
+    """``column`` as the output of an explode, so that a later filter or projection reads it instead of repeating its work."""
+    return F.explode(F.array(column))
+
+
 def paragraphs(documents: DataFrame) -> DataFrame:
     """(doc_id, paragraph, text, pairs) of all paragraphs that share a word pair with a known notice; paragraphs count from 0."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    return lines.withColumn("pairs", known_pairs(F.col("text"))).where(F.size("pairs") > 0)
-
-
-def summed(pairs: Column, weights: dict[str, float]) -> Column:
-    """The sum of the weights of ``pairs``."""
-    kept = {pair: w for pair, w in weights.items() if abs(w) > 1e-6}
-    if not kept:
-        return F.lit(0.0)
-    table = F.create_map(*[F.lit(x) for item in kept.items() for x in item])
-    return F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + F.coalesce(F.try_element_at(table, pair), F.lit(0.0)))
+    words = F.array_remove(F.split(F.lower("text"), "[^a-z0-9]+"), "")
+    found = lines.select("*", worked_out(words).alias("words")).select("*", worked_out(known_pairs(F.col("words"))).alias("pairs"))
+    return found.where(F.size("pairs") > 0).drop("words")
 
 
 def coverage(pairs: Column, notice: str) -> Column:
@@ -100,11 +95,12 @@ class LicenceModel:
     def __init__(self, coefficients: list[list[float]], intercepts: list[float], limit: float = 0.5):
         self.coefficients, self.intercepts, self.limit = coefficients, intercepts, limit
 
-    def probabilities(self, pairs: Column) -> Column:
-        """An array with the probability of ordinary text and of each family."""
-        margins = [summed(pairs, dict(zip(PAIRS, row))) + F.lit(b) for row, b in zip(self.coefficients, self.intercepts)]
-        powers = F.transform(F.array(*margins), lambda m: F.exp(m))
-        return F.transform(powers, lambda p: p / F.aggregate(powers, F.lit(0.0), lambda a, b: a + b))
+    def margins(self, pairs: Column) -> Column:
+        """The summed weights of known ``pairs`` for ordinary text and for each family."""
+        weights = [F.array(*map(F.lit, column)) for column in zip(*self.coefficients)]
+        table = F.map_from_arrays(F.array(*map(F.lit, PAIRS)), F.array(*weights))
+        start = F.array(*map(F.lit, self.intercepts))
+        return F.aggregate(pairs, start, lambda sums, pair: F.zip_with(sums, F.element_at(table, pair), lambda a, b: a + b))
 
 
 def fit(documents: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS) -> LicenceModel:
@@ -160,8 +156,11 @@ def scan(documents: DataFrame, model: LicenceModel) -> DataFrame:
     notice; rows with a null or repeated doc_id are scanned like others; other columns
     are ignored.
     """
-    found = stored(paragraphs(documents), "paragraphs")  # so that the pairs are worked out once
-    scored = found.withColumn("p", model.probabilities(F.col("pairs"))).where(1 - F.col("p")[0] >= model.limit)
+    margins = paragraphs(documents).select("*", worked_out(model.margins(F.col("pairs"))).alias("margins"))
+    powers = F.transform("margins", lambda m: F.exp(m - F.array_max("margins")))
+    chances = margins.select("*", worked_out(powers).alias("powers"))
+    total = F.aggregate("powers", F.lit(0.0), lambda a, b: a + b)
+    scored = chances.withColumn("p", F.transform("powers", lambda x: x / total)).where(1 - F.col("powers")[0] / total >= model.limit)
     families = F.slice("p", 2, len(FAMILIES))
     best = F.array_position(families, F.array_max(families)).cast("int")
     covered = F.array(*[F.greatest(*[coverage(F.col("pairs"), n) for n in NOTICES[f]], F.lit(0.0)) for f in FAMILIES])
