@@ -67,9 +67,12 @@ def ratio(num: Column, den: Column) -> Column:
 # --- time --------------------------------------------------------------------
 
 def parse_time(c: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Strict wall-clock parse to ``timestamp_ntz``; text not in ``fmt`` is NULL."""
+    """Strict wall-clock parse to ``timestamp_ntz``; text not in ``fmt`` is NULL.
+
+    The text is read as UTC, so no hour is moved or refused by the session zone's clock changes.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+    return utc_wall_clock(F.unix_millis(F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit(fmt + "X"))))
 
 
 def day_range(ts: Column, day: str) -> Column:

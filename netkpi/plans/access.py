@@ -113,7 +113,7 @@ def full_report(detail: DataFrame, day: str, users: str = "sum") -> DataFrame:
 # --- queries -----------------------------------------------------------------------------
 
 def _hourly_detail(spark: SparkSession, tables: str, day: str) -> DataFrame:
-    return detail_rows([nokia.nokia_hourly_kpis(spark, tables), huawei.huawei_hourly_kpis(spark, tables)], day)
+    return detail_rows([nokia.nokia_hourly_kpis(spark, tables), huawei.huawei_hourly_kpis(spark, tables, day)], day)
 
 
 def access_detail_rows(spark: SparkSession, tables: str, day: str = REPORT_DAY) -> DataFrame:
@@ -169,7 +169,7 @@ def access_report_15min(spark: SparkSession, tables: str, day: str = REPORT_DAY)
     hourly = nokia.nokia_hourly_kpis(spark, tables)
     hourly = hourly.where(day_range(F.col("period_start_time"), day))  # later days must not fill this one's last hour
     detail = detail_rows([grid_15min(hourly),
-                          huawei.huawei_15min_kpis(spark, tables)], day)
+                          huawei.huawei_15min_kpis(spark, tables, day)], day)
     return full_report(detail, day, "max")
 
 

@@ -59,8 +59,12 @@ def merge_counters(values: DataFrame, keys: list[str]) -> DataFrame:
     return values.groupBy(*keys, "counter").agg(F.max("value").alias("value"))
 
 
-def _tables(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    return (read_table(spark, tables, "huawei_counters"), read_table(spark, tables, "counter_dictionary"))
+def _tables(spark: SparkSession, tables: str, day: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Counter rows, of one day if given, and the dictionary; the day's filter reaches the scan."""
+    counters = read_table(spark, tables, "huawei_counters")
+    if day:
+        counters = counters.where(F.col("result_time").startswith(day))
+    return counters, read_table(spark, tables, "counter_dictionary")
 
 
 def huawei_counter_values(spark: SparkSession, tables: str, minutes: int = 15) -> DataFrame:
@@ -147,9 +151,9 @@ def kpis_15min(values: DataFrame) -> DataFrame:
                     ratio(F.col("thrput"), F.col("ccusers")).alias("user_thrput"))
 
 
-def huawei_15min_kpis(spark: SparkSession, tables: str) -> DataFrame:
-    """Vendor A 15-minute per-cell KPIs for 4G and 5G."""
-    return kpis_15min(counter_values(*_tables(spark, tables), 15))
+def huawei_15min_kpis(spark: SparkSession, tables: str, day: str | None = None) -> DataFrame:
+    """Vendor A 15-minute per-cell KPIs for 4G and 5G, of all days or one."""
+    return kpis_15min(counter_values(*_tables(spark, tables, day), 15))
 
 
 def kpis_hourly(values: DataFrame) -> DataFrame:
@@ -164,14 +168,14 @@ def kpis_hourly(values: DataFrame) -> DataFrame:
                     ratio(F.col("thrput"), F.col("ccusers")).alias("user_thrput"))
 
 
-def huawei_hourly_kpis(spark: SparkSession, tables: str) -> DataFrame:
-    """Vendor A hourly per-cell KPIs keyed by eNodeB id, from 60-minute files."""
-    return kpis_hourly(counter_values(*_tables(spark, tables), 60))
+def huawei_hourly_kpis(spark: SparkSession, tables: str, day: str | None = None) -> DataFrame:
+    """Vendor A hourly per-cell KPIs keyed by eNodeB id, from 60-minute files, of all days or one."""
+    return kpis_hourly(counter_values(*_tables(spark, tables, day), 60))
 
 
 def huawei_hourly_kpis_masked(spark: SparkSession, tables: str, day: str = REPORT_DAY) -> DataFrame:
     """Hourly KPIs of one day with each cell's throughput above its p90 masked."""
-    k = huawei_hourly_kpis(spark, tables).where(day_range(F.col("period_start_time"), day))
+    k = huawei_hourly_kpis(spark, tables, day).where(day_range(F.col("period_start_time"), day))
     return mask_above_quantile(k, ["site", "cell", "tech", "enodeid"], "thrput", 0.9)
 
 

@@ -199,11 +199,12 @@ def detail_peaks(series_long: DataFrame, inventory: DataFrame, extra_keys: list[
     """Level 0: each inventory row and direction with its own peak.
 
     A row whose link has a series gives IN and OUT rows; any other row gives
-    one row with NULL direction and peak.
+    one row with NULL direction and peak.  ``extra_keys`` are columns of both
+    sides that a peak is taken within, such as the day.
     """
     extra_keys = extra_keys or []
     peaks = series_long.groupBy("devif", *extra_keys, "direccion").agg(F.max("mbps").alias("bw_mbps"))
-    return inventory.join(peaks, "devif", "left")
+    return inventory.join(peaks, ["devif", *extra_keys], "left")
 
 
 def link_detail_peaks(spark: SparkSession, tables: str, day: str = REPORT_DAY) -> DataFrame:
@@ -254,11 +255,14 @@ REPORT_COLUMNS = ["total", "empresa", "instancia_0", "instancia_1", "instancia_2
 
 
 def assemble_report(series: DataFrame, inv: DataFrame, slot: str, detail_keys: list[str] | None = None,
-                    fecha=None) -> DataFrame:
-    """Level 0 detail plus the 17 subtotal levels, stamped with the report date, ordered."""
+                    fecha=None, detail_inv: DataFrame | None = None) -> DataFrame:
+    """Level 0 detail plus the 17 subtotal levels, stamped with the report date, ordered.
+
+    With ``detail_keys``, ``detail_inv`` is the inventory with one row per link and value of those keys.
+    """
     long = stack_directions(series.select("devif", slot, *(detail_keys or []), *RATES),
                             ["devif", slot, *(detail_keys or [])])
-    detail = detail_peaks(long, inv, detail_keys).withColumn("total", F.lit(0))
+    detail = detail_peaks(long, inv if detail_inv is None else detail_inv, detail_keys).withColumn("total", F.lit(0))
     if detail_keys:
         detail = detail.withColumnRenamed(detail_keys[0], "__day")
         # A bucket seen on two days (late samples) counts once, at its maximum.
@@ -349,11 +353,15 @@ def link_weekly_peak_by_company(spark: SparkSession, tables: str, iso_year: int
 
 
 def link_weekly_report(spark: SparkSession, tables: str, iso_year: int = 2026, iso_week: int = 14) -> DataFrame:
-    """Weekly report: all 18 levels over one ISO week, one detail row per link, direction and day."""
+    """Weekly report: all 18 levels over one ISO week, one detail row per link, direction and day.
+
+    A link without a series on a day has one row for that day, with NULL direction and peak.
+    """
     series, inv = _weekly_series(spark, tables, iso_year, iso_week)
     monday = dt.date.fromisocalendar(iso_year, iso_week, 1).isoformat()
-    return assemble_report(series, inv, "slot_start", detail_keys=["file_date"],
-                           fecha=F.lit(monday).cast("date"))
+    days = F.array(*[F.lit(d).cast("date") for d in week_days(iso_year, iso_week)])
+    return assemble_report(series, inv, "slot_start", detail_keys=["file_date"], fecha=F.lit(monday).cast("date"),
+                           detail_inv=inv.withColumn("file_date", F.explode(days)))
 
 
 # --- samples export --------------------------------------------------------------------

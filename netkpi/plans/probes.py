@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netkpi.functions.expressions import to_number
+from netkpi.functions.expressions import parse_time, to_number
 from netkpi.sources.tables import read_table
 
 VALUE_COLUMNS = ["date", "time", "enodeb_name", "sender_index", "max_rtt_delay_ms", "min_rtt_delay_ms",
@@ -33,9 +33,9 @@ def clean_probes(raw: DataFrame) -> DataFrame:
     date = F.regexp_replace("date", " DST", "")
     time = F.regexp_replace("time", " DST", "")
     r = r.where(date.rlike(r"^\d{4}-\d{2}-\d{2}"))
-    t = F.try_to_timestamp(time, F.lit("HH:mm"))
-    stamp = F.try_to_timestamp(F.concat(F.substring(date, 1, 10), F.lit(" "), time), F.lit("yyyy-MM-dd HH:mm"))
-    out = r.select(F.when(t.isNotNull(), stamp).cast("timestamp_ntz").alias("datetime"),
+    t = parse_time(time, "HH:mm")
+    stamp = parse_time(F.concat(F.substring(date, 1, 10), F.lit(" "), time), "yyyy-MM-dd HH:mm")
+    out = r.select(F.when(t.isNotNull(), stamp).alias("datetime"),
                    F.col("enodeb_name").alias("enodeb"),
                    *[to_number(src, typ).alias(dst) for src, dst, typ in MEASURES])
     return out.dropna(how="any")

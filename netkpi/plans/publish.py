@@ -8,10 +8,13 @@ dynamic partition overwrite, so rerunning a day replaces only that day.
 from __future__ import annotations
 
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netkpi.functions.expressions import day_range
 from netkpi.plans import access, files, huawei, links, nokia, probes
 from netkpi.sources import io as nio
 from netkpi.sources.tables import read_table
@@ -26,13 +29,17 @@ def write_kpi_table(kpis: DataFrame, path: str, ts: str = "period_start_time") -
     nio.write_parquet(kpis.withColumn("date", F.to_date(ts)), path, ["date"])
 
 
-def publish_vendor_kpis(spark: SparkSession, tables: str, out: str) -> dict[str, str]:
-    """Both vendors' cell KPI tables (vendor A 15-minute and hourly, vendor B hourly)."""
+def publish_vendor_kpis(spark: SparkSession, tables: str, out: str, day: str | None = None) -> dict[str, str]:
+    """Both vendors' cell KPI tables (vendor A 15-minute and hourly, vendor B hourly).
+
+    A scheduled run names its ``day`` and reads and replaces only that; without it, all stored days are rebuilt.
+    """
     paths = {"huawei_15min": os.path.join(out, "huawei_15min"), "huawei_hourly": os.path.join(out, "huawei_hourly"),
              "nokia_hourly": os.path.join(out, "nokia_hourly")}
-    write_kpi_table(huawei.huawei_15min_kpis(spark, tables), paths["huawei_15min"])
-    write_kpi_table(huawei.huawei_hourly_kpis(spark, tables), paths["huawei_hourly"])
-    write_kpi_table(nokia.nokia_hourly_kpis(spark, tables), paths["nokia_hourly"])
+    write_kpi_table(huawei.huawei_15min_kpis(spark, tables, day), paths["huawei_15min"])
+    write_kpi_table(huawei.huawei_hourly_kpis(spark, tables, day), paths["huawei_hourly"])
+    hourly = nokia.nokia_hourly_kpis(spark, tables)
+    write_kpi_table(hourly.where(day_range(F.col("period_start_time"), day)) if day else hourly, paths["nokia_hourly"])
     return paths
 
 
@@ -118,6 +125,14 @@ def publish_elements(spark: SparkSession, tables: str, out: str, day: str) -> No
     files.write_elements(files.element_list_extract(spark, tables), os.path.join(out, f"elements_{day}"))
 
 
+def _table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
 
 def land_counter_files(spark: SparkSession, root: str, listing: DataFrame, dictionary: DataFrame,
                        ledger_path: str, counters_path: str, as_of: str, minutes: int = 15) -> int:
@@ -125,21 +140,27 @@ def land_counter_files(spark: SparkSession, root: str, listing: DataFrame, dicti
 
     ``listing`` has ``path`` relative to ``root``.  Files with an unexpired
     entry in the ledger table at ``ledger_path`` are skipped; truncated files
-    are left out whole; every landed file is then recorded in the ledger, so
-    a restart lands nothing already recorded.  Returns the number of files
-    landed.
+    and files without counters are left out whole.  Each run writes its own
+    ``landing`` partition and then records its files in the ledger.  If a run
+    stopped between the two, the next one first records what that run landed.
+    Returns the number of files landed.
     """
-    try:
-        ledger = spark.read.parquet(ledger_path)
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
-        ledger = spark.createDataFrame([], "file_name string, ingested_at timestamp")
+    entries = "file_name string, ingested_at timestamp, landing string"
+    counters = _table_or_empty(spark, counters_path, f"{nio.COUNTER_ROWS}, landing string")
+    ledger = _table_or_empty(spark, ledger_path, entries)
+    open_landings = counters.select("landing").distinct().join(ledger.select("landing").distinct(), "landing", "left_anti")
+    unrecorded = [r.landing for r in open_landings.collect()]
+    if unrecorded:
+        stopped = counters.where(F.col("landing").isin(unrecorded)).select("file_name", "landing").distinct()
+        files.record_ingested(spark, stopped, ledger_path, as_of)
+        ledger = _table_or_empty(spark, ledger_path, entries)
+
     cat = files.parse_counter_files(listing.select("path"))
     todo = files.files_to_ingest(cat, ledger, dictionary, minutes, as_of, files.LEDGER_TTL_DAYS.get(minutes, 3))
-    todo = todo.select(F.concat(F.lit(root.rstrip("/") + "/"), F.col("path")).alias("path"), "family", "file_name")
-    rows = nio.read_counter_files(spark, todo.select("path", "family"))
-    landed = rows.select("file_name").distinct()
-    rows.write.mode("append").parquet(counters_path)
+    landing = uuid.uuid4().hex
+    rows = nio.read_counter_files(spark, todo.select(F.concat(F.lit(root.rstrip("/") + "/"), F.col("path")).alias("path")))
+    nio.write_parquet(rows.withColumn("landing", F.lit(landing)), counters_path, ["landing"])
+    written = _table_or_empty(spark, counters_path, f"{nio.COUNTER_ROWS}, landing string").where(F.col("landing") == landing)
+    landed = written.select("file_name", "landing").distinct()
     files.record_ingested(spark, landed, ledger_path, as_of)
     return landed.count()

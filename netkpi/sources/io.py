@@ -6,15 +6,18 @@ screening, zip archives); everything else is Spark's own readers and writers.
 
 from __future__ import annotations
 
+import csv
+import datetime as dt
 import gzip
 import io
 import re
 import zipfile
 import zlib
 from collections.abc import Iterator
-from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,91 +52,65 @@ def read_delimited(spark: SparkSession, path: str | list[str], schema: T.StructT
         raise
 
 
-def _gzip_ok(data: bytes) -> bool:
-    try:
-        with gzip.GzipFile(fileobj=io.BytesIO(data)) as g:
-            while g.read(1 << 20):
-                pass
-        return True
-    except (OSError, EOFError, zlib.error):
-        return False
-
-
-def intact_gzip_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """(path, ok) for each gzip file: a truncated or corrupt file is not ok.
-
-    Each file is read whole on an executor; Spark's own CSV reader would keep
-    the rows before the damage, where the counter jobs drop the whole file.
-    """
-    raw = spark.read.format("binaryFile").load(paths).select("path", "content")
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            d = b.to_pydict()
-            yield pa.RecordBatch.from_pydict({"path": d["path"], "ok": [_gzip_ok(c) for c in d["content"]]})
-
-    return raw.mapInArrow(check, "path string, ok boolean")
-
-
-COUNTER_COLUMN = re.compile(r"\d")
-
+COUNTER_ROWS = ("file_name string, result_time string, granularity_period int, object_name string, "
+                "reliability string, counter_id bigint, value string")
+COUNTER_IDS = ["Result Time", "Granularity Period", "Object Name", "Reliability"]
+COUNTER_COLUMN = re.compile(r"(\d+)")
 
-def read_counter_family(spark: SparkSession, paths: list[str], sep: str = ",",
-                        id_columns: tuple[str, ...] = ("Result Time", "Granularity Period", "Object Name",
-                                                       "Reliability")) -> DataFrame:
-    """Counter files of one family (same header) in long form.
 
-    Counters are the columns whose name holds a digit; each becomes a row
-    (file_name, result_time, granularity_period, object_name, reliability,
-    counter_id, value).  ``enforceSchema=False`` makes Spark check every
-    file's header against the first, so files with another layout fail
-    instead of being bound by position.
-    """
-    df = (spark.read.option("header", True).option("sep", sep).option("enforceSchema", False)
-          .csv(paths).withColumn("file_name", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1)))
-    counters = [c for c in df.columns if c not in id_columns and c != "file_name" and COUNTER_COLUMN.search(c)]
-    if not counters:
-        return spark.createDataFrame([], "file_name string, result_time string, granularity_period int, "
-                                         "object_name string, reliability string, counter_id bigint, value string")
-    ids = [F.col(f"`{c}`").alias(c.lower().replace(" ", "_")) for c in id_columns] + [F.col("file_name")]
-    wide = df.select(*ids, *[F.col(f"`{c}`").alias(f"c{c}") for c in counters])
-    long = wide.unpivot([c.lower().replace(" ", "_") for c in id_columns] + ["file_name"],
-                        [f"c{c}" for c in counters], "counter", "value")
-    return long.select("file_name", "result_time", F.col("granularity_period").try_cast("int").alias("granularity_period"),
-                       "object_name", "reliability",
-                       F.regexp_extract("counter", r"(\d+)", 1).try_cast("long").alias("counter_id"), "value")
-
-
-def _path_part(path: str) -> str:
-    """The path without its scheme and authority (readers return qualified URIs)."""
-    return urlparse(path).path
+def _counter_table(data: bytes, sep: str) -> pa.Table | None:
+    """One gzip CSV as text columns, or None if it is truncated, corrupt, empty or lacks an id or counter column."""
+    try:
+        text = gzip.decompress(data).decode("utf-8", errors="replace").encode()
+    except (OSError, EOFError, zlib.error):
+        return None
+    names = next(csv.reader([text.split(b"\n", 1)[0].decode().strip()], delimiter=sep), [])
+    if not set(COUNTER_IDS) <= set(names) or len(set(names)) < len(names):
+        return None
+    if not any(COUNTER_COLUMN.search(n) for n in names):
+        return None
+    return arrow_csv.read_csv(
+        io.BytesIO(text), parse_options=arrow_csv.ParseOptions(delimiter=sep, invalid_row_handler=lambda row: "skip"),
+        convert_options=arrow_csv.ConvertOptions(column_types={n: pa.string() for n in names}, null_values=[""],
+                                                 strings_can_be_null=True))
 
 
 def read_counter_files(spark: SparkSession, files: DataFrame, sep: str = ",") -> DataFrame:
-    """Long counter rows of every intact file, reading each family separately.
-
-    ``files`` has ``path`` and ``family``.  Truncated files are left out whole.
-    The path list is file metadata (bounded by the number of files), which the
-    readers need on the driver anyway.
+    """Long counter rows of every intact gzip file in ``files`` (``path``), whatever its family's header.
+
+    Counters are the columns whose name holds a number, which is the counter's
+    id; each gives one row per line.  Files that are truncated, corrupt or
+    without counters are left out whole, where Spark's CSV reader would keep
+    the rows before the damage; a line with a wrong number of fields is left
+    out alone.  Each file is read once, on an executor.  The path list is file
+    metadata, which the reader needs on the driver anyway.
     """
-    paths = [r.path for r in files.select("path").collect()]
-    empty = spark.createDataFrame([], "file_name string, result_time string, granularity_period int, "
-                                      "object_name string, reliability string, counter_id bigint, value string")
+    paths = [r.path for r in files.select("path").distinct().collect()]
     if not paths:
-        return empty
-    ok = {_path_part(r.path) for r in intact_gzip_files(spark, paths).where("ok").collect()}
-    frames = []
-    for fam in sorted({r.family for r in files.select("family").distinct().collect()}):
-        fam_paths = [r.path for r in files.where(F.col("family") == fam).select("path").collect()
-                     if _path_part(r.path) in ok]
-        if fam_paths:
-            frames.append(read_counter_family(spark, fam_paths, sep))
-    if not frames:
-        return empty
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        return spark.createDataFrame([], COUNTER_ROWS)
+    raw = spark.read.format("binaryFile").load(paths)
+    raw = raw.select(F.col("_metadata.file_name").alias("file_name"), "content")
+
+    def unpivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch["file_name"], batch["content"]):
+                table = _counter_table(content.as_py(), sep)
+                if table is None:
+                    continue
+                for part in table.to_batches():
+                    times, minutes, objects, reliability = (part[c] for c in COUNTER_IDS)
+                    whole = pc.match_substring_regex(minutes, r"^\d{1,9}$")
+                    minutes = pc.if_else(whole, minutes, None).cast(pa.int32())
+                    for counter in part.schema.names:
+                        number = COUNTER_COLUMN.search(counter)
+                        if number and counter not in COUNTER_IDS:
+                            yield pa.RecordBatch.from_arrays(
+                                [pa.repeat(name.as_py(), len(part)), times, minutes, objects, reliability,
+                                 pa.repeat(pa.scalar(int(number[1]), pa.int64()), len(part)), part[counter]],
+                                names=["file_name", "result_time", "granularity_period", "object_name",
+                                       "reliability", "counter_id", "value"])
+
+    return raw.mapInArrow(unpivot, COUNTER_ROWS)
 
 
 def read_zipped_csv(spark: SparkSession, paths: list[str] | str, columns: list[str], skip_rows: int = 5,
@@ -144,8 +121,6 @@ def read_zipped_csv(spark: SparkSession, paths: list[str] | str, columns: list[s
     is the header.  Only ``columns`` are kept (missing ones are NULL), plus the
     archive's file name.
     """
-    import csv
-
     raw = spark.read.format("binaryFile").load(paths).select("path", "content")
     names = ["file_name"] + [c.lower() for c in columns]
 
@@ -178,11 +153,14 @@ def read_element_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_jdbc_snapshot(spark: SparkSession, urls: list[str], table: str, properties: dict | None = None,
-                       source_names: list[str] | None = None) -> DataFrame:
-    """The same table from several databases, appended, tagged with ``source_db``."""
+                       source_names: list[str] | None = None, predicates: list[str] | None = None) -> DataFrame:
+    """The same table from several databases, appended, tagged with ``source_db``.
+
+    ``predicates`` are conditions that split the table; each is read by a task of its own.
+    """
     frames = []
     for i, url in enumerate(urls):
-        df = spark.read.jdbc(url, table, properties=properties or {})
+        df = spark.read.jdbc(url, table, predicates=predicates, properties=properties or {})
         frames.append(df.withColumn("source_db", F.lit((source_names or urls)[i])))
     out = frames[0]
     for f in frames[1:]:
@@ -191,14 +169,20 @@ def read_jdbc_snapshot(spark: SparkSession, urls: list[str], table: str, propert
 
 
 def read_jdbc_window(spark: SparkSession, urls: list[str], table: str, ts_column: str, start: str, end: str,
-                     properties: dict | None = None, source_names: list[str] | None = None) -> DataFrame:
+                     properties: dict | None = None, source_names: list[str] | None = None,
+                     parts: int = 8) -> DataFrame:
     """One half-open time window ``[start, end)`` of a table from several databases.
 
-    The range predicate is pushed to each database by the JDBC source.
+    The window is cut into ``parts`` ranges of equal length, each read by a task of its own.
     """
-    snap = read_jdbc_snapshot(spark, urls, table, properties, source_names)
-    ts = F.col(ts_column)
-    return snap.where((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
+    return read_jdbc_snapshot(spark, urls, table, properties, source_names, window_ranges(ts_column, start, end, parts))
+
+
+def window_ranges(ts_column: str, start: str, end: str, parts: int) -> list[str]:
+    """SQL conditions that cut ``[start, end)`` into half-open ranges without gaps or overlaps."""
+    first, last = dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end)
+    cuts = [(first + (last - first) * i / parts).isoformat(" ") for i in range(parts + 1)]
+    return [f"{ts_column} >= TIMESTAMP '{a}' AND {ts_column} < TIMESTAMP '{b}'" for a, b in zip(cuts, cuts[1:])]
 
 
 def ingest_new_files(spark: SparkSession, source: str, schema: T.StructType, sink: str, checkpoint: str,

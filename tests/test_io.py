@@ -55,6 +55,9 @@ def test_counter_files_by_family_and_truncated_file_dropped(spark):
         h2 + "2026-03-31 00:00,15,Cell Name=a,Reliable,4,NIL\n")
     _gz(os.path.join(d, "HOST2_pmresult_1_15_202603310000_202603310015.csv.gz"),
         h1 + "".join(f"2026-03-31 00:00,15,Cell Name=b{i},Reliable,{i}\n" for i in range(2000)), truncate=True)
+    _gz(os.path.join(d, "HOST3_pmresult_1_15_202603310000_202603310015.csv.gz"),
+        "Result Time,Granularity Period,Object Name,Reliability\n2026-03-31 00:00,15,Cell Name=c,Reliable\n")
+    _gz(os.path.join(d, "HOST4_pmresult_1_15_202603310000_202603310015.csv.gz"), "")
     files = spark.createDataFrame([(os.path.join(d, n), int(n.split("_")[2])) for n in sorted(os.listdir(d))],
                                   "path string, family long")
     rows = {(r.object_name, r.counter_id): r.value for r in nio.read_counter_files(spark, files).collect()}
@@ -62,6 +65,12 @@ def test_counter_files_by_family_and_truncated_file_dropped(spark):
                     ("Cell Name=a", 1526727380): "NIL"}
 
 
+def test_window_ranges_cover_the_window_once():
+    found = nio.window_ranges("t", "2026-04-01 00:00:00", "2026-04-01 01:00:00", 2)
+    assert found == ["t >= TIMESTAMP '2026-04-01 00:00:00' AND t < TIMESTAMP '2026-04-01 00:30:00'",
+                     "t >= TIMESTAMP '2026-04-01 00:30:00' AND t < TIMESTAMP '2026-04-01 01:00:00'"]
+
+
 def test_zipped_csv_skips_preamble(spark):
     d = _dir()
     buf = io.BytesIO()

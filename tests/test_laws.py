@@ -8,7 +8,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from netkpi.plans import files, huawei, nokia
+from netkpi.functions.expressions import parse_time
+from netkpi.plans import files, huawei, links, nokia
 from netkpi.sources.tables import read_table
 
 
@@ -76,3 +77,22 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, tables):
         assert snapshot() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_wall_clock_times_in_a_skipped_hour_stay(spark):
+    """Clocks in Santiago skip from 00:00 to 01:00 on 2026-09-06."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    rows = spark.createDataFrame([("2026-09-06 00:30:00",), ("2026-09-06 00:30",), (None,)], "t string")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+        found = [r[0] for r in rows.select(parse_time("t").cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == ["2026-09-06 00:30:00", None, None]
+
+
+def test_weekly_report_has_every_link_on_every_day(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    detail = links.link_weekly_report(spark, tables).where("total = 0")
+    daily = {r["n"] for r in detail.select("fecha", *links.REPORT_COLUMNS[:6]).distinct().groupBy("fecha").agg(F.count("*").alias("n")).collect()}
+    assert detail.select("fecha").distinct().count() == 7 and len(daily) == 1

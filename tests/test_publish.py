@@ -84,3 +84,15 @@ def test_counter_files_land_once(spark):
     assert publish.land_counter_files(*args) == 2
     assert publish.land_counter_files(*args) == 0
     assert spark.read.parquet(table).count() == 2
+    # A run that stopped before it wrote the ledger: its rows are there, its entries are not.
+    args = (*args[:4], os.path.join(out, "new_ledger"), *args[5:])
+    assert publish.land_counter_files(*args) == 0
+    assert spark.read.parquet(table).count() == 2
+
+
+def test_one_day_of_kpis_equals_that_day_of_all(spark, tables):
+    every = publish.publish_vendor_kpis(spark, tables, tempfile.mkdtemp(prefix="pub-"))
+    one = publish.publish_vendor_kpis(spark, tables, tempfile.mkdtemp(prefix="pub-"), "2026-03-31")
+    for name, path in one.items():
+        expected, found = spark.read.parquet(every[name]).where("date = '2026-03-31'"), spark.read.parquet(path)
+        assert found.count() == expected.count() > 0 and found.exceptAll(expected).isEmpty()
