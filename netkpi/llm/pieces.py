@@ -48,7 +48,11 @@ class Pieces:
             raise ValueError("pieces of this vocabulary go across the start of a word")
         self.longest = max(len(names[i]) for i in ids)
         self.powers = _BASE ** np.arange(CHUNK + 2 * self.longest + 1, dtype=np.uint64)
-        keys = np.array([self.hashes(codes(names[i])[None, :])[0, 0, len(names[i]) - 1] for i in ids])
+        sizes, keys = np.array([len(names[i]) for i in ids]), np.zeros(len(ids), np.uint64)
+        for size in np.unique(sizes):
+            group = np.flatnonzero(sizes == size)
+            chars = codes("".join(names[ids[place]] for place in group)).reshape(-1, size)
+            keys[group] = self.hashes(chars)[:, 0, size - 1]
         order = np.argsort(keys)
         self.keys, self.ids = np.append(keys[order], np.uint64(2**64 - 1)), np.append(np.array(ids)[order], -1)
         self.filter = np.zeros(1 << 20, bool)
