@@ -1,8 +1,13 @@
-"""SentencePiece encoding by best piece scores, as a scan over chunks in max-plus algebra.
+"""SentencePiece encoding with the ids that the vocabulary's own kind of model gives.
 
-A text is cut into pieces of a vocabulary so that their scores have the largest
-sum.  No piece goes across the start of a word, so words are solved on their
-own, many at a time, and remembered.  A run without spaces may still be very
+No piece goes across the start of a word, so words are solved on their own, many
+at a time, and remembered.
+
+The scores of a merging (BPE) vocabulary are ranks: in each word the neighbours
+that form the best-ranked piece are joined, until no two form a piece.
+
+With a unigram vocabulary a text is cut into pieces so that their scores have the
+largest sum, as a scan over chunks in max-plus algebra.  A run without spaces may be very
 long.  It is split into chunks; a chunk's transfer matrix holds, for each number
 of its first characters that a piece from before already covers and each number
 of characters that its own last piece covers behind it, the best score between
@@ -19,17 +24,21 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from sentencepiece import sentencepiece_model_pb2 as files
 
 from netkpi.llm.words import mix, text_blocks
 
 SPACE = "▁"
 CHUNK = 64
+# A longer run is merged in parts of about so many characters.
+MERGED_PART = 1 << 16
 CACHED_WORDS = 400_000
 LANES = 1 << 15
 
@@ -38,7 +47,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Pieces:
-    """A piece vocabulary with integer or fractional scores and its word cache."""
+    """A unigram vocabulary with integer or fractional scores and its word cache."""
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -186,6 +195,45 @@ class Pieces:
         return b"".join(map(self.surface.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+class MergedPieces(Pieces):
+    """A vocabulary whose pieces are joined in the order of their ranks."""
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        spec = read_model(path)
+        spec.normalizer_spec.CopyFrom(files.NormalizerSpec(name="identity", add_dummy_prefix=False, remove_extra_whitespaces=False))
+        self.merger = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
+        names = [codes(piece.piece).astype(np.uint64) for piece in spec.pieces if piece.type in (piece.NORMAL, piece.USER_DEFINED)]
+        self.neighbours = np.unique(np.concatenate([name[:-1] << np.uint64(32) | name[1:] for name in names]))
+
+    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+        short = [word for word in words if len(word) <= MERGED_PART]
+        merged = self.merger.encode([" " + word for word in short], num_threads=1)
+        ids = np.fromiter(chain.from_iterable(merged), "<u4").tobytes()
+        edges = [0, *accumulate(4 * len(found) for found in merged)]
+        out = {word: ids[a:b] for word, a, b in zip(short, edges, edges[1:])}
+        for word in words:
+            if len(word) > MERGED_PART:
+                out[word] = b"".join(np.array(self.merger.encode(part), "<u4").tobytes() for part in self.parts(" " + word))
+        return out
+
+    def parts(self, run: str) -> Iterator[str]:
+        """``run`` cut only between characters that are neighbours in no piece, so that no merge goes across a cut."""
+        chars = codes(run).astype(np.uint64)
+        cuts = np.flatnonzero(~np.isin(chars[:-1] << np.uint64(32) | chars[1:], self.neighbours)) + 1
+        start = 0
+        while start < len(run):
+            at = np.searchsorted(cuts, start + MERGED_PART)
+            end = int(cuts[at]) if at < len(cuts) else len(run)
+            yield run[start:end]
+            start = end
+
+
+def read_model(path: str) -> files.ModelProto:
+    with open(path, "rb") as file:
+        return files.ModelProto.FromString(file.read())
+
+
 def words_of(text: str) -> list[str]:
     """The words of ' ' + text without their first space; more spaces belong to the word after them."""
     if "  " in text or text.startswith(" "):
@@ -232,7 +280,8 @@ def best_borders(matrices: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=2)
 def load(path: str) -> Pieces:
     """One vocabulary for all tasks that a Python worker runs."""
-    return Pieces(path)
+    merges = read_model(path).trainer_spec.model_type == files.TrainerSpec.BPE
+    return MergedPieces(path) if merges else Pieces(path)
 
 
 def encode(documents: DataFrame, model: str) -> DataFrame:

@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -100,8 +101,23 @@ def test_components(spark):
     assert found == {**{i: 0 for i in range(1, 51)}, 150: 100, 200: 100}
 
 
-def test_pieces_restore_texts_and_have_the_best_score(documents):
+def test_merged_pieces_have_the_ids_of_the_model(documents, rows):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    for r in pieces.decode(pieces.encode(documents, model), model).collect():
+        assert r.decoded == r.text and r.ids == (None if r.text is None else library.encode(r.text))
+    giant = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyz0123456789ü", k=3 * pieces.MERGED_PART))
+    vocabulary = pieces.load(model)
+    assert len(list(vocabulary.parts(giant))) > 1
+    for made in ("the license of this software ", "  two  spaces\n", giant, "x" * 2 * pieces.MERGED_PART):
+        assert np.frombuffer(vocabulary.encode([made])[0], "<u4").tolist() == library.encode(made)
+
+
+def test_pieces_restore_texts_and_have_the_best_score(documents, tmp_path):
+    spec = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    spec.trainer_spec.model_type = spec.trainer_spec.UNIGRAM
+    model = str(tmp_path / "unigram.model")
+    (tmp_path / "unigram.model").write_bytes(spec.SerializeToString())
     for r in pieces.decode(pieces.encode(documents, model), model).collect():
         assert r.decoded == r.text
     vocabulary = pieces.load(model)
