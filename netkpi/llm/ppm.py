@@ -1,12 +1,15 @@
 """Language-model scores of documents by prediction by partial matching over bytes.
 
-The model is a trie of byte contexts up to ``ORDER`` bytes long, with the counts
-of the bytes that followed them in the training texts.  A byte is predicted
+The model holds every byte context of up to ``ORDER`` bytes that occurs in the
+training texts, with the counts of the bytes that followed.  A byte is predicted
 from the longest known context.  If it never followed there, the model escapes
 to the context one byte shorter, with a probability estimated from the number of
 different bytes seen (method C), and leaves out all bytes that the longer
-context already offered (symbol exclusion).  As the trie is fixed before any
-text is scored, these probabilities are worked out once per context.
+context already offered (symbol exclusion).
+
+The counts are fixed before any text is scored, so each run of ``ORDER`` + 1 bytes
+has one log probability.  Tasks look up the frequent runs in memory; the others
+are joined with the whole table, which stays distributed.
 
 Every text ends with the byte 0xFF, which UTF-8 never contains, and starts in a
 context of such bytes, so the model gives a probability to whole texts.
@@ -18,11 +21,10 @@ base that the model has to beat.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netkpi.llm.stored import stored
@@ -30,8 +32,8 @@ from netkpi.llm.words import text_blocks, word_hashes, word_spans
 
 ORDER = 5
 END = 0xFF
-# A context enters the trie if it comes before at least one of so many training bytes, so an order has that many contexts at most.
-CONTEXT_SHARE = 1 << 17
+# A run of bytes is looked up in every task if it makes up one of so many training bytes, so that table has that many rows at most.
+RUN_SHARE = 1 << 22
 # A word is looked up in every task if it makes up one of so many training tokens, so that table has that many rows at most.
 WORD_SHARE = 1 << 20
 
@@ -56,6 +58,14 @@ def closed_texts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return stream, np.flatnonzero(scored), offsets[:-1] + np.arange(len(lengths))
 
 
+def byte_runs(stream: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The byte at each place and the ``ORDER`` bytes before it as one number, the byte itself lowest."""
+    runs = np.zeros(len(places), np.int64)
+    for back in range(ORDER, -1, -1):
+        runs = runs << 8 | stream[places - back]
+    return runs
+
+
 class Totals:
     """Counts of keys that a task has seen; they go out when they fill their memory."""
 
@@ -89,10 +99,7 @@ def count_training(documents: DataFrame) -> DataFrame:
                 starts, ends, _ = word_spans(lower, offsets)
                 totals[WORD].add(word_hashes(lower, starts, ends).view(np.int64))
                 stream, places, _ = closed_texts(data, offsets)
-                code = np.zeros(len(places), np.int64)
-                for back in range(ORDER, -1, -1):
-                    code = code << 8 | stream[places - back]
-                totals[GRAM].add(code)
+                totals[GRAM].add(byte_runs(stream, places))
                 for kind, total in totals.items():
                     if total.waiting >= MERGED_KEYS:
                         yield total.taken(kind)
@@ -102,79 +109,69 @@ def count_training(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(run, "kind long, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class Trie:
-    """Context nodes: ``child[node, column]`` is the context with that byte in front, 0 if there is none; ``log_p[node, column]`` predicts.
+def last_bytes(key: Column, size: int) -> Column:
+    return key.bitwiseAND((1 << 8 * size) - 1)
 
-    Bytes that no training text holds share one column.
-    """
 
-    column: np.ndarray
-    child: np.ndarray
-    log_p: np.ndarray
-
-    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The log10 probability of each text."""
-        stream, places, first = closed_texts(data, offsets)
-        stream = self.column[stream]
-        node = np.zeros(len(places), np.int32)
-        best = node
-        for back in range(1, ORDER + 1):
-            node = self.child[node, stream[places - back]]
-            best = np.where(node > 0, node, best)
-            if back < ORDER:
-                node = np.where(node > 0, node, len(self.child) - 1)  # the last node is a dead end
-        return np.add.reduceat(self.log_p[best, stream[places]].astype(np.float64), first)
-
-
-def build_trie(grams: DataFrame) -> Trie:
-    """The trie of all contexts frequent enough, from counts of ``ORDER`` + 1 bytes (key, n)."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    levels, low = [], grams
+def seen_chances(grams: DataFrame) -> DataFrame:
+    """``grams`` (key, n) with ``log_p``, the log10 probability of each run's last byte after the others."""
+    contexts = grams.groupBy(F.shiftright("key", 8).alias("context")).agg((F.sum("n") + F.count("*")).alias("whole"))
+    found = grams.withColumn("context", F.shiftright("key", 8)).join(contexts, "context")
+    return found.select("key", "n", F.log10(F.col("n") / F.col("whole")).alias("log_p"))
+
+
+def escaped_chances(grams: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(key, log_p) of every run in ``wanted`` (key), also of runs that ``grams`` (key, n) does not hold.
+
+    For each context, ``total`` counts what followed it, ``different`` the
+    different bytes among that, and ``covered`` how often those bytes followed the
+    context one byte shorter, where they are left out.
+    """
+    levels = [grams]
+    for order in range(ORDER - 1, -1, -1):  # the counts of shorter runs are sums of those of longer ones
+        shorter = levels[0].groupBy(last_bytes(F.col("key"), order + 1).alias("key")).agg(F.sum("n").alias("n"))
+        levels.insert(0, stored(shorter, "shorter-runs"))
+    nothing = F.lit(0).cast("long")
+    now = wanted.select("key", F.lit(0.0).alias("log_p"), F.lit(False).alias("found"), nothing.alias("gone"), nothing.alias("gone_different"))
     for order in range(ORDER, -1, -1):
-        if order < ORDER:  # the counts of shorter runs are sums of those of longer ones
-            low = stored(low.groupBy(F.col("key").bitwiseAND((1 << 8 * (order + 1)) - 1).alias("key")).agg(F.sum("n").alias("n")), "shorter-runs")
-        rows = low.select(F.shiftright("key", 8).alias("context"), F.col("key").bitwiseAND(0xFF).alias("byte"), "n")
-        frequent = rows.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") * CONTEXT_SHARE >= total).select("context")
-        levels.insert(0, rows.join(frequent, "context").toPandas())  # at most CONTEXT_SHARE contexts of 256 bytes
-    return link_levels([(x["context"].to_numpy(np.int64), x["byte"].to_numpy(np.int64), x["n"].to_numpy(np.float64)) for x in levels])
-
-
-def link_levels(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Trie:
-    """Join the contexts of each order (context, byte, count) to those one byte shorter and work out their predictions."""
-    contexts = [np.unique(context) for context, _, _ in levels]
-    sizes = [max(1, len(c)) if order == 0 else len(c) for order, c in enumerate(contexts)]
-    base = np.concatenate([[0], np.cumsum(sizes)])
-    child = np.zeros((base[-1] + 1, 256), np.int32)
-    log_p = np.zeros((base[-1] + 1, 256), np.float32)
-    tail = np.full((1, 256), 1 / 256)  # what is left for bytes that no context offers
-    shorter_counts, shorter_tail = None, tail
-    in_training = np.bincount(levels[0][1], minlength=256) > 0
-    for order, (context, byte, n) in enumerate(levels):
-        counts = np.zeros((sizes[order], 256))
-        counts[np.searchsorted(contexts[order], context), byte] = n
-        seen = counts > 0
-        if order == 0:
-            rest = 256 - seen.sum(1, keepdims=True)
-            tail = np.where(rest > 0, 1 / np.maximum(rest, 1), 0) * np.ones((1, 256))
+        runs = levels[order]
+        if order:
+            parents = levels[order - 1].select(F.col("key").alias("parent"), F.col("n").alias("parent_n"))
+            counted = runs.join(parents, last_bytes(F.col("key"), order) == F.col("parent"))
         else:
-            parent = np.searchsorted(contexts[order - 1], contexts[order] & ((1 << 8 * (order - 1)) - 1))
-            child[base[order - 1] + parent, contexts[order] >> 8 * (order - 1)] = base[order] + np.arange(sizes[order])
-            offered = np.where(seen, 0, shorter_counts[parent])
-            different = (offered > 0).sum(1, keepdims=True)
-            whole = offered.sum(1, keepdims=True) + different
-            escape = np.where(whole > 0, different / np.maximum(whole, 1), 1)
-            tail = np.where(offered > 0, offered / np.maximum(whole, 1), escape * shorter_tail[parent])
-        different = seen.sum(1, keepdims=True)
-        whole = counts.sum(1, keepdims=True) + np.where(different < 256, different, 0)
-        chance = np.where(seen, counts / np.maximum(whole, 1), np.where(whole > 0, different / np.maximum(whole, 1), 1) * tail)
-        log_p[base[order] : base[order + 1]] = np.log10(np.maximum(chance, 1e-300))
-        shorter_counts, shorter_tail = counts, tail
-    used = np.flatnonzero(in_training)
-    column = np.full(256, min(len(used), 255), np.uint8)
-    column[used] = np.arange(len(used))
-    one_of_each = np.append(used, np.flatnonzero(~in_training)[:1])
-    return Trie(column, child[:, one_of_each].copy(), log_p[:, one_of_each].copy())
+            counted = runs.withColumn("parent_n", nothing)
+        contexts = counted.groupBy(F.shiftright("key", 8).alias("context")).agg(F.sum("n").alias("total"), F.count("*").alias("different"), F.sum("parent_n").alias("covered"))
+        contexts = stored(contexts, "contexts")
+        joined = now.join(contexts, F.shiftright(last_bytes(now["key"], order + 1), 8) == F.col("context"), "left")
+        joined = joined.join(runs.select(F.col("key").alias("run"), "n"), last_bytes(now["key"], order + 1) == F.col("run"), "left")
+        fresh = F.col("different") - F.col("gone_different")
+        whole = F.col("total") - F.col("gone") + fresh
+        step = F.when(F.col("found") | F.col("total").isNull() | (fresh == 0), 0.0).otherwise(F.log10(F.coalesce("n", fresh) / whole))
+        now = joined.select(
+            "key",
+            (F.col("log_p") + step).alias("log_p"),
+            (F.col("found") | F.col("n").isNotNull()).alias("found"),
+            F.coalesce("covered", nothing).alias("gone"),
+            F.coalesce("different", nothing).alias("gone_different"),
+        )
+    never = F.log10(F.lit(256) - F.col("gone_different"))  # what is left is shared by the bytes that no text holds
+    return now.select("key", F.when(F.col("found"), F.col("log_p")).otherwise(F.col("log_p") - never).alias("log_p"))
+
+
+def look_up(data: np.ndarray, offsets: np.ndarray, runs: np.ndarray, logs: np.ndarray) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Each text's summed ``logs`` of known ``runs``, and its other runs with how often it has them."""
+    stream, places, first = closed_texts(data, offsets)
+    wanted = byte_runs(stream, places)
+    at = np.searchsorted(runs, wanted)
+    other = np.flatnonzero(runs[at] != wanted)
+    sums = np.add.reduceat(np.where(runs[at] == wanted, logs[at], 0), first)
+    text = np.searchsorted(first, other, "right") - 1
+    order = np.lexsort((wanted[other], text))
+    text, keys = text[order], wanted[other][order]
+    starts = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(keys, prepend=-1) != 0))
+    edges = pa.array(np.searchsorted(text[starts], np.arange(len(first) + 1)).astype(np.int32))
+    times = np.diff(starts, append=len(keys))
+    return pa.array(sums), pa.ListArray.from_arrays(edges, pa.array(keys[starts])), pa.ListArray.from_arrays(edges, pa.array(times))
 
 
 def score(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -190,7 +187,11 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     counts = stored(count_training(training), "training-counts")
     grams, words = counts.where(f"kind = {GRAM}").select("key", "n"), counts.where(f"kind = {WORD}").select("key", "n")
-    trie = build_trie(grams)
+    chances = stored(seen_chances(grams), "chances")
+    in_all = F.col("n") * RUN_SHARE >= (grams.agg(F.sum("n")).first()[0] or 0)
+    common = chances.where(in_all).select("key", "log_p").orderBy("key").toPandas()
+    runs = np.append(common["key"].to_numpy(np.int64), np.iinfo(np.int64).max)
+    run_logs = np.append(common["log_p"].to_numpy(np.float64), 0)
     ends = grams.where(F.col("key").bitwiseAND(0xFF) == END).agg(F.sum("n")).first()[0] or 0
     tokens, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, different = tokens + ends, different + (ends > 0)
@@ -212,22 +213,27 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
                 rare = np.flatnonzero(~known)
                 lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, first).astype(np.int32)), pa.array(hashes[rare]))
                 out = {name: rows.column(name) for name in rows.schema.names if name != "text"}
-                out |= {"_words": pa.array(np.diff(first)), "_known": pa.array(np.diff(found[first])), "_logs": pa.array(np.diff(sums[first])), "_rare": lists, "score": pa.array(trie.score(data, offsets))}
+                out |= {"_words": pa.array(np.diff(first)), "_known": pa.array(np.diff(found[first])), "_logs": pa.array(np.diff(sums[first])), "_rare": lists}
+                out |= dict(zip(["_score", "_runs", "_times"], look_up(data, offsets, runs, run_logs)))
                 yield pa.RecordBatch.from_pydict(out)
 
     rows = documents.drop(*added)
     kept = rows.drop("text")
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), "_words long, _known long, _logs double, _rare array<long>, score double"])
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), "_words long, _known long, _logs double, _rare array<long>, _score double, _runs array<long>, _times array<long>"])
     scored = stored(rows.mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id()), "scored")
     rare = scored.select("_row", F.explode("_rare").alias("key")).join(words.where(~is_frequent), "key")
     rare = rare.groupBy("_row").agg(F.count("*").alias("_more"), F.sum(F.log10(F.col("n") + 1)).alias("_more_logs"))
+    others = scored.select("_row", F.explode(F.arrays_zip("_runs", "_times")).alias("run")).select("_row", F.col("run._runs").alias("key"), F.col("run._times").alias("times"))
+    unseen = stored(others.select("key").distinct().join(chances, "key", "left_anti"), "unseen-runs")
+    all_chances = chances.where(~in_all).select("key", "log_p").union(stored(escaped_chances(grams, unseen), "escaped-chances"))
+    others = others.join(all_chances, "key").groupBy("_row").agg(F.sum(F.col("times") * F.col("log_p")).alias("_more_score"))
     n_tokens = F.col("_words") + 1
     base = F.col("_logs") + F.coalesce("_more_logs", F.lit(0.0)) + float(np.log10(ends + 1)) - n_tokens * float(np.log10(tokens + different + 1))
-    return scored.join(rare, "_row", "left").select(
+    return scored.join(rare, "_row", "left").join(others, "_row", "left").select(
         *kept.columns,
         n_tokens.alias("n_tokens"),
         (F.col("_known") + F.coalesce("_more", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(int(tokens)).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        "score",
+        (F.col("_score") + F.coalesce("_more_score", F.lit(0.0))).alias("score"),
     )

@@ -166,13 +166,46 @@ def test_model_scores(spark, documents):
     assert len(found) == 15 and all(r.n_known == r.n_tokens and r.score < 0 for r in found)
     copied = [r.score for r in found if r.doc_id in (1, 2, None)]
     assert max(copied) == min(copied)
-    trained = ppm.build_trie(ppm.count_training(documents).where("kind = 1"))
-    chances = 10.0 ** trained.log_p[:-1].astype(float)
-    chances[:, -1] *= 257 - len(set(trained.column.tolist()))
-    assert np.allclose(chances.sum(1), 1, atol=1e-4)
+    grams = ppm.count_training(documents).where("kind = 1").select("key", "n")
+    contexts = grams.select(F.shiftright("key", 8).alias("context")).union(spark.createDataFrame([(0,), (int.from_bytes(b"qqqth"),)], "context long")).distinct()
+    wanted = contexts.join(spark.range(256), how="cross").select((F.col("context") * 256 + F.col("id")).alias("key"))
+    chances = ppm.escaped_chances(grams, wanted).groupBy(F.shiftright("key", 8)).agg(F.sum(F.pow(F.lit(10.0), "log_p")).alias("p"))
+    assert np.allclose(chances.toPandas()["p"], 1, atol=1e-4)
     assert ppm.score(documents, documents.limit(0)).count() == 15
 
 
+def chance_by_hand(counts, context, byte):
+    """The probability of ``byte`` after ``context`` by counts of all contexts, shortened until the byte has followed."""
+    chance, offered = 1.0, set()
+    for at in range(len(context) + 1):
+        seen = {b: n for b, n in counts.get(context[at:], {}).items() if b not in offered}
+        whole = sum(seen.values()) + len(seen)
+        if byte in seen:
+            return chance * seen[byte] / whole
+        chance *= len(seen) / whole if seen else 1
+        offered |= set(seen)
+    return chance / (256 - len(offered))
+
+
+@pytest.mark.parametrize("share", [ppm.RUN_SHARE, 50])
+def test_model_keeps_rare_contexts(spark, monkeypatch, share):
+    monkeypatch.setattr(ppm, "RUN_SHARE", share)
+    training = ["the cat and the dog " * 15_000, "a quick zebra", "quack", ""]
+    scored = ["a quick zebra", "the quick dog quacks", "zebra ü", ""]
+    counts = {}
+    for t in training:
+        data = b"\xff" * 5 + t.encode() + b"\xff"
+        for i in range(5, len(data)):
+            for size in range(6):
+                after = counts.setdefault(data[i - size : i], {})
+                after[data[i]] = after.get(data[i], 0) + 1
+    found = ppm.score(*(spark.createDataFrame(list(enumerate(x)), "doc_id long, text string") for x in (scored, training))).collect()
+    for r in found:
+        data = b"\xff" * 5 + scored[r.doc_id].encode() + b"\xff"
+        expected = sum(np.log10(chance_by_hand(counts, data[i - 5 : i], data[i])) for i in range(5, len(data)))
+        assert abs(r.score - expected) < 1e-6
+
+
 def test_licences(spark):
     lines = ["Licensed under the Apache License, Version 2.0.", "Released under the MIT License.", "the cat sat under the table"]
     df = spark.createDataFrame([(1, "\n".join(["prose under the bridge", lines[0]])), (2, lines[1]), (3, lines[2]), (4, None), (5, "")], "doc_id long, text string")
