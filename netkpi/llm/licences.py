@@ -75,12 +75,49 @@ def worked_out(column: Column) -> Column:
     return F.explode(F.array(column))
 
 
+def words_of(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")
+
+
+def blocks(documents: DataFrame) -> DataFrame:
+    """(doc_id, start, lines) of all stretches of lines with letters or digits; lines count from 0."""
+    split = documents.select("doc_id", worked_out(F.split("text", "\n")).alias("all"))
+    marked = split.select("*", worked_out(F.transform("all", lambda line: line.rlike("[A-Za-z0-9]"))).alias("solid"))
+    at = F.sequence(F.lit(0), F.size("all") - 1)
+
+    def edges(step: int) -> Column:
+        return F.filter(at, lambda i: F.get("solid", i) & ~F.coalesce(F.get("solid", i + step), F.lit(False)))
+
+    spans = F.zip_with(edges(-1), edges(1), lambda a, b: F.struct(a.alias("start"), F.slice("all", a + 1, b - a + 1).alias("lines")))
+    return marked.where(F.col("all").isNotNull()).select("doc_id", F.explode(spans).alias("block")).select("doc_id", "block.*")
+
+
 def paragraphs(documents: DataFrame) -> DataFrame:
-    """(doc_id, paragraph, text, pairs) of all paragraphs that share a word pair with a known notice; paragraphs count from 0."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    words = F.array_remove(F.split(F.lower("text"), "[^a-z0-9]+"), "")
-    found = lines.select("*", worked_out(words).alias("words")).select("*", worked_out(known_pairs(F.col("words"))).alias("pairs"))
-    return found.where(F.size("pairs") > 0).drop("words")
+    """(doc_id, paragraph, text, pairs) of all paragraphs that share a word pair with a known notice.
+
+    A paragraph is a line, and its number that of the line, from 0.  Neighbouring
+    lines that match a notice only together are one paragraph with the number of the first.
+    """
+    found = blocks(documents).select("*", worked_out(words_of(F.array_join("lines", "\n"))).alias("words"))
+    found = found.select("doc_id", "start", "lines", worked_out(known_pairs(F.col("words"))).alias("all_pairs")).where(F.size("all_pairs") > 0)
+    pairs = worked_out(F.transform("lines", lambda line: known_pairs(words_of(line))))
+    found = found.select("*", pairs.alias("line_pairs"))
+
+    def unit(number: Column, text: Column, pairs: Column) -> Column:
+        return F.struct(number.alias("paragraph"), text.alias("text"), pairs.alias("pairs"))
+
+    numbers = F.sequence(F.col("start"), F.col("start") + F.size("lines") - 1)
+    alone = F.transform(numbers, lambda i: unit(i, F.get("lines", i - F.col("start")), F.get("line_pairs", i - F.col("start"))))
+    found = found.select("doc_id", "all_pairs", worked_out(alone).alias("alone"))
+    may_wrap = (F.size("alone") > 1) & matches_notice(F.col("all_pairs"))
+    rest = F.when(may_wrap, F.filter("alone", lambda x: ~matches_notice(x["pairs"]))).otherwise(F.array())
+    found = found.select("doc_id", "alone", worked_out(rest).alias("rest"))
+    text = F.array_join(F.transform("rest", lambda x: x["text"]), "\n")
+    joined = unit(F.get("rest", F.lit(0))["paragraph"], text, known_pairs(words_of(text)))
+    found = found.select("doc_id", "alone", worked_out(joined).alias("joined"))
+    wrapped = F.concat(F.filter("alone", lambda x: matches_notice(x["pairs"])), F.array("joined"))
+    units = F.when(matches_notice(F.col("joined.pairs")), wrapped).otherwise(F.col("alone"))
+    return found.select("doc_id", F.explode(units).alias("unit")).select("doc_id", "unit.*").where(F.size("pairs") > 0)
 
 
 def coverage(pairs: Column, notice: str) -> Column:
@@ -89,6 +126,11 @@ def coverage(pairs: Column, notice: str) -> Column:
     return F.size(F.array_intersect(pairs, F.array(*map(F.lit, wanted)))) / F.lit(float(len(wanted)))
 
 
+def matches_notice(pairs: Column) -> Column:
+    """Whether ``pairs`` cover enough of any known notice."""
+    return F.greatest(*[coverage(pairs, notice) for notices in NOTICES.values() for notice in notices]) >= SAME_NOTICE
+
+
 class LicenceModel:
     """Weights of the word pairs for ordinary text (class 0) and each family, and the calibrated limit."""
 
@@ -110,7 +152,7 @@ def fit(documents: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS) -> Lic
     used: three quarters for the fit, the rest to calibrate the limit.  Only
     paragraphs that share a word pair with a notice can teach anything, so only those are sampled.
     """
-    ordinary = F.forall(F.array(*[coverage(F.col("pairs"), n) for notices in NOTICES.values() for n in notices]), lambda c: c < SAME_NOTICE)
+    ordinary = ~matches_notice(F.col("pairs"))
     sampled = documents.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(1 << 16)) < sampled_share(documents, sample_paragraphs)))
     found = paragraphs(sampled).where(ordinary).select(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4)).alias("fold"), "pairs").limit(sample_paragraphs).collect()
     index = {pair: i for i, pair in enumerate(PAIRS)}

@@ -213,6 +213,15 @@ def test_licences(spark):
     assert found == {(1, 1, "apache"), (2, 0, "mit")}
 
 
+def test_wrapped_licences(spark):
+    mit = licences.NOTICES["mit"][2].split(" ")
+    wrapped = "\n".join(" * " + " ".join(mit[i : i + 7]) for i in range(0, len(mit), 7))
+    made = [(1, "prose\n\n" + wrapped + "\n *\n * more prose"), (2, "the cat\n" + wrapped + "\nLicensed under the Apache License, Version 2.0.\nthe end")]
+    df = spark.createDataFrame(made, "doc_id long, text string")
+    found = {(r.doc_id, r.paragraph, r.licence) for r in licences.scan(df, licences.fit(df)).collect()}
+    assert found == {(1, 2, "mit"), (2, 0, "mit"), (2, 1 + wrapped.count("\n") + 1, "apache")}
+
+
 def test_passages_equal_brute_force(documents, rows):
     words = [(i, re.findall("[^\x20\x09-\x0d]+", t or "")) for i, t in rows]
     first = {}
