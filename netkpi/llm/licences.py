@@ -27,6 +27,8 @@ UNKNOWN = "unknown"
 SAMPLE_PARAGRAPHS = 4000
 ORDINARY_PASSING = 0.001
 SAME_NOTICE = 0.75
+# Words of licences: a paragraph with one of them is no example of ordinary text, also if it matches no known notice.
+LICENCE_WORDS = r"(?i)licen[cs]|copyright|copyleft|warrant(y|ies)|redistribut|permission (is|to)|permitted|all rights reserved|public domain"
 
 # Public licence notices by family, in the wording that their licences recommend or that is common.
 NOTICES = {
@@ -149,10 +151,11 @@ def fit(documents: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS) -> Lic
     """Train on the known notices and on a sample of ordinary paragraphs of ``documents``.
 
     About ``sample_paragraphs`` paragraphs, chosen by a hash of their text, are
-    used: three quarters for the fit, the rest to calibrate the limit.  Only
+    used: three quarters for the fit, the rest to calibrate the limit.  Paragraphs
+    that speak of licences are in neither part, so that an unlisted licence stays unknown however often it occurs.  Only
     paragraphs that share a word pair with a notice can teach anything, so only those are sampled.
     """
-    ordinary = ~matches_notice(F.col("pairs"))
+    ordinary = ~matches_notice(F.col("pairs")) & ~F.col("text").rlike(LICENCE_WORDS)
     sampled = documents.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(1 << 16)) < sampled_share(documents, sample_paragraphs)))
     found = paragraphs(sampled).where(ordinary).select(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4)).alias("fold"), "pairs").limit(sample_paragraphs).collect()
     index = {pair: i for i, pair in enumerate(PAIRS)}

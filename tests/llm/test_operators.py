@@ -222,6 +222,14 @@ def test_wrapped_licences(spark):
     assert found == {(1, 2, "mit"), (2, 0, "mit"), (2, 1 + wrapped.count("\n") + 1, "apache")}
 
 
+def test_repeated_unlisted_licence_is_unknown(spark):
+    unlisted = "This program is licensed under the terms of the Example Public License, version 2.0."  # made up for this test
+    made = [(i, f"{unlisted}\n\nthe cat {i} sat under the table and the use of this was in the file") for i in range(200)]
+    df = spark.createDataFrame([*made, (200, "Released under the MIT License.")], "doc_id long, text string")
+    found = {(r.doc_id, r.paragraph, r.licence) for r in licences.scan(df, licences.fit(df)).collect()}
+    assert found == {(i, 0, "unknown") for i in range(200)} | {(200, 0, "mit")}
+
+
 def test_passages_equal_brute_force(documents, rows):
     words = [(i, re.findall("[^\x20\x09-\x0d]+", t or "")) for i, t in rows]
     first = {}
