@@ -1,10 +1,9 @@
 """Removal of long passages that already stand in an earlier document.
 
-Each document is parsed, as in relative Lempel-Ziv coding, into factors that
-occur in the reference: the documents with smaller ids.  The reference is
-indexed by its blocks of ``width`` consecutive words; a factor begins where a
-block is found and goes on as long as the next one is, so its ends are exact to
-the word.  Factors of at least ``width`` words are cut out.
+Every block of ``width`` consecutive words is hashed and joined to the smallest
+doc_id that has it.  Words in a block that an earlier document has are cut, so
+the ends of a passage are exact to the word.  Blocks are equal if their 64-bit
+hashes are; the words themselves are not compared.
 
 Only blocks that can occur twice are indexed.  Every block has an anchor, the
 smallest hash among its runs of ``ANCHOR_WORDS`` words; equal blocks have equal
