@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netkpi.llm import language, licences, near_vectors, packing, pieces, ppm, simhash, substrings, top_k, warc
+from netkpi.llm import centroids, language, licences, main_text, near_vectors, packing, phrases, pieces, ppm, simhash, substrings, top_k, warc
 from netkpi.llm.stored import stored
 from netkpi.llm.vectors import is_whole
 from netkpi.session import run_folder
@@ -81,3 +82,30 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     decoded = pieces.decode(pieces.encode(documents, model), model)
     return decoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.extract(spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "url", "html"))
+
+
+def document_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language of the documents."""
+    return phrases.collocations(spark.read.parquet(f"{tables}/documents.parquet").select("text", "lang"), longest=3, least=10, top=2000)
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Cluster of every vector of 64 components among eight, in units of 1/1024 per component, and how tight the clusters are."""
+    embedding = F.col("embedding")
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet").where(is_whole(embedding) & (F.size(embedding) == 64))
+    scaled = vectors.select("vec_id", F.transform(embedding, lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    shuffled = scaled.orderBy(F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256), "vector")
+    found, history = centroids.cluster(scaled, [row.vector for row in shuffled.limit(8).collect()], rounds=10)
+    digests = [hashlib.sha256(",".join(map(str, centre)).encode()).hexdigest() for centre in (history[-1].centres.tolist() if history else [])]
+    inertia = {r.cluster: r.inertia for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}  # one row a cluster
+    of_cluster = F.array(*(F.lit(inertia.get(i, 0)).cast("long") for i in range(len(digests)))).cast("array<long>")
+    digest = F.array(*map(F.lit, digests)).cast("array<string>")
+    return found.select(
+        "vec_id", "cluster", "distance",
+        F.get(of_cluster, "cluster").alias("cluster_inertia"), F.lit(sum(inertia.values())).cast("long").alias("inertia"), F.get(digest, "cluster").alias("centroid_sha256"),
+    )

@@ -79,9 +79,12 @@ def text_blocks(batch: pa.RecordBatch, column: str, max_bytes: int = BLOCK_BYTES
         at = to
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte starts and ends of all words, and the index of each text's first word (with the total last)."""
-    solid = ~_IS_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte starts and ends of all words, and the index of each text's first word (with the total last).
+
+    ``gaps`` says for each byte value whether it separates words.
+    """
+    solid = ~gaps[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     finishes = solid.copy()
