@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netkpi.llm.memory import returning_memory
 from netkpi.llm.vectors import matrix
 from netkpi.session import run_folder
 
@@ -108,7 +109,7 @@ def assigned(vectors: DataFrame, width: int, centres: np.ndarray, loosened: np.n
         used = np.flatnonzero(sizes)
         yield state(pa.nulls(len(used), pa.int64()), used, None, None, totals[used], sizes[used], np.sqrt(farthest[used]) * (1 + SLACK), compared)
 
-    return vectors.mapInArrow(run, STATE)
+    return vectors.mapInArrow(returning_memory(run), STATE)
 
 
 def state(row: pa.Array, cluster: np.ndarray, distance, others, total=None, size=None, radius=None, compared: int = 0) -> pa.RecordBatch:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from netkpi.llm.memory import returning_memory
 from netkpi.llm.words import text_blocks
 
 UNKNOWN = "und"
@@ -87,7 +88,7 @@ def fit(labelled: DataFrame, max_rows: int = 20_000) -> LanguageModel:
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(at)), pa.array(at), pa.array(slots[at])], names=["lang", "slot", "n"])
 
     # At most SLOTS rows for each language reach the session.
-    found = rows.mapInArrow(run, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
+    found = rows.mapInArrow(returning_memory(run), "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(found["lang"].unique())
     table = np.zeros((SLOTS, len(languages)))
     table[found["slot"], np.searchsorted(languages, found["lang"])] = found["n"]
@@ -174,4 +175,4 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     added = T.StructType.fromDDL("lang_pred string, score double, languages array<struct<lang:string,share:double>>")
     schema = T.StructType([f for f in flagged.schema if f.name != "_letter"] + added.fields)
-    return flagged.mapInArrow(run, schema)
+    return flagged.mapInArrow(returning_memory(run), schema)

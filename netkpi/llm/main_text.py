@@ -24,6 +24,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from netkpi.llm.memory import returning_memory
 from netkpi.llm.words import text_blocks
 
 LONG_BLOCK = 70
@@ -210,4 +211,4 @@ def extract(pages: DataFrame) -> DataFrame:
                 columns = [*(part.column(f.name) for f in kept), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names=[*(f.name for f in kept), "text", "n_chars"])
 
-    return rows.mapInArrow(run, T.StructType([*kept, *T.StructType.fromDDL("text string, n_chars long").fields]))
+    return rows.mapInArrow(returning_memory(run), T.StructType([*kept, *T.StructType.fromDDL("text string, n_chars long").fields]))

@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from netkpi.llm import byte_bpe
+from netkpi.llm.memory import returning_memory
 from netkpi.llm.words import text_blocks
 
 END_ID = 1
@@ -181,4 +182,4 @@ def pack(documents: DataFrame, width: int = 2048, vocabulary: str | None = None,
             yield packer.pack(last=True)
 
     schema = PIECE_SCHEMA if with_ids else PIECE_SCHEMA.removesuffix(", ids array<int>")
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+    return documents.select("doc_id", "text").mapInArrow(returning_memory(run), schema)

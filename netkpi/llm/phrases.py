@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from netkpi.llm.memory import returning_memory
 from netkpi.llm.phrase_trie import MOST_WORDS, PhraseTrie
 from netkpi.llm.stored import stored
 from netkpi.llm.words import mix, text_blocks, word_hashes, word_spans
@@ -101,7 +102,7 @@ def count_phrases(documents: DataFrame, length: int, parts: FrequentPhrases | No
                     phrase = pc.binary_join_element_wise(phrase, texts_of(data, starts[at + k], ends[at + k]), " ")
                 yield pa.RecordBatch.from_arrays([rows.column("lang").take(pa.array(text[at])), phrase, pa.array(counts)], names=["lang", "phrase", "n"])
 
-    return documents.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return documents.mapInArrow(returning_memory(run), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(documents: DataFrame, longest: int, least: int, most_in_trie: int = MOST_WORDS) -> tuple[DataFrame, DataFrame]:

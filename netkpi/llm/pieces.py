@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as files
 
+from netkpi.llm.memory import returning_memory
 from netkpi.llm.words import mix, text_blocks
 
 SPACE = "▁"
@@ -304,7 +305,7 @@ def encode(documents: DataFrame, model: str) -> DataFrame:
                 ids = pa.ListArray.from_arrays(pa.array(edges, pa.int32(), mask=np.append(gone, False)), pa.array(np.frombuffer(b"".join(packed), "<i4")))
                 yield pa.RecordBatch.from_arrays([*part.columns, ids], names=[*part.schema.names, "ids"])
 
-    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    return rows.mapInArrow(returning_memory(run), T.StructType([*rows.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
@@ -317,4 +318,4 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
             texts = [pieces.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
-    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("decoded", T.StringType())]))
+    return rows.mapInArrow(returning_memory(run), T.StructType([*rows.schema.fields, T.StructField("decoded", T.StringType())]))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from netkpi.llm.components import connected_components
+from netkpi.llm.memory import returning_memory
 from netkpi.llm.stored import stored
 
 SEED = 42
@@ -65,7 +66,7 @@ def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
             prints = np.array([fingerprint(text.as_py() or b"", shingle_words) for text in texts], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))], names=["doc_id", "fingerprint"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(returning_memory(run), "doc_id long, fingerprint long")
 
 
 @lru_cache(maxsize=1)
@@ -108,7 +109,7 @@ def keyed(prints: DataFrame, tolerant: bool) -> DataFrame:
                 rows, columns = np.nonzero(new)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[rows, columns]), pa.array(part[rows])], names=["key", "fingerprint"])
 
-    return prints.select("fingerprint").mapInArrow(run, "key long, fingerprint long")
+    return prints.select("fingerprint").mapInArrow(returning_memory(run), "key long, fingerprint long")
 
 
 def near_pairs(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:

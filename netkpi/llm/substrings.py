@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from netkpi.llm.memory import returning_memory
 from netkpi.llm.stored import stored
 from netkpi.llm.words import mix, text_blocks, window_hashes, word_hashes, word_spans
 
@@ -64,7 +65,7 @@ def repeated_anchors(documents: DataFrame, width: int) -> np.ndarray:
                 new[1:] = (anchors[1:] != anchors[:-1]) | (row[1:] != row[:-1])
                 yield pa.RecordBatch.from_arrays([pa.array(anchors[new].view(np.int64)), rows.column("doc_id").take(pa.array(row[new]))], names=["anchor", "doc_id"])
 
-    anchors = documents.mapInArrow(run, "anchor long, doc_id long").groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    anchors = documents.mapInArrow(returning_memory(run), "anchor long, doc_id long").groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     return bit_filter(anchors.where("low < high").select("anchor"))
 
 
@@ -96,7 +97,7 @@ def candidate_blocks(documents: DataFrame, width: int, anchors: np.ndarray) -> D
                 columns = [pa.array(hashes[keep].view(np.int64)), rows.column("doc_id").take(at), rows.column("version").take(at), pa.array(start[keep].astype(np.int32))]
                 yield pa.RecordBatch.from_arrays(columns, names=["block", "doc_id", "version", "start"])
 
-    return documents.mapInArrow(run, "block long, doc_id long, version long, start int")
+    return documents.mapInArrow(returning_memory(run), "block long, doc_id long, version long, start int")
 
 
 def cut_words(text: bytes, starts: np.ndarray, ends: np.ndarray, found: np.ndarray, width: int) -> tuple[bytes, int]:
@@ -159,4 +160,4 @@ def remove_repeats(documents: DataFrame, width: int = 50) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({**columns, "n_words": pa.array(np.diff(first)), "n_removed": pa.array(removed)})
 
     schema = T.StructType([f for f in joined.schema if f.name != "_starts"]).add("n_words", "long").add("n_removed", "long")
-    return joined.mapInArrow(run, schema)
+    return joined.mapInArrow(returning_memory(run), schema)
