@@ -59,7 +59,7 @@ def hierarchy_totals(series: DataFrame, inventory: DataFrame, levels: list[tuple
     direction.  ``inventory``: cleaned inventory rows (devif, labels,
     capacidad); a devif listed twice counts twice.  Inventory rows without a
     series join no group.  Levels keyed on a B-side label leave out
-    ``'unknow'`` there.  Returns ``total``, the label columns (NULL where not
+    ``'unknow'`` there.  A missing rate or capacity counts as 0.  Returns ``total``, the label columns (NULL where not
     grouped), ``direccion``, ``capacidad`` and ``bw_mbps``.
     """
     levels = levels or LINK_LEVELS
@@ -85,8 +85,10 @@ def hierarchy_totals(series: DataFrame, inventory: DataFrame, levels: list[tuple
     stage1 = (rows.groupingSets([[F.col(c) for c in s] for s in sets.values()], *[F.col(c) for c in all_cols])
               .agg(F.sum("mbps").alias("sum_mbps"), F.sum("cap").alias("sum_cap"),
                    F.grouping_id().alias("gid")))
+    # Rows without a slot carry capacities only.
+    peak = F.max(F.when(F.col(slot).isNotNull(), F.coalesce("sum_mbps", F.lit(0.0))))
     stage2 = (stage1.groupBy("gid", *BASE, *used)
-              .agg(F.sum("sum_cap").alias("capacidad"), F.max("sum_mbps").alias("bw_mbps")))
+              .agg(F.coalesce(F.sum("sum_cap"), F.lit(0.0)).alias("capacidad"), peak.alias("bw_mbps")))
     spark = series.sparkSession
     level_map = F.broadcast(spark.createDataFrame(codes, "gid long, total int"))
     out = stage2.join(level_map, "gid")

@@ -166,8 +166,7 @@ def access_15min_grid(spark: SparkSession, tables: str) -> DataFrame:
 
 def access_report_15min(spark: SparkSession, tables: str, day: str = REPORT_DAY) -> DataFrame:
     """The 15-minute access report: upsampled vendor B with vendor A 15-minute KPIs, 8 levels."""
-    hourly = nokia.nokia_hourly_kpis(spark, tables)
-    hourly = hourly.where(day_range(F.col("period_start_time"), day))  # later days must not fill this one's last hour
+    hourly = nokia.nokia_hourly_kpis(spark, tables, day)  # later days must not fill this one's last hour
     detail = detail_rows([grid_15min(hourly),
                           huawei.huawei_15min_kpis(spark, tables, day)], day)
     return full_report(detail, day, "max")

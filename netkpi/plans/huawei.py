@@ -106,9 +106,9 @@ def merge_by_cell(values: DataFrame, keys: list[str], hourly: bool = False,
     return merge_counters(classified_rows(values, hourly, techs), keys)
 
 
-def classified_rows(values: DataFrame, hourly: bool = False, techs: list[str] | None = None) -> DataFrame:
-    """Counter maxima per object, period and counter, with the object's cell attributes."""
-    per_obj = values.groupBy("object_name", "period", "counter").agg(F.max("value").alias("value"))
+def classified_rows(values: DataFrame, hourly: bool = False, techs: list[str] | None = None, also: tuple[str, ...] = ()) -> DataFrame:
+    """Counter maxima per object, period, counter and ``also``, with the object's cell attributes."""
+    per_obj = values.groupBy("object_name", "period", "counter", *also).agg(F.max("value").alias("value"))
     cat = object_catalogue(per_obj, hourly)
     if techs:
         cat = cat.where(F.col("tech").isin(*techs))
@@ -138,17 +138,27 @@ def kpis_15min(values: DataFrame) -> DataFrame:
     5G: volume ``N.ThpVol.DL / 1e3``, users ``N.User.RRCConn.Max``; missing
     users count as 0; throughput is volume over 900 s.
     """
-    cells = classified_rows(values, techs=["4G", "5G"])
-    k = _kpi_base(cells, ["site", "cell", "tech", "period"],
-                  {"lte_vol": LTE_VOLUME, "lte_users": LTE_USERS, "nr_vol": NR_VOLUME, "nr_users": NR_USERS})
+    return kpis_of_maxima(cell_maxima(values)).select(*CELL_KEYS, *KPIS)
+
+
+CELL_KEYS = ["site", "cell", "tech", "period_start_time"]
+KPI_COUNTERS = {"lte_vol": LTE_VOLUME, "lte_users": LTE_USERS, "nr_vol": NR_VOLUME, "nr_users": NR_USERS}
+KPIS = ["vol", "thrput", "ccusers", "user_thrput"]
+
+
+def cell_maxima(values: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """The largest value of each KPI counter per 4G or 5G cell, 15-minute period and ``also``."""
+    cells = classified_rows(values, techs=["4G", "5G"], also=also)
+    return _kpi_base(cells, ["site", "cell", "tech", "period", *also], KPI_COUNTERS).withColumnRenamed("period", "period_start_time")
+
+
+def kpis_of_maxima(maxima: DataFrame) -> DataFrame:
+    """``maxima`` with the four KPIs in place of the counters."""
     lte = F.col("tech") == "4G"
     vol = F.when(lte, F.col("lte_vol") / 1_000_000).otherwise(F.col("nr_vol") / 1_000)
     users = F.coalesce(F.when(lte, F.col("lte_users")).otherwise(F.col("nr_users")), F.lit(0.0))
-    k = k.select("site", "cell", "tech", F.col("period").alias("period_start_time"),
-                 vol.alias("vol"), users.alias("ccusers"))
-    k = k.withColumn("thrput", F.col("vol") / 900)
-    return k.select("site", "cell", "tech", "period_start_time", "vol", "thrput", "ccusers",
-                    ratio(F.col("thrput"), F.col("ccusers")).alias("user_thrput"))
+    k = maxima.withColumns({"vol": vol, "ccusers": users}).withColumn("thrput", F.col("vol") / 900)
+    return k.withColumn("user_thrput", ratio(F.col("thrput"), F.col("ccusers"))).drop(*KPI_COUNTERS)
 
 
 def huawei_15min_kpis(spark: SparkSession, tables: str, day: str | None = None) -> DataFrame:

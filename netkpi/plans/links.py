@@ -10,6 +10,7 @@ input tables plus its run parameters; defaults are the sample week's dates.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +19,19 @@ from netkpi.functions.expressions import (
     day_range,
     DELTA_ALIAS, EXPORT_ALIAS, MISSING, SUB_INTERFACE, UNKNOWN, clean_rate, comparison_key,
     iso_year, link_key, localize, matches_any, parse_time, short_hostname, week_start)
+from netkpi.operators.quantiles import exact_percentiles
 from netkpi.operators.rollup import LINK_LEVELS, hierarchy_totals, order_report, report_date
 from netkpi.operators.timeseries import (
     active_series, downsample, impute_mean, replace_high_outliers, stack_directions, to_time_matrix)
-from netkpi.session import materialize
+from netkpi.session import materialize, run_folder
+from netkpi.sources.io import table_or_empty, write_parquet
 from netkpi.sources.tables import read_table
 
 REPORT_DAY = "2026-03-31"
 SNAPSHOT_DAY = "2026-04-05"
 WEEK_AS_OF = "2026-04-06"
 RATES = ["input_mbps", "output_mbps"]
+DAY_SERIES = "devif bigint, slot_start timestamp_ntz, input_mbps double, output_mbps double, file_date date"
 INVENTORY_FILE = r"^network_headers_v(\d+)\.csv$"
 
 
@@ -71,8 +75,8 @@ def clean_inventory(inventory: DataFrame, missing_a: str = MISSING) -> DataFrame
         F.col("capacidad").cast("double").alias("capacidad"))
 
 
-def report_inventory(spark: SparkSession, tables: str) -> DataFrame:
-    return clean_inventory(latest_inventory(read_table(spark, tables, "link_inventory")))
+def report_inventory(spark: SparkSession, tables: str, missing_a: str = MISSING) -> DataFrame:
+    return clean_inventory(latest_inventory(read_table(spark, tables, "link_inventory")), missing_a)
 
 
 # --- samples and cleaning ---------------------------------------------------------
@@ -87,20 +91,21 @@ def day_samples(traffic: DataFrame, days: list[str], negatives: str = "null") ->
             .where(F.col("ts").isNotNull()))
 
 
-def known_links(samples: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Samples of links listed in the latest inventory (semi-join, rows unchanged)."""
-    return samples.join(latest_inventory(inventory).select("devif"), "devif", "left_semi")
+def known_links(samples: DataFrame, links: DataFrame) -> DataFrame:
+    """Samples of the listed links (semi-join, rows unchanged)."""
+    return samples.join(links.select("devif"), "devif", "left_semi")
 
 
 def clean_series(samples: DataFrame, inventory: DataFrame) -> DataFrame:
     """The daily report's cleaning, per link and day, in its required order.
 
-    Known links; NULLs imputed with the link's mean; active links only (mean
+    Links that the latest inventory lists with an A end; NULLs imputed with the link's mean; active links only (mean
     of the larger direction strictly above 5 Mbit/s); high outliers replaced by
     the mean; maximum per 5-minute bucket.  Keys: file_date, devif, slot_start.
     """
     keys = ["file_date", "devif"]
-    s = materialize(known_links(samples, inventory))  # the statistics read these few columns, not the source again
+    listed = latest_inventory(inventory).where(F.col("extremo_a").isNotNull())
+    s = materialize(known_links(samples, listed))  # the statistics read these few columns, not the source again
     s = impute_mean(s, keys, RATES)
     s = active_series(s, keys, *RATES)
     s = replace_high_outliers(s, keys, RATES)
@@ -117,7 +122,7 @@ def clean_series_v3(traffic: DataFrame, inventory: DataFrame, days: list[str]) -
     up = traffic.where((F.col("ifadmin") == 1)
                        & ~F.col("devname").eqNullSafe(MISSING) & ~F.col("ifalias").eqNullSafe(MISSING)
                        & ~F.col("ifname").eqNullSafe(MISSING))
-    s = materialize(known_links(day_samples(up, days, negatives="keep"), inventory))
+    s = materialize(known_links(day_samples(up, days, negatives="keep"), latest_inventory(inventory)))
     s = active_series(s, keys, *RATES)
     s = replace_high_outliers(s, keys, RATES, truncate=True)
     return s.groupBy(*keys, "ts").agg(*[F.max(c).alias(c) for c in RATES])
@@ -188,11 +193,9 @@ def keyed_inventory(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- queries: the daily report -----------------------------------------------------
 
-def _daily(spark: SparkSession, tables: str, day: str) -> tuple[DataFrame, DataFrame]:
+def _daily(spark: SparkSession, tables: str, day: str, store: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The day's cleaned series, stored once for the report's several consumers, and the inventory."""
-    s = day_samples(read_table(spark, tables, "link_traffic"), [day])
-    series = materialize(clean_series(s, read_table(spark, tables, "link_inventory")))
-    return series, report_inventory(spark, tables)
+    return _series_of(spark, tables, store, [day]), report_inventory(spark, tables)
 
 
 def detail_peaks(series_long: DataFrame, inventory: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
@@ -216,9 +219,9 @@ def link_detail_peaks(spark: SparkSession, tables: str, day: str = REPORT_DAY) -
 
 
 def link_subtotals(spark: SparkSession, tables: str, day: str = REPORT_DAY) -> DataFrame:
-    """The 17 subtotal levels of the daily link report."""
-    series, inv = _daily(spark, tables, day)
-    return hierarchy_totals(long_series(series), inv)
+    """The 17 subtotal levels of the daily link report; a missing A locality forms the group ``'unknow'``."""
+    series, _ = _daily(spark, tables, day)
+    return hierarchy_totals(long_series(series), report_inventory(spark, tables, missing_a=UNKNOWN))
 
 
 def _one_level(spark: SparkSession, tables: str, day: str, code: int, cols: list[str]) -> DataFrame:
@@ -277,9 +280,12 @@ def assemble_report(series: DataFrame, inv: DataFrame, slot: str, detail_keys: l
     return order_report(rep.select(*REPORT_COLUMNS))
 
 
-def link_daily_report(spark: SparkSession, tables: str, day: str = REPORT_DAY) -> DataFrame:
-    """Daily peak-bandwidth report: every inventory row (level 0) and 17 subtotal levels."""
-    series, inv = _daily(spark, tables, day)
+def link_daily_report(spark: SparkSession, tables: str, day: str = REPORT_DAY, store: str | None = None) -> DataFrame:
+    """Daily peak-bandwidth report: every inventory row (level 0) and 17 subtotal levels.
+
+    With a ``store`` that holds the day (see ``store_days``) the samples are not cleaned again.
+    """
+    series, inv = _daily(spark, tables, day, store)
     return assemble_report(series, inv, "slot_start")
 
 
@@ -290,13 +296,13 @@ def link_daily_report_v3(spark: SparkSession, tables: str, day: str = REPORT_DAY
     return assemble_report(series, report_inventory(spark, tables), "ts")
 
 
-def link_time_matrix(spark: SparkSession, tables: str, day: str = REPORT_DAY) -> DataFrame:
+def link_time_matrix(spark: SparkSession, tables: str, day: str = REPORT_DAY, store: str | None = None) -> DataFrame:
     """Inventory link by 5-minute timestamp matrix, one row per link and direction.
 
     The columns are the day's 288 buckets plus any other bucket that late or
     early samples add; a link without a series keeps one row with NULL direction.
     """
-    series, inv = _daily(spark, tables, day)
+    series, inv = _daily(spark, tables, day, store)
     long = long_series(series)
     start = dt.datetime.fromisoformat(day)
     grid = [(start + dt.timedelta(minutes=5 * i)).strftime("%Y-%m-%d %H:%M:%S") for i in range(288)]
@@ -335,35 +341,91 @@ def week_days(iso_year_: int, iso_week: int) -> list[str]:
     return [(monday + dt.timedelta(days=i)).isoformat() for i in range(7)]
 
 
-def _weekly_series(spark: SparkSession, tables: str, iso_year_: int, iso_week: int) -> tuple[DataFrame, DataFrame]:
-    days = week_days(iso_year_, iso_week)
-    s = day_samples(read_table(spark, tables, "link_traffic"), days)
-    series = materialize(clean_series(s, read_table(spark, tables, "link_inventory")))
-    return series, report_inventory(spark, tables)
+def store_days(spark: SparkSession, tables: str, store: str, days: list[str]) -> None:
+    """Clean the samples of ``days`` and keep each day's series in its own partition of the table ``store``.
+
+    The daily run adds its day; repeating one replaces that day only.
+    """
+    samples = day_samples(read_table(spark, tables, "link_traffic"), days)
+    write_parquet(clean_series(samples, read_table(spark, tables, "link_inventory")), store, ["file_date"])
+
+
+def stored_days(spark: SparkSession, store: str, days: list[str]) -> DataFrame:
+    """The cleaned series of ``days`` from the table ``store``; days it lacks have no rows."""
+    return table_or_empty(spark, store, DAY_SERIES).where(F.col("file_date").isin(*[F.lit(d).cast("date") for d in days]))
+
+
+def _series_of(spark: SparkSession, tables: str, store: str | None, days: list[str]) -> DataFrame:
+    """The cleaned series of ``days``, from ``store`` or, without one, from days stored for this call."""
+    if store is None:
+        store = run_folder(spark, "link-days")
+        store_days(spark, tables, store, days)
+    return stored_days(spark, store, days)
+
+
+def merged_week(series: DataFrame) -> DataFrame:
+    """One row per link and bucket; a bucket seen on two days (late samples) counts once, at its maximum."""
+    return series.groupBy("devif", "slot_start").agg(*[F.max(c).alias(c) for c in RATES])
 
 
 def link_weekly_peak_by_company(spark: SparkSession, tables: str, iso_year: int = 2026,
-                                iso_week: int = 14) -> DataFrame:
+                                iso_week: int = 14, store: str | None = None) -> DataFrame:
     """Weekly level 6: peak over the week's buckets, capacity counted once."""
-    series, inv = _weekly_series(spark, tables, iso_year, iso_week)
-    week = series.groupBy("devif", "slot_start").agg(*[F.max(c).alias(c) for c in RATES])
+    week = merged_week(_series_of(spark, tables, store, week_days(iso_year, iso_week)))
     levels = [lv for lv in LINK_LEVELS if lv[0] == 6]
-    return hierarchy_totals(long_series(week), inv, levels) \
+    return hierarchy_totals(long_series(week), report_inventory(spark, tables), levels) \
         .select("empresa", "instancia_0", "direccion", "capacidad", "bw_mbps")
 
 
-def link_weekly_report(spark: SparkSession, tables: str, iso_year: int = 2026, iso_week: int = 14) -> DataFrame:
+def link_weekly_report(spark: SparkSession, tables: str, iso_year: int = 2026, iso_week: int = 14,
+                       store: str | None = None) -> DataFrame:
     """Weekly report: all 18 levels over one ISO week, one detail row per link, direction and day.
 
+    With the daily runs' ``store`` (see ``store_days``) no raw samples are read.
+
     A link without a series on a day has one row for that day, with NULL direction and peak.
     """
-    series, inv = _weekly_series(spark, tables, iso_year, iso_week)
+    series, inv = _series_of(spark, tables, store, week_days(iso_year, iso_week)), report_inventory(spark, tables)
     monday = dt.date.fromisocalendar(iso_year, iso_week, 1).isoformat()
     days = F.array(*[F.lit(d).cast("date") for d in week_days(iso_year, iso_week)])
     return assemble_report(series, inv, "slot_start", detail_keys=["file_date"], fecha=F.lit(monday).cast("date"),
                            detail_inv=inv.withColumn("file_date", F.explode(days)))
 
 
+def link_week_utilisation(spark: SparkSession, tables: str, iso_year: int = 2026, iso_week: int = 14,
+                          store: str | None = None) -> DataFrame:
+    """Per link and direction, the week's 95th percentile and peak against the installed capacity."""
+    week = long_series(merged_week(_series_of(spark, tables, store, week_days(iso_year, iso_week)))).where(F.col("mbps").isNotNull())
+    keys = ["devif", "direccion"]
+    peaks = week.groupBy(*keys).agg(F.max("mbps").alias("peak_mbps"))
+    high = exact_percentiles(week, keys, "mbps", [0.95]).select(*keys, F.col("p0").alias("p95_mbps"))
+    installed = latest_inventory(read_table(spark, tables, "link_inventory")).where(F.col("extremo_a").isNotNull()) \
+        .groupBy("devif").agg(F.max("capacidad").alias("capacidad"))
+    use = F.when(F.col("capacidad") > 0, F.col("p95_mbps") / (1_000 * F.col("capacidad")))
+    return peaks.join(high, keys).join(installed, "devif", "left") \
+        .select(*keys, "capacidad", "p95_mbps", "peak_mbps", use.alias("utilisation"))
+
+
+# --- audit ---------------------------------------------------------------------------
+
+def link_inventory_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Interfaces that inventory, interface snapshot and traffic don't all know, with the traffic at stake.
+
+    The three sources are reduced to one row per interface each and meet in one
+    aggregation, which finds gaps in every direction at once.
+    """
+    listed = latest_inventory(read_table(spark, tables, "link_inventory")).where(F.col("extremo_a").isNotNull())
+    snapshots = read_table(spark, tables, "interface_snapshot", ["snapshot_date", "devif"])
+    current = snapshots.where(F.col("snapshot_date") == snapshots.select(F.max("snapshot_date")).scalar())
+    traffic = read_table(spark, tables, "link_traffic", ["devif", "input", "output"])
+    rate = F.greatest(*[F.when(~F.isnan(c) & (F.col(c) >= 0), F.col(c)) for c in ("input", "output")])
+    sources = [("in_inventory", listed, F.lit(None).cast("double")), ("in_snapshot", current, F.lit(None).cast("double")), ("has_traffic", traffic, rate)]
+    rows = reduce(DataFrame.union, [df.select("devif", F.lit(name).alias("source"), value.alias("rate")) for name, df, value in sources])
+    known = {name: F.coalesce(F.max(F.col("source") == name), F.lit(False)).alias(name) for name, _, _ in sources}
+    found = rows.where(F.col("devif").isNotNull()).groupBy("devif").agg(*known.values(), (F.max("rate") / 1_000_000).alias("peak_mbps"))
+    return found.where(~(F.col("in_inventory") & F.col("in_snapshot") & F.col("has_traffic")))
+
+
 # --- samples export --------------------------------------------------------------------
 
 def link_sample_export(spark: SparkSession, tables: str, day: str = REPORT_DAY) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netkpi.functions.expressions import UNKNOWN, dn_entries, dn_map, ratio, row_sum, site_code, technology
+from netkpi.functions.expressions import UNKNOWN, day_range, dn_entries, dn_map, ratio, row_sum, site_code, technology
 from netkpi.sources.tables import NOKIA_COUNTERS, read_table
 
 TOPOLOGY_DAY = "2026-03-31"
@@ -188,6 +188,9 @@ def cell_kpis(merged: DataFrame, cells: DataFrame) -> DataFrame:
                     ut.alias("user_thrput"))
 
 
-def nokia_hourly_kpis(spark: SparkSession, tables: str) -> DataFrame:
-    """Vendor B hourly per-cell KPIs for 4G and 3G."""
-    return cell_kpis(nokia_counters_merged(spark, tables), cell_topology(spark, tables))
+def nokia_hourly_kpis(spark: SparkSession, tables: str, day: str | None = None) -> DataFrame:
+    """Vendor B hourly per-cell KPIs for 4G and 3G, of all days or one."""
+    counters = read_table(spark, tables, "nokia_counters")
+    if day:
+        counters = counters.where(day_range(F.col("period_start_time"), day))
+    return cell_kpis(merge_cell_counters(counters), cell_topology(spark, tables))

@@ -10,11 +10,9 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netkpi.functions.expressions import day_range
 from netkpi.plans import access, files, huawei, links, nokia, probes
 from netkpi.sources import io as nio
 from netkpi.sources.tables import read_table
@@ -38,8 +36,7 @@ def publish_vendor_kpis(spark: SparkSession, tables: str, out: str, day: str | N
              "nokia_hourly": os.path.join(out, "nokia_hourly")}
     write_kpi_table(huawei.huawei_15min_kpis(spark, tables, day), paths["huawei_15min"])
     write_kpi_table(huawei.huawei_hourly_kpis(spark, tables, day), paths["huawei_hourly"])
-    hourly = nokia.nokia_hourly_kpis(spark, tables)
-    write_kpi_table(hourly.where(day_range(F.col("period_start_time"), day)) if day else hourly, paths["nokia_hourly"])
+    write_kpi_table(nokia.nokia_hourly_kpis(spark, tables, day), paths["nokia_hourly"])
     return paths
 
 
@@ -56,15 +53,27 @@ def publish_access_extract(spark: SparkSession, kpi_tables: dict[str, str], out:
 
 
 def publish_link_report(spark: SparkSession, tables: str, out: str, day: str) -> None:
-    """The daily link report (Parquet and ordered extract) and its link-by-time matrix."""
-    report = links.link_daily_report(spark, tables, day)
+    """The daily link report (Parquet and ordered extract), its link-by-time matrix and the day's cleaned series."""
+    store = os.path.join(out, "link_days")
+    links.store_days(spark, tables, store, [day])
+    report = links.link_daily_report(spark, tables, day, store)
     nio.write_parquet(report.withColumn("report_day", F.lit(day).cast("date")),
                       os.path.join(out, "link_report"), ["report_day"])
     nio.write_report_extract(report, os.path.join(out, f"link_report_{day}"), links.REPORT_COLUMNS[:7])
-    nio.write_parquet(links.link_time_matrix(spark, tables, day).withColumn("report_day", F.lit(day).cast("date")),
+    nio.write_parquet(links.link_time_matrix(spark, tables, day, store).withColumn("report_day", F.lit(day).cast("date")),
                       os.path.join(out, "link_matrix"), ["report_day"])
 
 
+def publish_link_week(spark: SparkSession, tables: str, out: str, iso_year: int, iso_week: int) -> None:
+    """The weekly link report from the series that seven daily runs stored; fails if one of them is missing."""
+    store, days = os.path.join(out, "link_days"), links.week_days(iso_year, iso_week)
+    held = {str(r.file_date) for r in links.stored_days(spark, store, days).select("file_date").distinct().collect()}
+    if set(days) - held:
+        raise IncompleteInput(f"no stored link series for {sorted(set(days) - held)}")
+    report = links.link_weekly_report(spark, tables, iso_year, iso_week, store)
+    nio.write_report_extract(report, os.path.join(out, f"link_week_{iso_year}_{iso_week:02d}"), links.REPORT_COLUMNS[:7])
+
+
 def publish_keyed_inventory(spark: SparkSession, tables: str, out: str) -> None:
     """The keyed latest inventory, read by the link report jobs."""
     nio.write_parquet(links.keyed_inventory(spark, tables), os.path.join(out, "keyed_inventory"))
@@ -125,15 +134,6 @@ def publish_elements(spark: SparkSession, tables: str, out: str, day: str) -> No
     files.write_elements(files.element_list_extract(spark, tables), os.path.join(out, f"elements_{day}"))
 
 
-def _table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def land_counter_files(spark: SparkSession, root: str, listing: DataFrame, dictionary: DataFrame,
                        ledger_path: str, counters_path: str, as_of: str, minutes: int = 15) -> int:
     """Land the new counter files of one sampling into the long counter table, once each.
@@ -146,21 +146,21 @@ def land_counter_files(spark: SparkSession, root: str, listing: DataFrame, dicti
     Returns the number of files landed.
     """
     entries = "file_name string, ingested_at timestamp, landing string"
-    counters = _table_or_empty(spark, counters_path, f"{nio.COUNTER_ROWS}, landing string")
-    ledger = _table_or_empty(spark, ledger_path, entries)
+    counters = nio.table_or_empty(spark, counters_path, f"{nio.COUNTER_ROWS}, landing string")
+    ledger = nio.table_or_empty(spark, ledger_path, entries)
     open_landings = counters.select("landing").distinct().join(ledger.select("landing").distinct(), "landing", "left_anti")
     unrecorded = [r.landing for r in open_landings.collect()]
     if unrecorded:
         stopped = counters.where(F.col("landing").isin(unrecorded)).select("file_name", "landing").distinct()
         files.record_ingested(spark, stopped, ledger_path, as_of)
-        ledger = _table_or_empty(spark, ledger_path, entries)
+        ledger = nio.table_or_empty(spark, ledger_path, entries)
 
     cat = files.parse_counter_files(listing.select("path"))
     todo = files.files_to_ingest(cat, ledger, dictionary, minutes, as_of, files.LEDGER_TTL_DAYS.get(minutes, 3))
     landing = uuid.uuid4().hex
     rows = nio.read_counter_files(spark, todo.select(F.concat(F.lit(root.rstrip("/") + "/"), F.col("path")).alias("path")))
     nio.write_parquet(rows.withColumn("landing", F.lit(landing)), counters_path, ["landing"])
-    written = _table_or_empty(spark, counters_path, f"{nio.COUNTER_ROWS}, landing string").where(F.col("landing") == landing)
+    written = nio.table_or_empty(spark, counters_path, f"{nio.COUNTER_ROWS}, landing string").where(F.col("landing") == landing)
     landed = written.select("file_name", "landing").distinct()
     files.record_ingested(spark, landed, ledger_path, as_of)
     return landed.count()

@@ -1,4 +1,4 @@
-known AS (SELECT * FROM samples WHERE devif IN (SELECT devif FROM inv_latest)),
+known AS (SELECT * FROM samples WHERE devif IN (SELECT devif FROM inv_latest WHERE extremo_a IS NOT NULL)),
 imputed AS (
   SELECT file_date, devif, ts,
          coalesce(input_mbps, avg(input_mbps) OVER (PARTITION BY file_date, devif)) AS i,

@@ -1,6 +1,7 @@
 week_lng AS (SELECT devif, slot_start, direccion, max(mbps) AS mbps FROM lng GROUP BY ALL),
-j AS (SELECT inv.*, l.slot_start, l.direccion, l.mbps FROM inv_clean inv JOIN week_lng l ON inv.devif = l.devif),
-capr AS (SELECT inv.*, d.direccion FROM inv_clean inv JOIN (SELECT DISTINCT devif, direccion FROM week_lng) d
+inv_levels AS (SELECT * REPLACE (CASE WHEN no_localidad_a THEN 'unknow' ELSE localidad_a END AS localidad_a) FROM inv_clean),
+j AS (SELECT inv.*, l.slot_start, l.direccion, l.mbps FROM inv_levels inv JOIN week_lng l ON inv.devif = l.devif),
+capr AS (SELECT inv.*, d.direccion FROM inv_levels inv JOIN (SELECT DISTINCT devif, direccion FROM week_lng) d
          ON inv.devif = d.devif),
 lv(total, g) AS (VALUES
   (1, 'e,i1,i2,la,ea'), (2, 'e,i1,i2'), (3, 'e,i1'), (4, 'i1,i2'), (5, 'e,i1,i2,la'), (6, 'e'), (7, ''),
@@ -25,11 +26,11 @@ ck AS (SELECT lvk.total, c.direccion, c.instancia_0, CASE WHEN ke THEN c.empresa
        FROM capr c, lvk
        WHERE NOT (klb AND c.localidad_b = 'unknow') AND NOT (keb AND c.extremo_b = 'unknow')),
 per_slot AS (SELECT total, direccion, instancia_0, empresa, instancia_1, instancia_2, localidad_a, extremo_a,
-                    localidad_b, extremo_b, slot_start, sum(mbps) AS s FROM jk GROUP BY ALL),
+                    localidad_b, extremo_b, slot_start, coalesce(sum(mbps), 0) AS s FROM jk GROUP BY ALL),
 bw AS (SELECT total, direccion, instancia_0, empresa, instancia_1, instancia_2, localidad_a, extremo_a,
               localidad_b, extremo_b, max(s) AS bw_mbps FROM per_slot GROUP BY ALL),
 cap AS (SELECT total, direccion, instancia_0, empresa, instancia_1, instancia_2, localidad_a, extremo_a,
-               localidad_b, extremo_b, sum(capacidad) AS capacidad FROM ck GROUP BY ALL),
+               localidad_b, extremo_b, coalesce(sum(capacidad), 0) AS capacidad FROM ck GROUP BY ALL),
 levels_out AS (
   SELECT bw.total, bw.empresa, bw.instancia_0, bw.instancia_1, bw.instancia_2, bw.localidad_a, bw.extremo_a,
          bw.localidad_b, bw.extremo_b, bw.direccion, cap.capacidad, bw.bw_mbps

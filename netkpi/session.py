@@ -67,9 +67,10 @@ def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
     For a small intermediate that several branches of one report consume:
-    the branches then read the stored rows instead of recomputing the plan.
+    the branches then read the columns they need instead of recomputing the plan.
     The data sits in ``spark.checkpoint.dir``, so it survives the loss of an
     executor.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

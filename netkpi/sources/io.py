@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.csv as arrow_csv
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +34,16 @@ def read_parquet(spark: SparkSession, paths: list[str] | str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
+def table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if it isn't written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_delimited(spark: SparkSession, path: str | list[str], schema: T.StructType, sep: str = ";",
                    missing_ok: bool = False) -> DataFrame:
     """Plain or gzip CSV with a header, bound to a declared schema.
@@ -185,15 +196,19 @@ def window_ranges(ts_column: str, start: str, end: str, parts: int) -> list[str]
     return [f"{ts_column} >= TIMESTAMP '{a}' AND {ts_column} < TIMESTAMP '{b}'" for a, b in zip(cuts, cuts[1:])]
 
 
+# Spark's file streams pass over files that are older than the newest one by more than this; its default is a week.
+KEEP_LATE_FILES = {"maxFileAge": "36500d"}
+
+
 def ingest_new_files(spark: SparkSession, source: str, schema: T.StructType, sink: str, checkpoint: str,
                      fmt: str = "csv", options: dict | None = None):
     """Land each new file of a folder once: a file stream drained with ``availableNow``.
 
     The stream's checkpoint is the ledger of files already taken, so a
     restart lands nothing twice, and a file that arrives late with an old
-    time is landed like any other.
+    time is landed like any other, however old.
     """
-    r = spark.readStream.schema(schema).format(fmt)
+    r = spark.readStream.schema(schema).format(fmt).options(**KEEP_LATE_FILES)
     for k, v in (options or {}).items():
         r = r.option(k, v)
     q = (r.load(source).withColumn("file_name", F.col("_metadata.file_name")).writeStream

@@ -21,7 +21,9 @@ from pyspark.sql.utils import AnalysisException
 
 from netkpi.functions.expressions import utc_text, utc_wall_clock
 from netkpi.session import run_folder
+from netkpi.sources.io import KEEP_LATE_FILES, table_or_empty
 from netkpi.sources.tables import NR_ERAB_FIELDS, SCHEMAS, table_path
+from netkpi.streaming.parts import merge_parts, read_parts, write_part
 
 MAX_DURATION_MS = 50_000_000
 OUTCOMES = ["accepted", "missing_field", "bad_cell", "bad_imsi", "duration_cap"]
@@ -66,7 +68,7 @@ def read_feed(spark: SparkSession, source: str | list[str], fmt: str = "parquet"
         for s in streams[1:]:
             out = out.unionByName(s)
         return out
-    r = spark.readStream.schema(SCHEMAS["session_feed"])
+    r = spark.readStream.schema(SCHEMAS["session_feed"]).options(**KEEP_LATE_FILES)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
     return r.parquet(source)
@@ -148,15 +150,6 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
 
 # --- sinks ------------------------------------------------------------------------------
 
-def _exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None  # nothing is written yet
-
-
 def _feed_id(spark: SparkSession, checkpoint: str) -> str:
     """An id that lives and dies with the stream's checkpoint, whose epochs count from 0."""
     path = os.path.join(checkpoint, "sink-id")
@@ -170,45 +163,34 @@ def _feed_id(spark: SparkSession, checkpoint: str) -> str:
     return new
 
 
-def _write_epoch(df: DataFrame, path: str, feed: str, epoch: int, partition_by: list[str]) -> None:
-    """Write one micro-batch so that a replay of the same epoch replaces it.
-
-    The rows go to partitions of their feed id and epoch with dynamic partition
-    overwrite: foreachBatch runs a batch at least once, and this makes its
-    output exactly-once.  A stream with a new checkpoint has a new feed id, so
-    it never replaces rows of an earlier one.
-    """
-    df.withColumn("feed", F.lit(f"f{feed}")).withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "feed", "epoch").parquet(path)
-
-
 def ingest_batch(batch: DataFrame, epoch: int, sink: str, rejects: str | None, idempotent: bool,
                  feed: str = "0") -> None:
     """Write one micro-batch: rows to the sink, rejected messages to the reject table.
 
-    The batch feeds two writes, so it is persisted for the call.  The
-    idempotent sink reads back only the start-date partitions the batch
-    touches (a handful of days, even with late messages), leaving out this
-    epoch's own earlier attempt.
+    The batch feeds two writes, so it is persisted for the call.  Only the
+    start-date partitions that the batch touches are listed (a handful of days,
+    even with late messages): the idempotent sink reads them back, leaving out
+    this epoch's own earlier attempt, and days with many small folders are merged.
     """
     spark = batch.sparkSession
-    batch = batch.persist()
+    batch, feed = batch.persist(), f"f{feed}"
     try:
         c = classify(batch)
         if rejects:
-            _write_epoch(c.where(F.col("reason").isNotNull())
-                         .select("broker_id", "kafka_partition", "kafka_offset", "reason"), rejects, feed, epoch, [])
+            merge_parts(spark, rejects, feed, epoch)
+            write_part(c.where(F.col("reason").isNotNull())
+                       .select("broker_id", "kafka_partition", "kafka_offset", "reason"), rejects, feed, epoch)
         valid = c.where(F.col("reason").isNull()).withColumn("__arrival", F.struct(*ARRIVAL))
         rows = session_rows(valid, keep=["__arrival"])
+        days = [str(r[0]) for r in rows.select("start_date").distinct().collect()]
+        merge_parts(spark, sink, feed, epoch, days)
         if idempotent:
             rows = first_arrivals(rows)
-            held = _exists(spark, sink)
+            held = read_parts(spark, sink, days)
             if held is not None:
-                days = [r[0] for r in rows.select("start_date").distinct().collect()]
-                held = held.where(F.col("start_date").isin(days) 
-                                  & ((F.col("feed") != f"f{feed}") | (F.col("epoch") != epoch)))
+                held = held.where((F.col("feed") != feed) | (F.col("epoch") != epoch))
                 rows = rows.join(held.select("start_date", "id"), ["start_date", "id"], "left_anti")
-        _write_epoch(rows.select(*SESSION_COLUMNS, "start_date"), sink, feed, epoch, ["start_date"])
+        write_part(rows.select(*SESSION_COLUMNS, "start_date"), sink, feed, epoch)
     finally:
         batch.unpersist()
 
@@ -227,7 +209,8 @@ def run_ingest(stream: DataFrame, sink: str, checkpoint: str, rejects: str | Non
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
-    held = _exists(spark, sink)
+    """The sink's rows, each once, also while a stream writes and merges."""
+    held = read_parts(spark, sink)
     if held is None:
         return spark.createDataFrame([], session_schema(spark))
     return held.select(*SESSION_COLUMNS)
@@ -275,7 +258,7 @@ def session_feed_append(spark: SparkSession, tables: str) -> DataFrame:
 def session_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """The reject table: every invalid message with the first rule it breaks."""
     _, rejects = _run(spark, tables, "session-rejects", idempotent=True)
-    held = _exists(spark, rejects)
+    held = read_parts(spark, rejects)
     if held is None:
         return spark.createDataFrame([], "broker_id int, kafka_partition int, kafka_offset bigint, reason string")
     return held.select("broker_id", "kafka_partition", "kafka_offset", "reason")
@@ -293,11 +276,33 @@ def session_reject_counts(spark: SparkSession, tables: str) -> DataFrame:
          .option("checkpointLocation", os.path.join(base, "checkpoint"))
          .foreachBatch(overwrite).trigger(availableNow=True).start())
     q.awaitTermination()
-    held = _exists(spark, sink)
+    held = table_or_empty(spark, sink, "outcome string, n_messages bigint, n_rows bigint")
     names = F.broadcast(spark.createDataFrame([(o,) for o in OUTCOMES], "outcome string"))
-    if held is None:
-        return names.select("outcome", F.lit(0).cast("long").alias("n_messages"),
-                            F.lit(0).cast("long").alias("n_rows"))
     return names.join(held, "outcome", "left").select(
         "outcome", F.coalesce("n_messages", F.lit(0)).cast("long").alias("n_messages"),
         F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
+
+
+def cell_usage(sessions: DataFrame) -> DataFrame:
+    """Daily sessions, subscribers, traffic, connected time and signal per radio cell.
+
+    Subscribers are counted exactly in two steps, first per cell and
+    subscriber, so a busy cell's rows are reduced before they meet.
+    """
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("long")
+
+    keys = [F.to_date(F.substring("date_starttime", 1, 10)).alias("day"), F.col("nrcells_nrcelllabel").alias("nr_cell_label")]
+    rsrp = "nrcells_medianaveragersrp"
+    each = sessions.groupBy(*keys, "imsi").agg(
+        F.count("*").alias("sessions"), total("nrerab_nruplinkvolumebytes").alias("up"), total("nrerab_nrdownlinkvolumebytes").alias("down"),
+        total("nrcells_durationms").alias("duration"), F.sum(rsrp).alias("rsrp"), F.count(rsrp).alias("measured"))
+    measured = F.sum("measured")
+    return each.groupBy("day", "nr_cell_label").agg(
+        F.sum("sessions").alias("sessions"), F.count("imsi").alias("subscribers"), total("up").alias("uplink_bytes"), total("down").alias("downlink_bytes"),
+        total("duration").alias("duration_ms"), F.when(measured > 0, F.sum("rsrp") / measured).alias("mean_rsrp"))
+
+
+def session_cell_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily usage per radio cell from the sessions that the idempotent ingest keeps."""
+    return cell_usage(session_feed_ingest(spark, tables))

@@ -128,3 +128,15 @@ def test_cleaning_operators(spark):
     seen = spark.createDataFrame([("R00",), ("R00",)], "region string")
     bad = {r.region: r.n for r in cleaning.check_inputs(seen, ["region"], expected, 1, 1).collect()}
     assert bad == {"R00": 2, "R01": 0}
+
+
+def test_files_far_older_than_the_newest_are_landed(spark):
+    src, sink, ckpt = _dir(), os.path.join(_dir(), "out"), _dir()
+    for name, days_old in (("new", 0), ("old", 30), ("older", 400)):
+        path = os.path.join(src, f"{name}.csv")
+        with open(path, "w") as f:
+            f.write(f"k\n{name}\n")
+        when = dt.datetime.now().timestamp() - days_old * 86_400
+        os.utime(path, (when, when))
+    nio.ingest_new_files(spark, src, T.StructType().add("k", "string"), sink, ckpt, options={"header": "true"})
+    assert {r.k for r in spark.read.parquet(sink).collect()} == {"new", "old", "older"}

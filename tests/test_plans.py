@@ -28,7 +28,7 @@ def test_no_python_in_plan(spark, tables, name):
 def test_day_filter_and_projection_reach_the_scan(spark, tables):
     # The cleaning stores these samples once; this is the plan that reads the source.
     traffic, inventory = (read_table(spark, tables, t) for t in ("link_traffic", "link_inventory"))
-    text = plan(links.known_links(links.day_samples(traffic, ["2026-04-01"]), inventory))
+    text = plan(links.known_links(links.day_samples(traffic, ["2026-04-01"]), links.latest_inventory(inventory)))
     assert "PushedFilters: [IsNotNull(file_date), EqualTo(file_date" in text or "In(file_date" in text
     assert "ReadSchema: struct<devif:bigint,time:string,input:double,output:double,file_date:date>" in text
 
