@@ -10,7 +10,7 @@ import argparse
 import importlib
 
 JOB_MODULES = ["netkpi.plans.links", "netkpi.plans.huawei", "netkpi.plans.nokia", "netkpi.plans.access",
-               "netkpi.plans.files", "netkpi.plans.probes", "netkpi.streaming.sessions"]
+               "netkpi.plans.files", "netkpi.plans.probes", "netkpi.plans.schedule", "netkpi.plans.outages", "netkpi.plans.changes", "netkpi.streaming.sessions"]
 
 
 def find_job(name: str):

@@ -8,7 +8,7 @@ derived from the managed objects' distinguished names and names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netkpi.functions.expressions import UNKNOWN, day_range, dn_entries, dn_map, ratio, row_sum, site_code, technology
@@ -17,6 +17,7 @@ from netkpi.sources.tables import NOKIA_COUNTERS, read_table
 TOPOLOGY_DAY = "2026-03-31"
 EXTRACT_HOUR = "2026-03-31 10:00:00"
 CELL_CLASSES = ["NRCEL", "LNCEL", "WCEL"]
+TOPOLOGY_TABLE = "co_gid bigint, site string, co_name string, tech string, version bigint"
 QCI_VOLUMES = [f"ip_tput_vol_dl_qci_{i}" for i in range(1, 10)]
 
 
@@ -162,16 +163,47 @@ def write_hour_extract(extract: DataFrame, folder: str, hour: str) -> None:
         .option("partitionOverwriteMode", "dynamic").partitionBy("source_table", "hour").option("header", True).option("sep", ";").option("compression", "gzip").csv(folder)
 
 
-def cell_kpis(merged: DataFrame, cells: DataFrame) -> DataFrame:
+def hour_stamp(time) -> Column:
+    """A time's hour as the number ``yyyyMMddHH``, which also names the topology written for it."""
+    return F.date_format(time, "yyyyMMddHH").cast("long")
+
+
+def topology_in_force(hours: DataFrame, versions: DataFrame) -> DataFrame:
+    """(hour, version): for each hour the newest version that isn't later; hours before the first have none.
+
+    Both sides list distinct hours, so the window runs over the calendar and not over data.
+    """
+    marks = hours.select("hour", F.lit(None).cast("long").alias("version")).unionByName(versions.select(F.col("version").alias("hour"), "version"))
+    upto = F.max("version").over(Window.orderBy("hour").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    found = marks.select("hour", F.col("version").isNull().alias("asked"), upto.alias("version"))
+    return found.where(F.col("asked") & F.col("version").isNotNull()).select("hour", "version")
+
+
+def kpis_with_stored_topology(spark: SparkSession, tables: str, topology: str, day: str | None = None) -> DataFrame:
+    """Hourly KPIs in which each counter hour takes the cells' sites and names from the topology in force then.
+
+    ``topology`` is the table with one ``version`` an hour that the topology job writes.
+    """
+    counters = read_table(spark, tables, "nokia_counters")
+    if day:
+        counters = counters.where(day_range(F.col("period_start_time"), day))
+    merged = merge_cell_counters(counters).withColumn("hour", hour_stamp(F.col("period_start_time")))
+    cells = spark.read.schema(TOPOLOGY_TABLE).parquet(topology)
+    known = topology_in_force(counters.select(hour_stamp(F.col("period_start_time")).alias("hour")).distinct(), cells.select("version").distinct())
+    return cell_kpis(merged.join(known, "hour"), cells, ["co_gid", "version"])
+
+
+def cell_kpis(merged: DataFrame, cells: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Hourly 4G and 3G KPIs per cell from merged counters and the cell topology.
 
     4G: volume is the sum of the QCI volumes / 1e6 (0 when all are NULL),
     users ``rrc_connected_ue_max`` (NULL as 0).  3G: volume
     ``(received_hs_macd_bits + 8 (pri + sec)) / 1e3`` (NULL if any term is),
     users ``max_hsdpa_users_in_cell``, per-user throughput from the HSDPA
-    counters.  Throughput is volume over 3,600 s.
+    counters.  Throughput is volume over 3,600 s.  Both sides have ``keys``,
+    the cell id if not given.
     """
-    j = merged.join(cells, "co_gid").withColumn("tech", F.upper("tech")).where(F.col("tech").isin("4G", "3G"))
+    j = merged.join(cells, keys or ["co_gid"]).withColumn("tech", F.upper("tech")).where(F.col("tech").isin("4G", "3G"))
     lte = F.col("tech") == "4G"
     vol_4g = row_sum(QCI_VOLUMES) / 1_000_000
     vol_3g = (F.col("received_hs_macd_bits")

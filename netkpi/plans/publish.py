@@ -74,6 +74,17 @@ def publish_link_week(spark: SparkSession, tables: str, out: str, iso_year: int,
     nio.write_report_extract(report, os.path.join(out, f"link_week_{iso_year}_{iso_week:02d}"), links.REPORT_COLUMNS[:7])
 
 
+def publish_cell_topology(spark: SparkSession, tables: str, out: str, hour: str) -> str:
+    """Vendor B's cell topology as the version of ``hour``, for that hour's counters; returns the table's path.
+
+    A repeated run replaces its own version.
+    """
+    path = os.path.join(out, "cell_topology")
+    version = nokia.hour_stamp(F.lit(hour).cast("timestamp_ntz"))
+    nio.write_parquet(nokia.cell_topology(spark, tables).withColumn("version", version), path, ["version"])
+    return path
+
+
 def publish_keyed_inventory(spark: SparkSession, tables: str, out: str) -> None:
     """The keyed latest inventory, read by the link report jobs."""
     nio.write_parquet(links.keyed_inventory(spark, tables), os.path.join(out, "keyed_inventory"))

@@ -14,15 +14,16 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from netkpi.functions.expressions import utc_text, utc_wall_clock
 from netkpi.session import run_folder
 from netkpi.sources.io import KEEP_LATE_FILES, table_or_empty
-from netkpi.sources.tables import NR_ERAB_FIELDS, SCHEMAS, table_path
+from netkpi.sources.tables import NR_ERAB_FIELDS, SCHEMAS, read_table, table_path
 from netkpi.streaming.parts import merge_parts, read_parts, write_part
 
 MAX_DURATION_MS = 50_000_000
@@ -164,9 +165,11 @@ def _feed_id(spark: SparkSession, checkpoint: str) -> str:
 
 
 def ingest_batch(batch: DataFrame, epoch: int, sink: str, rejects: str | None, idempotent: bool,
-                 feed: str = "0") -> None:
+                 feed: str = "0") -> dict[str, int]:
     """Write one micro-batch: rows to the sink, rejected messages to the reject table.
 
+    Returns the number of messages by outcome, counted while they are written.
+
     The batch feeds two writes, so it is persisted for the call.  Only the
     start-date partitions that the batch touches are listed (a handful of days,
     even with late messages): the idempotent sink reads them back, leaving out
@@ -175,7 +178,11 @@ def ingest_batch(batch: DataFrame, epoch: int, sink: str, rejects: str | None, i
     spark = batch.sparkSession
     batch, feed = batch.persist(), f"f{feed}"
     try:
-        c = classify(batch)
+        if batch.isEmpty():
+            return dict.fromkeys(OUTCOMES, 0)
+        outcome = F.coalesce("reason", F.lit("accepted"))
+        counts = Observation()
+        c = classify(batch).observe(counts, *[F.count(F.when(outcome == o, 1)).alias(o) for o in OUTCOMES])
         if rejects:
             merge_parts(spark, rejects, feed, epoch)
             write_part(c.where(F.col("reason").isNotNull())
@@ -191,16 +198,21 @@ def ingest_batch(batch: DataFrame, epoch: int, sink: str, rejects: str | None, i
                 held = held.where((F.col("feed") != feed) | (F.col("epoch") != epoch))
                 rows = rows.join(held.select("start_date", "id"), ["start_date", "id"], "left_anti")
         write_part(rows.select(*SESSION_COLUMNS, "start_date"), sink, feed, epoch)
+        return counts.get
     finally:
         batch.unpersist()
 
 
 def run_ingest(stream: DataFrame, sink: str, checkpoint: str, rejects: str | None = None,
-               idempotent: bool = True, available_now: bool = True):
-    """Start the ingest; with ``available_now`` it drains the source and stops."""
+               idempotent: bool = True, available_now: bool = True,
+               report: Callable[[int, dict[str, int]], None] = lambda epoch, counts: None):
+    """Start the ingest; with ``available_now`` it drains the source and stops.
+
+    ``report`` gets each batch's number and its messages by outcome; a batch that is run again is reported again.
+    """
     feed = _feed_id(stream.sparkSession, checkpoint)
     w = stream.writeStream.option("checkpointLocation", checkpoint) \
-        .foreachBatch(lambda b, epoch: ingest_batch(b, epoch, sink, rejects, idempotent, feed))
+        .foreachBatch(lambda b, epoch: report(epoch, ingest_batch(b, epoch, sink, rejects, idempotent, feed)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="15 minutes")
     q = w.start()
     if available_now:
@@ -306,3 +318,28 @@ def cell_usage(sessions: DataFrame) -> DataFrame:
 def session_cell_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Daily usage per radio cell from the sessions that the idempotent ingest keeps."""
     return cell_usage(session_feed_ingest(spark, tables))
+
+
+def cell_moves(feed: DataFrame) -> DataFrame:
+    """Per day, how often sessions moved from one cell to another, with subscribers and immediate returns.
+
+    A session's path is its start cell and then its NR cells in order; a
+    message that is delivered again counts once, as it first arrived.  Moves are
+    first summed per subscriber, so a busy pair of cells is reduced before it meets.
+    """
+    valid = classify(feed).where(F.col("reason").isNull())
+    path = F.concat(F.array("lte_start_cell_name"), F.transform("nr_cells", lambda c: c["nr_cell_label"]))
+    sessions = valid.groupBy("imsi", "segment_start_time").agg(F.min_by(path, F.struct(*ARRIVAL)).alias("path"))
+    steps = F.transform(F.sequence(F.lit(0), F.size("path") - 2), lambda i: F.struct(
+        F.get("path", i).alias("from_cell"), F.get("path", i + 1).alias("to_cell"), F.get("path", i + 2).alias("next")))
+    moves = sessions.select("imsi", F.to_date(utc_wall_clock(F.col("segment_start_time"))).alias("day"), F.explode(steps).alias("m")) \
+        .select("imsi", "day", "m.*").where(F.col("from_cell") != F.col("to_cell"))
+    back = F.count(F.when(F.col("next") == F.col("from_cell"), 1))
+    each = moves.groupBy("day", "from_cell", "to_cell", "imsi").agg(F.count("*").alias("moves"), back.alias("returns"))
+    return each.groupBy("day", "from_cell", "to_cell").agg(
+        F.sum("moves").alias("moves"), F.count("*").alias("subscribers"), F.sum("returns").alias("returns"))
+
+
+def session_cell_moves(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily moves of 5G sessions between radio cells."""
+    return cell_moves(read_table(spark, tables, "session_feed"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 
 MODULES = ["netkpi.plans.links", "netkpi.plans.files", "netkpi.plans.huawei", "netkpi.plans.nokia",
-           "netkpi.plans.access", "netkpi.plans.probes", "netkpi.plans.changes", "netkpi.plans.schedule", "netkpi.streaming.sessions"]
+           "netkpi.plans.access", "netkpi.plans.probes", "netkpi.plans.changes", "netkpi.plans.schedule", "netkpi.plans.outages", "netkpi.streaming.sessions"]
 
 
 def job(name: str):

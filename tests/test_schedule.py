@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from netkpi.operators.rollup import hierarchy_totals
-from netkpi.plans import archives, changes, huawei, links, nokia, schedule
+from netkpi.plans import archives, changes, huawei, links, nokia, publish, schedule
 from netkpi.plans.probes import VALUE_COLUMNS
 from tests.compare import diff, rows_of_spark
 
@@ -127,3 +127,15 @@ def test_changes_run_by_run_equal_the_whole_feed(spark, tables, tmp_path):
     assert diff(feed, rows_of_spark(whole)) is None
     assert len({r[1:5] for r in feed if r[5] == "new"}) == sum(r[5] == "new" for r in feed) and any(r[5] == "corrected" for r in feed)
     assert diff(rows_of_spark(changes.current_kpis(spark, store)), rows_of_spark(huawei.huawei_15min_kpis(spark, tables))) is None
+
+
+def test_counter_hours_take_the_topology_of_their_hour(spark, tables, tmp_path):
+    """A made-up later version renames every site; earlier hours keep the old names."""
+    day = "2026-03-31"
+    path = publish.publish_cell_topology(spark, tables, str(tmp_path), f"{day} 00:00:00")
+    renamed = nokia.cell_topology(spark, tables).withColumns({"site": F.lit("new"), "version": F.lit(2026033112)})
+    renamed.write.mode("append").partitionBy("version").parquet(path)
+    found = nokia.kpis_with_stored_topology(spark, tables, path, day).persist()
+    assert {(r.hour < 12, r.new) for r in found.select(F.hour("period_start_time").alias("hour"), (F.col("site") == "new").alias("new")).distinct().collect()} == {(True, False), (False, True)}
+    assert found.count() == nokia.nokia_hourly_kpis(spark, tables, day).count()
+    assert nokia.kpis_with_stored_topology(spark, tables, path, "2026-03-30").isEmpty()  # before the first version

@@ -60,3 +60,12 @@ def test_replayed_epoch_replaces_its_own_output(spark, data_root):
         sessions.ingest_batch(batch, 0, sink, rejects, idempotent)
         assert sessions.read_sink(spark, sink).count() == n_rows
         assert spark.read.parquet(rejects).count() == n_rej
+
+
+def test_ingest_reports_outcomes_while_it_writes(spark, data_root, tmp_path):
+    feed = spark.read.parquet(os.path.join(data_root, "sf0.001", "session_feed.parquet"))
+    wanted = {r[0]: r[1] for r in sessions.classify(feed).groupBy(F.coalesce("reason", F.lit("accepted"))).count().collect()}
+    for rejects in (str(tmp_path / "rejects"), None):
+        counts = sessions.ingest_batch(feed, 0, str(tmp_path / f"sink-{rejects is None}"), rejects, True)
+        assert {k: n for k, n in counts.items() if n} == wanted
+    assert sum(sessions.ingest_batch(feed.limit(0), 1, str(tmp_path / "none"), None, True).values()) == 0
