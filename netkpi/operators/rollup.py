@@ -64,7 +64,10 @@ def hierarchy_totals(series: DataFrame, inventory: DataFrame, levels: list[tuple
     """
     levels = levels or LINK_LEVELS
     inv = inventory.select("devif", "instancia_0", *LABELS, "capacidad")
-    rates = inv.join(series.select("devif", slot, "direccion", "mbps"), "devif") \
+    # Every row is about to be repeated for each level, so a small series must not sit in a few partitions.
+    tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = series.select("devif", slot, "direccion", "mbps").repartition(tasks, "devif", slot)
+    rates = inv.join(spread, "devif") \
         .select(*BASE, *LABELS, slot, "mbps", F.lit(None).cast("double").alias("cap"))
     with_series = series.select("devif", "direccion").distinct()
     caps = inv.join(with_series, "devif") \

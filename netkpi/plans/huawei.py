@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from netkpi.functions.expressions import (
     classify_cell, day_range, extract_cell, extract_enodeid, parse_time, ratio, to_number)
 from netkpi.operators.timeseries import mask_above_quantile
+from netkpi.session import materialize
 from netkpi.sources.tables import read_table
 
 REPORT_DAY = "2026-03-31"
@@ -109,6 +110,7 @@ def merge_by_cell(values: DataFrame, keys: list[str], hourly: bool = False,
 def classified_rows(values: DataFrame, hourly: bool = False, techs: list[str] | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """Counter maxima per object, period, counter and ``also``, with the object's cell attributes."""
     per_obj = values.groupBy("object_name", "period", "counter", *also).agg(F.max("value").alias("value"))
+    per_obj = materialize(per_obj)  # both sides of the join read it, and the counters are read once
     cat = object_catalogue(per_obj, hourly)
     if techs:
         cat = cat.where(F.col("tech").isin(*techs))
