@@ -40,8 +40,8 @@ def test_hot_link_day_matches_brute_force(spark):
     samples = spark.createDataFrame(pdf.assign(file_date=day.date()).astype({"devif": "int64"})) \
         .selectExpr("file_date", "devif", "cast(ts as timestamp_ntz) ts", "input_mbps", "output_mbps") \
         .replace(float("nan"), None)
-    inventory = spark.createDataFrame([("network_headers_v1.csv", d) for d in (1, 2, 3, 4)],
-                                      "file_name string, devif long")
+    inventory = spark.createDataFrame([("network_headers_v1.csv", d, "a") for d in (1, 2, 3, 4)],
+                                      "file_name string, devif long, extremo_a string")
     got = links.clean_series(samples, inventory).toPandas().sort_values(["devif", "slot_start"])
     want = _brute(pdf).sort_values(["devif", "slot_start"])
     assert list(got.devif.unique()) == [1, 2, 3]

@@ -139,3 +139,13 @@ def test_counter_hours_take_the_topology_of_their_hour(spark, tables, tmp_path):
     assert {(r.hour < 12, r.new) for r in found.select(F.hour("period_start_time").alias("hour"), (F.col("site") == "new").alias("new")).distinct().collect()} == {(True, False), (False, True)}
     assert found.count() == nokia.nokia_hourly_kpis(spark, tables, day).count()
     assert nokia.kpis_with_stored_topology(spark, tables, path, "2026-03-30").isEmpty()  # before the first version
+
+
+def test_links_without_an_a_end_have_no_series(spark):
+    """Made-up busy links: one is listed without its A end, one isn't listed in the newest version."""
+    start = dt.datetime(2026, 3, 31)
+    samples = spark.createDataFrame([(start.date(), d, start, 50.0, 60.0) for d in (1, 2, 3)],
+                                    "file_date date, devif long, ts timestamp_ntz, input_mbps double, output_mbps double")
+    inventory = spark.createDataFrame([("network_headers_v10.csv", 1, "a"), ("network_headers_v10.csv", 2, None), ("network_headers_v9.csv", 3, "a")],
+                                      "file_name string, devif long, extremo_a string")
+    assert [r.devif for r in links.clean_series(samples, inventory).collect()] == [1]
