@@ -15,17 +15,18 @@ from pyspark.sql.utils import AnalysisException
 
 from netkpi.functions.expressions import day_range
 from netkpi.operators.timeseries import union_all, upsample_ffill
-from netkpi.plans import huawei, nokia
+from netkpi.plans import huawei, nokia, probes
 from netkpi.session import materialize
 
 REPORT_DAY = "2026-03-31"
 KPIS = ["vol", "thrput", "ccusers", "user_thrput"]
 
 
-def detail_rows(frames: list[DataFrame], day: str) -> DataFrame:
-    """Level 0: the vendors' cell-period KPIs of one day, zero-filled, upper-case technology."""
+def detail_rows(frames: list[DataFrame], day: str | None) -> DataFrame:
+    """Level 0: the vendors' cell-period KPIs of one day (None: of all), zero-filled, upper-case technology."""
     u = union_all([f.select("site", "cell", "tech", "period_start_time", *KPIS) for f in frames])
-    u = u.where(day_range(F.col("period_start_time"), day))
+    if day is not None:
+        u = u.where(day_range(F.col("period_start_time"), day))
     u = u.withColumn("tech", F.upper("tech")).fillna(0.0, subset=KPIS)
     return u.where(F.col("site").isNotNull() & F.col("cell").isNotNull()) \
         .select("site", "cell", "tech", "period_start_time", "vol", "thrput", "ccusers", "user_thrput")
@@ -178,6 +179,32 @@ def write_extract(report: DataFrame, path: str) -> None:
         .coalesce(1).write.mode("overwrite").option("header", True).option("sep", ";").csv(path)
 
 
+def site_quality(detail: DataFrame, measurements: DataFrame) -> DataFrame:
+    """Per day and site: traffic, the busiest hour's users and throughput, and the latency and loss of the site's probes.
+
+    The busiest hour is the earliest one with the largest traffic.  A site's
+    probes carry its name and ``_ENB`` in any case; without any, their columns are
+    NULL.  Repeated measurements count once.
+    """
+    hours = detail.groupBy("site", "period_start_time").agg(
+        F.sum("vol").alias("vol"), F.sum("ccusers").alias("users"), F.avg("user_thrput").alias("thrput"))
+    busiest = F.min(F.struct((-F.col("vol")).alias("low"), "period_start_time", "users", "thrput"))
+    days = hours.groupBy(F.to_date("period_start_time").alias("day"), "site").agg(F.sum("vol").alias("vol"), busiest.alias("busy"))
+    sent = F.sum("tx_packets")
+    probed = measurements.distinct().groupBy(F.to_date("datetime").alias("day"), F.lower("enodeb").alias("probe")).agg(
+        F.avg("rtt_means").alias("rtt_mean_ms"), F.when(sent > 0, 1 - F.sum("rx_packets") / sent).alias("loss_ratio"))
+    named = days.withColumn("probe", F.lower(F.concat("site", F.lit("_ENB"))))
+    return named.join(probed, ["day", "probe"], "left").select(
+        "day", "site", "vol", F.col("busy.period_start_time").alias("busy_hour"), F.col("busy.users").alias("busy_ccusers"),
+        F.col("busy.thrput").alias("busy_user_thrput"), "rtt_mean_ms", "loss_ratio")
+
+
+def site_quality_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily service quality of every mobile site over all stored hours."""
+    detail = detail_rows([nokia.nokia_hourly_kpis(spark, tables), huawei.huawei_hourly_kpis(spark, tables)], None)
+    return site_quality(detail, probes.twamp_measurements(spark, tables))
+
+
 def missing_kpi_days(spark: SparkSession, kpi_tables: dict[str, str], day: str) -> list[str]:
     """Vendors whose date-partitioned KPI table has no rows for ``day`` yet.
 

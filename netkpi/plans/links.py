@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netkpi.functions.expressions import (
@@ -81,10 +81,11 @@ def report_inventory(spark: SparkSession, tables: str, missing_a: str = MISSING)
 
 # --- samples and cleaning ---------------------------------------------------------
 
-def day_samples(traffic: DataFrame, days: list[str], negatives: str = "null") -> DataFrame:
-    """Rows of the given daily files with a strictly parsed time and rates in Mbit/s."""
-    dates = [F.lit(d).cast("date") for d in days]
-    return (traffic.where(F.col("file_date").isin(*dates))
+def day_samples(traffic: DataFrame, days: list[str] | None, negatives: str = "null") -> DataFrame:
+    """Rows of the given daily files (None: of all) with a strictly parsed time and rates in Mbit/s."""
+    if days is not None:
+        traffic = traffic.where(F.col("file_date").isin(*[F.lit(d).cast("date") for d in days]))
+    return (traffic
             .select("file_date", "devif", parse_time("time").alias("ts"),
                     clean_rate("input", negatives).alias("input_mbps"),
                     clean_rate("output", negatives).alias("output_mbps"))
@@ -426,6 +427,55 @@ def link_inventory_audit(spark: SparkSession, tables: str) -> DataFrame:
     return found.where(~(F.col("in_inventory") & F.col("in_snapshot") & F.col("has_traffic")))
 
 
+# --- services --------------------------------------------------------------------------
+
+NAMED_SERVICE = r"^#(ssip|isp|acceso|ntwk|mpls|tv|iptv)"
+
+
+def service_of(alias: Column) -> Column:
+    """Service class that an interface alias names; ``'other'`` for any other or no alias."""
+    text = F.lower(alias)
+    return F.when(text.rlike(NAMED_SERVICE), F.regexp_extract(text, NAMED_SERVICE, 1)) \
+        .when(text.startswith("bbolt_"), "bbolt").when(text.contains("cache"), "cache").otherwise("other")
+
+
+def interface_labels(snapshots: DataFrame) -> DataFrame:
+    """(snapshot_date, devif, operador, service): one row per interface and snapshot.
+
+    Of repeated rows the smallest operator counts, then the smallest alias, missing ones last.
+    """
+    order = F.struct(F.col("operador").isNull().alias("a"), "operador", F.col("ifalias").isNull().alias("b"), "ifalias")
+    first = snapshots.groupBy("snapshot_date", "devif").agg(F.min(order).alias("row"))
+    return first.select("snapshot_date", "devif", "row.operador", service_of(F.col("row.ifalias")).alias("service"))
+
+
+def service_traffic(samples: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Daily peak of the summed rates per operator and service, by the snapshot in force on each day.
+
+    An interface that the snapshot doesn't list, and any on a day before the first
+    snapshot, has the operator and service ``'unknow'``.
+    """
+    series = downsample(replace_high_outliers(samples, ["file_date", "devif"], RATES), ["devif"], "ts", RATES)
+    series = long_series(series).where(F.col("mbps").isNotNull()).withColumn("day", F.to_date("slot_start"))
+    # An interface's first bucket of a day counts it, so the sums below need no distinct count.
+    first = F.row_number().over(Window.partitionBy("devif", "day", "direccion").orderBy("slot_start")) == 1
+    dates = snapshots.select(F.collect_set("snapshot_date")).scalar()  # one date a snapshot
+    marked = series.withColumn("counted", first.cast("long")).withColumn("dates", dates)
+    marked = marked.withColumn("snapshot_date", F.array_max(F.filter("dates", lambda d: d <= F.col("day")))).drop("dates")
+    labels = interface_labels(snapshots).withColumn("listed", F.lit(True))
+    rows = marked.join(labels, ["snapshot_date", "devif"], "left")
+    group = ["day", "operador", "service", "direccion"]
+    rows = rows.withColumns({c: F.when(F.col("listed"), F.col(c)).otherwise(UNKNOWN) for c in ("operador", "service")})
+    slots = rows.groupBy(*group, "slot_start").agg(F.sum("counted").alias("counted"), F.sum("mbps").alias("mbps"))
+    return slots.groupBy(*group).agg(F.sum("counted").alias("interfaces"), F.max("mbps").alias("bw_mbps"))
+
+
+def service_traffic_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily peak bandwidth per operator and service over all stored samples."""
+    samples = materialize(day_samples(read_table(spark, tables, "link_traffic"), None))
+    return service_traffic(samples, read_table(spark, tables, "interface_snapshot", ["snapshot_date", "devif", "operador", "ifalias"]))
+
+
 # --- samples export --------------------------------------------------------------------
 
 def link_sample_export(spark: SparkSession, tables: str, day: str = REPORT_DAY) -> DataFrame:

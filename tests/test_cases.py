@@ -229,3 +229,30 @@ def test_decode_json_feed(spark):
     body = type(schema)([f for f in schema.fields if f.name not in ("broker_id",)])
     r = sessions.decode_feed(raw, body).first()
     assert r.broker_id == 3 and r.imsi == "001" and r.nr_cells[0].nr_cell_label == "a"
+
+
+def test_service_follows_the_snapshot_in_force(spark):
+    stamp = dt.datetime
+    samples = [(dt.date(2026, 3, d), devif, stamp(2026, 3, d, 1, minute), rate, None)
+               for d in (1, 3, 5) for devif, minute, rate in ((1, 0, 10.0), (1, 2, 30.0), (2, 1, 5.0), (2, 5, 32.0), (9, 0, 1.0))]
+    snapshots = [(dt.date(2026, 3, 2), 1, "b", "#ISP north"), (dt.date(2026, 3, 2), 1, "a", None), (dt.date(2026, 3, 2), 1, "a", "#tv"),
+                 (dt.date(2026, 3, 2), 2, "a", "#TV south"), (dt.date(2026, 3, 4), 2, "a", "x cache")]
+    found = links.service_traffic(
+        spark.createDataFrame(samples, "file_date date, devif long, ts timestamp_ntz, input_mbps double, output_mbps double"),
+        spark.createDataFrame(snapshots, "snapshot_date date, devif long, operador string, ifalias string"))
+    assert {(r.day.day, r.operador, r.service, r.direccion, r.interfaces, r.bw_mbps) for r in found.collect()} == {
+        (1, "unknow", "unknow", "IN", 3, 36.0), (3, "a", "tv", "IN", 2, 35.0), (3, "unknow", "unknow", "IN", 1, 1.0),
+        (5, "a", "cache", "IN", 1, 32.0), (5, "unknow", "unknow", "IN", 2, 31.0)}
+
+
+def test_site_quality_takes_the_earliest_busiest_hour(spark):
+    hour = [dt.datetime(2026, 3, 1, h) for h in range(4)]
+    detail = [("S", "a", "4G", hour[1], 2.0, 0.0, 3.0, 4.0), ("S", "b", "4G", hour[1], 3.0, 0.0, 1.0, 8.0),
+              ("S", "a", "4G", hour[2], 5.0, 0.0, 9.0, 9.0), ("s", "c", "4G", hour[3], 0.0, 0.0, 0.0, 0.0), ("T", "d", "4G", hour[0], 1.0, 0.0, 1.0, 1.0)]
+    probes = [(hour[0], "s_enb", 1, 10, 90, 100), (hour[0], "s_enb", 1, 10, 90, 100), (hour[1], "S_ENB", 2, 20, 100, 100), (hour[1], "X_ENB", 2, 20, 1, 1)]
+    found = access.site_quality(
+        spark.createDataFrame(detail, "site string, cell string, tech string, period_start_time timestamp_ntz, vol double, thrput double, ccusers double, user_thrput double"),
+        spark.createDataFrame(probes, "datetime timestamp_ntz, enodeb string, twamp_id int, rtt_means int, rx_packets int, tx_packets int"))
+    rows = {r.site: r[2:] for r in found.collect()}
+    assert rows["S"][:5] == (10.0, hour[1], 4.0, 6.0, 15.0) and rows["S"][5] == pytest.approx(0.05)
+    assert rows["s"][:5] == (0.0, hour[3], 0.0, 0.0, 15.0) and rows["T"] == (1.0, hour[0], 1.0, 1.0, None, None)
