@@ -2,9 +2,9 @@
 
 A paragraph's features are its pairs of neighbouring words.  A logistic
 regression over the pairs of known notices, trained on those notices against
-ordinary paragraphs of the corpus, gives each licence family a probability.  The
-family is reported only if the paragraph also covers enough of one of the family's notices;
-a paragraph that reads like a licence but matches none is reported as ``unknown``.
+ordinary paragraphs of the corpus, gives each licence family a probability.  A
+paragraph that reads like a licence is compared with the notices of all families, and each family
+of which it matches one is reported; if it matches none, it is reported as ``unknown``.
 The limit above which a paragraph reads like a licence is calibrated on
 ordinary paragraphs that the fit has not seen.
 
@@ -30,30 +30,88 @@ SAME_NOTICE = 0.75
 # Words of licences: a paragraph with one of them is no example of ordinary text, also if it matches no known notice.
 LICENCE_WORDS = r"(?i)licen[cs]|copyright|copyleft|warrant(y|ies)|redistribut|permission (is|to)|permitted|all rights reserved|public domain"
 
+# The three notices that the GNU licences recommend, with the name of the licence left open.
+GNU_NOTICES = [
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+    "This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.",
+    "You should have received a copy of the {name} along with this {work}. If not, see https://www.gnu.org/licenses/.",
+]
+
+
+def gnu_notices(name: str, work: str, version: str) -> list[str]:
+    return [notice.format(name=name, work=work, version=version) for notice in GNU_NOTICES]
+
+
 # Public licence notices by family, in the wording that their licences recommend or that is common.
 NOTICES = {
+    "agpl": [
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "SPDX-License-Identifier: AGPL",
+        *gnu_notices("GNU Affero General Public License", "program", "3"),
+    ],
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
+        "SPDX-License-Identifier: Apache",
     ],
     "bsd": [
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        "SPDX-License-Identifier: BSD",
+    ],
+    "cc-by": [
+        "Licensed under CC BY 4.0.",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-4.0",
+    ],
+    "cc-by-nc": [
+        "Licensed under CC BY-NC 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
+    ],
+    "cc-by-sa": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
+    ],
+    "epl": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+        "SPDX-License-Identifier: EPL",
     ],
-    "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
+        "SPDX-License-Identifier: GPL",
+        *gnu_notices("GNU General Public License", "program", "3"),
+    ],
+    "isc": [
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "lgpl": [
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "SPDX-License-Identifier: LGPL",
+        *gnu_notices("GNU Lesser General Public License", "library", "2.1"),
     ],
-    "lgpl": ["This library is licensed under the GNU Lesser General Public License, version 3."],
     "mit": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
+        "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file.",
+        "SPDX-License-Identifier: MIT",
+    ],
+    "mpl": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "SPDX-License-Identifier: MPL",
+    ],
+    "public-domain": [
+        "This is free and unencumbered software released into the public domain.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "SPDX-License-Identifier: CC0",
+        "SPDX-License-Identifier: Unlicense",
     ],
-    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
 
 
@@ -63,13 +121,28 @@ def pairs_of(notice: str) -> list[str]:
 
 
 FAMILIES = sorted(NOTICES)
-PAIRS = sorted({pair for notices in NOTICES.values() for notice in notices for pair in pairs_of(notice)})
+PAIRS_OF_FAMILY = {family: {pair for notice in notices for pair in pairs_of(notice)} for family, notices in NOTICES.items()}
+PAIRS = sorted(set().union(*PAIRS_OF_FAMILY.values()))
+
+
+def naming_pairs(family: str, notice: str) -> list[str]:
+    """The word pairs of a family's notice that no other family uses, such as those of its name."""
+    others = set().union(*(pairs for other, pairs in PAIRS_OF_FAMILY.items() if other != family))
+    return [pair for pair in pairs_of(notice) if pair not in others]
+
+
+def least_pairs(pairs: list[str]) -> int:
+    """How many of ``pairs`` a paragraph must have to match."""
+    return math.ceil(SAME_NOTICE * len(pairs))
+
+
+FEWEST_PAIRS = min(least_pairs(pairs_of(notice)) for notices in NOTICES.values() for notice in notices)
 
 
 def known_pairs(words: Column) -> Column:
     """The distinct pairs of neighbouring ``words`` that occur in a known notice."""
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_intersect(F.filter(pairs, lambda p: p.isNotNull()), F.array(*map(F.lit, PAIRS)))
+    return F.array_distinct(F.filter(pairs, lambda p: p.isNotNull() & p.isin(PAIRS)))
 
 
 def worked_out(column: Column) -> Column:
@@ -122,15 +195,28 @@ def paragraphs(documents: DataFrame) -> DataFrame:
     return found.select("doc_id", F.explode(units).alias("unit")).select("doc_id", "unit.*").where(F.size("pairs") > 0)
 
 
-def coverage(pairs: Column, notice: str) -> Column:
-    """The share of a notice's word pairs that a paragraph has."""
-    wanted = pairs_of(notice)
-    return F.size(F.array_intersect(pairs, F.array(*map(F.lit, wanted)))) / F.lit(float(len(wanted)))
+def shared(pairs: Column, wanted: list[str]) -> Column:
+    return F.size(F.array_intersect(pairs, F.array(*map(F.lit, wanted))))
+
+
+def coverage(pairs: Column, family: str) -> Column:
+    """The largest share of word pairs that a paragraph has of a notice of the family, 0 if it matches none.
+
+    A notice matches if the paragraph has enough of its pairs, and also of
+    those that tell its family from others: licences share whole sentences.
+    """
+    shares = []
+    for notice in NOTICES[family]:
+        wanted, naming = pairs_of(notice), naming_pairs(family, notice)
+        found = shared(pairs, wanted)
+        same = (found >= least_pairs(wanted)) & (shared(pairs, naming) >= least_pairs(naming))
+        shares.append(F.when(same, found / float(len(wanted))).otherwise(0.0))
+    return F.greatest(*shares)
 
 
 def matches_notice(pairs: Column) -> Column:
-    """Whether ``pairs`` cover enough of any known notice."""
-    return F.greatest(*[coverage(pairs, notice) for notices in NOTICES.values() for notice in notices]) >= SAME_NOTICE
+    """Whether ``pairs`` match any known notice."""
+    return F.when(F.size(pairs) >= FEWEST_PAIRS, F.greatest(*[coverage(pairs, family) for family in FAMILIES]) > 0).otherwise(False)
 
 
 class LicenceModel:
@@ -195,27 +281,24 @@ def sampled_share(documents: DataFrame, wanted: int) -> int:
 def scan(documents: DataFrame, model: LicenceModel) -> DataFrame:
     """(doc_id, paragraph, licence, probability, coverage, text): every paragraph of ``documents`` that reads like a licence notice.
 
-    ``licence`` is a family, or ``unknown`` if the paragraph covers less than three
-    quarters of each notice of the likeliest family; ``probability`` is that of the
-    family, or for ``unknown`` that of any licence.  Null and empty texts have no
+    ``licence`` is a family of which the paragraph matches a notice; a paragraph
+    with notices of several families gives a row for each.  It is ``unknown``, with
+    coverage 0, if no notice matches.  ``probability`` is that of the family against
+    ordinary text, or for ``unknown`` that of any licence.  Null and empty texts have no
     notice; rows with a null or repeated doc_id are scanned like others; other columns
     are ignored.
     """
     margins = paragraphs(documents).select("*", worked_out(model.margins(F.col("pairs"))).alias("margins"))
     powers = F.transform("margins", lambda m: F.exp(m - F.array_max("margins")))
-    chances = margins.select("*", worked_out(powers).alias("powers"))
-    total = F.aggregate("powers", F.lit(0.0), lambda a, b: a + b)
-    scored = chances.withColumn("p", F.transform("powers", lambda x: x / total)).where(1 - F.col("powers")[0] / total >= model.limit)
-    families = F.slice("p", 2, len(FAMILIES))
-    best = F.array_position(families, F.array_max(families)).cast("int")
-    covered = F.array(*[F.greatest(*[coverage(F.col("pairs"), n) for n in NOTICES[f]], F.lit(0.0)) for f in FAMILIES])
-    rated = scored.withColumn("best", best).withColumn("coverage", F.element_at(covered, F.col("best")))
-    confirmed = F.col("coverage") >= SAME_NOTICE
-    return rated.select(
-        "doc_id",
-        "paragraph",
-        F.when(confirmed, F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("best"))).otherwise(UNKNOWN).alias("licence"),
-        F.when(confirmed, F.array_max(families)).otherwise(1 - F.col("p")[0]).alias("probability"),
-        "coverage",
-        "text",
-    )
+    chances = margins.select("*", worked_out(powers).alias("p"))
+    total = F.aggregate("p", F.lit(0.0), lambda a, b: a + b)
+    scored = chances.withColumn("any", 1 - F.col("p")[0] / total).where(F.col("any") >= model.limit)
+
+    def against_ordinary(label: int) -> Column:
+        return 1 / (1 + F.exp(F.col("margins")[0] - F.col("margins")[label]))
+
+    rated = F.array(*[F.struct(F.lit(f).alias("licence"), against_ordinary(i).alias("probability"), coverage(F.col("pairs"), f).alias("coverage")) for i, f in enumerate(FAMILIES, 1)])
+    unknown = F.array(F.struct(F.lit(UNKNOWN).alias("licence"), F.col("any").alias("probability"), F.lit(0.0).alias("coverage")))
+    found = scored.select("*", worked_out(F.filter(rated, lambda x: x["coverage"] > 0)).alias("matching"))
+    found = found.select("doc_id", "paragraph", "text", F.explode(F.when(F.size("matching") > 0, F.col("matching")).otherwise(unknown)).alias("notice"))
+    return found.select("doc_id", "paragraph", "notice.licence", "notice.probability", "notice.coverage", "text")

@@ -222,6 +222,27 @@ def test_wrapped_licences(spark):
     assert found == {(1, 2, "mit"), (2, 0, "mit"), (2, 1 + wrapped.count("\n") + 1, "apache")}
 
 
+def test_usual_headers_have_their_family(spark):
+    gnu = "This {0} is free software{1} you can redistribute it and/or modify\n it under the terms of the GNU {2}General Public License as\n published by the Free Software Foundation{3} either version {4} of the\n License, or (at your option) any later version."
+    headers = [
+        ("agpl", gnu.format("program", ":", "Affero ", ",", "3")),
+        ("lgpl", gnu.format("library", ";", "Lesser ", ";", "2.1")),
+        ("gpl", gnu.format("program", ";", "", ";", "2")),
+        ("isc", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+        ("epl", "This program and the accompanying materials\nare made available under the terms of the Eclipse Public License v1.0\nwhich accompanies this distribution"),
+        ("bsd", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"),
+        ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0."),
+        ("mit", "// SPDX-License-Identifier: MIT"),
+        ("gpl", "/* SPDX-License-Identifier: GPL-2.0-or-later */"),
+        ("cc-by-nc", "# SPDX-License-Identifier: CC-BY-NC-4.0"),
+    ]
+    mit = licences.NOTICES["mit"][2]
+    both = "\n".join([mit[:70], mit[70:], *headers[2][1].split("\n")])
+    df = spark.createDataFrame([(i, h) for i, (_, h) in enumerate(headers)] + [(100, both), (101, "the cat and the dog in the house")], "doc_id long, text string")
+    found = {(r.doc_id, r.licence) for r in licences.scan(df, licences.fit(df)).collect()}
+    assert found == {(i, family) for i, (family, _) in enumerate(headers)} | {(100, "mit"), (100, "gpl")}
+
+
 def test_repeated_unlisted_licence_is_unknown(spark):
     unlisted = "This program is licensed under the terms of the Example Public License, version 2.0."  # made up for this test
     made = [(i, f"{unlisted}\n\nthe cat {i} sat under the table and the use of this was in the file") for i in range(200)]
