@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netkpi.llm.memory import returning_memory
+from netkpi.llm.stored import unused_name
 from netkpi.llm.words import text_blocks
 
 UNKNOWN = "und"
@@ -62,16 +63,20 @@ class LanguageModel:
         return np.add.reduceat(self.weights[codes], first, axis=0).astype(np.float64), text
 
 
-def fit(labelled: DataFrame, max_rows: int = 20_000) -> LanguageModel:
+def fit(labelled: DataFrame, rows_per_language: int = 5000) -> LanguageModel:
     """Count trigrams of ``labelled`` (text, lang); rows with a null in either are left out.
 
-    The fit uses at most about ``max_rows`` whole texts, chosen by a hash of
-    the text; a model of a few languages gains nothing from more.
+    The fit uses about ``rows_per_language`` whole texts of each language at most,
+    chosen by a hash of the text, so a rare language is learned from all that it
+    has.  Copies of a text are used together, and each language keeps at least one text.
     """
     rows = labelled.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    total = rows.count()
-    if total > max_rows:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int((1 << 20) * max_rows / total))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min(place).alias("low")).where(F.col("n") > rows_per_language).collect()  # one row a common language
+    if sizes:
+        ends = {row.lang: max(row.low + 1, (1 << 20) * rows_per_language // row.n) for row in sizes}
+        limits = F.create_map(*(F.lit(x) for pair in ends.items() for x in pair))
+        rows = rows.where(place < F.coalesce(F.try_element_at(limits, "lang"), F.lit(1 << 20)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -149,10 +154,11 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     language.  ``score`` is the share of the text's words that the mixture of all
     languages gives it, 0 for ``und``.  ``languages`` lists the chosen set with its
     shares, largest first.  All other columns are returned unchanged, and no
-    column but ``text`` is used.
+    column but ``text`` is used; repeated rows and null ids are rows like others.
     """
+    lettered = unused_name(documents.columns, "letter")
     names = np.array([*model.languages, UNKNOWN], object)
-    flagged = documents.drop("lang_pred", "score", "languages").withColumn("_letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    flagged = documents.drop("lang_pred", "score", "languages").withColumn(lettered, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,17 +168,17 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 present, number = np.unique(text, return_inverse=True)
                 if len(present) and model.languages:
                     chosen, every = choose_languages(likelihood, number)
-                    letters = rows.column("_letter").to_numpy(zero_copy_only=False)[present]
+                    letters = rows.column(lettered).to_numpy(zero_copy_only=False)[present]
                     top = chosen.argmax(1)
                     best[present[letters]] = top[letters]
                     score[present[letters]] = every[np.arange(len(top)), top][letters]
                     for i, shares in zip(present[letters].tolist(), chosen[letters]):
                         order = np.argsort(-shares, kind="stable")[: np.count_nonzero(shares > 0)]
                         sets[i] = [{"lang": names[k], "share": float(shares[k])} for k in order.tolist()]
-                columns = {name: rows.column(name) for name in rows.schema.names if name != "_letter"}
+                columns = {name: rows.column(name) for name in rows.schema.names if name != lettered}
                 kind = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
                 yield pa.RecordBatch.from_pydict({**columns, "lang_pred": pa.array(names[best]), "score": pa.array(np.clip(score, 0, 1)), "languages": pa.array(sets, kind)})
 
     added = T.StructType.fromDDL("lang_pred string, score double, languages array<struct<lang:string,share:double>>")
-    schema = T.StructType([f for f in flagged.schema if f.name != "_letter"] + added.fields)
+    schema = T.StructType([f for f in flagged.schema if f.name != lettered] + added.fields)
     return flagged.mapInArrow(returning_memory(run), schema)
