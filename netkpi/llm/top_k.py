@@ -69,9 +69,9 @@ def unpacked(column: pa.Array, width: int) -> np.ndarray:
 
 
 def query_blocks(queries: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The queries' ids and vectors in blocks of bounded size, one block in memory at a time."""
+    """The queries' ids and vectors in blocks of bounded size, one block in memory at a time; of a repeated id the smallest vector."""
     block: list = []
-    for row in queries.select("vec_id", "vector").toLocalIterator():
+    for row in queries.groupBy("vec_id").agg(F.min("vector")).toLocalIterator():
         block.append(row)
         if len(block) == QUERY_BLOCK:
             yield np.array([r[0] for r in block]), np.array([r[1] for r in block], np.int64)
@@ -80,25 +80,27 @@ def query_blocks(queries: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.array([r[0] for r in block]), np.array([r[1] for r in block], np.int64)
 
 
-def certain_scores(index: DataFrame, grid: Grid, queries: np.ndarray, k: int) -> np.ndarray:
-    """For each query a score that k vectors besides its own reach for certain."""
-    width, keep = queries.shape[1], k + 1  # one more, as the query's own vector may be among them
+def certain_scores(index: DataFrame, grid: Grid, ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+    """For each query a score that k vectors with other ids than its own reach for certain."""
+    width = queries.shape[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = np.zeros((len(queries), 0))
         for batch in batches:
             for at in range(0, batch.num_rows, 4096):
-                lower, _ = grid.bounds(unpacked(batch.column(0).slice(at, 4096), width), queries)
+                part = batch.slice(at, 4096)
+                lower, _ = grid.bounds(unpacked(part.column("cells"), width), queries)
+                lower[part.column("vec_id").to_numpy() == ids[:, None]] = -np.inf
                 best = np.concatenate([best, lower], axis=1)
-                if best.shape[1] > keep:
-                    best = -np.partition(-best, keep - 1, axis=1)[:, :keep]
+                if best.shape[1] > k:
+                    best = -np.partition(-best, k - 1, axis=1)[:, :k]
         if best.shape[1]:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(queries))), pa.array(list(best))], names=["query", "bounds"])
 
-    bounds = index.select("cells").mapInArrow(run, "query long, bounds array<double>")
+    bounds = index.select("vec_id", "cells").mapInArrow(run, "query long, bounds array<double>")
     merged = bounds.groupBy("query").agg(F.sort_array(F.flatten(F.collect_list("bounds")), False).alias("b"))
     scores = np.full(len(queries), -np.inf)
-    for query, score in merged.select("query", F.get("b", F.lit(k))).toLocalIterator():
+    for query, score in merged.select("query", F.get("b", F.lit(k - 1))).toLocalIterator():
         if score is not None:
             scores[query] = score
     return scores
@@ -119,7 +121,7 @@ def search(vectors: np.ndarray, ids: np.ndarray, upper: np.ndarray, query: np.nd
 
 
 def best_of_block(index: DataFrame, grid: Grid, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
-    certain, width = certain_scores(index, grid, queries, k), queries.shape[1]
+    certain, width = certain_scores(index, grid, ids, queries, k), queries.shape[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +146,8 @@ def exact_top_k(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
     ``vectors`` has vec_id and ``vector``, an array of whole numbers whose
     products must fit into 64 bits; ``queries`` is a condition that picks the
     queries among them.  A vector isn't compared with rows of its own vec_id;
-    equal scores go to the smaller vec_id.  Rows whose id, vector or component is
+    equal scores go to the smaller vec_id.  A repeated vec_id is searched for once, with its smallest
+    vector, and each of its rows can be found by others.  Rows whose id, vector or component is
     null take no part, and shorter vectors count as ending in zeros.  An
     empty table gives an empty result.
 
