@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netkpi.llm.memory import returning_memory
-from netkpi.llm.stored import stored
+from netkpi.llm.stored import stored, unused_name
 from netkpi.llm.words import mix, text_blocks, window_hashes, word_hashes, word_spans
 
 ANCHOR_WORDS = 10
 FILTER_BITS = 27
+COMMON_SHARE = 4096
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -100,6 +101,20 @@ def candidate_blocks(documents: DataFrame, width: int, anchors: np.ndarray) -> D
     return documents.mapInArrow(returning_memory(run), "block long, doc_id long, version long, start int")
 
 
+def repeated_blocks(blocks: DataFrame) -> DataFrame:
+    """The rows of ``blocks`` whose block also stands in a document with a smaller doc_id.
+
+    A block that makes up more than one of ``COMMON_SHARE`` rows is looked up
+    in every task, so that its rows needn't meet in one; there are fewer than ``COMMON_SHARE`` such blocks.
+    """
+    seen = blocks.groupBy("block").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
+    seen = stored(seen.where("low < high").select("block", "low", "n"), "repeated-blocks")
+    common = F.col("n") * COMMON_SHARE > blocks.count()
+    marked = blocks.join(F.broadcast(seen.where(common).select("block", F.col("low").alias("common_low"))), "block", "left")
+    rare = marked.where("common_low IS NULL").join(seen.where(~common).select("block", "low"), "block").where("doc_id > low")
+    return marked.where("doc_id > common_low").select(blocks.columns).unionByName(rare.select(blocks.columns))
+
+
 def cut_words(text: bytes, starts: np.ndarray, ends: np.ndarray, found: np.ndarray, width: int) -> tuple[bytes, int]:
     """``text`` without the factors that begin at the words ``found``, and the number of words cut."""
     change = np.zeros(len(starts) + 1, np.int64)
@@ -125,12 +140,12 @@ def remove_repeats(documents: DataFrame, width: int = 50) -> DataFrame:
     take them from others; rows that repeat a doc_id don't take from each other.
     All other columns are returned unchanged (``n_words`` and ``n_removed`` are replaced).
     """
-    keyed = documents.drop("n_words", "n_removed").withColumn("_version", F.crc32("text"))
-    texts = keyed.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text", F.col("_version").alias("version"))
+    keyed = documents.drop("n_words", "n_removed")
+    version, changes, factors, found_id, found_version = (unused_name(keyed.columns, name) for name in ("_version", "_changes", "_starts", "_found_id", "_found_version"))
+    keyed = keyed.withColumn(version, F.crc32("text"))
+    texts = keyed.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text", F.col(version).alias("version"))
     blocks = stored(candidate_blocks(texts, width, repeated_anchors(texts.select("doc_id", "text"), width)), "blocks")
-    firsts = blocks.groupBy("block").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("block", "low")
-    repeated = blocks.join(firsts, "block").where("doc_id > low")
-    found = stored(repeated.groupBy("doc_id", "version").agg(F.collect_list("start").alias("_starts")), "factors")
+    found = stored(repeated_blocks(blocks).groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts")), "factors")
     changing = bit_filter(found.select("doc_id").distinct())
 
     @F.pandas_udf("boolean")
@@ -138,26 +153,26 @@ def remove_repeats(documents: DataFrame, width: int = 50) -> DataFrame:
         return pd.Series(in_filter(changing, doc_id.to_numpy(np.int64).view(np.uint64)))
 
     # Only texts that may lose words are moved to where their factors are.
-    split = keyed.withColumn("_changes", may_change(F.coalesce(F.col("doc_id").cast("long"), F.lit(0))))
-    here = (F.col("doc_id") == F.col("_doc_id")) & (F.col("_version") == F.col("version"))
-    moved = split.where("_changes").join(found.withColumnRenamed("doc_id", "_doc_id"), here, "left").drop("_doc_id", "version")
-    joined = split.where("not _changes").withColumn("_starts", F.lit(None).cast("array<int>")).unionByName(moved).drop("_version", "_changes")
+    split = keyed.withColumn(changes, may_change(F.coalesce(F.col("doc_id").cast("long"), F.lit(0))))
+    here = (F.col("doc_id") == F.col(found_id)) & (F.col(version) == F.col(found_version))
+    moved = split.where(F.col(changes)).join(found.toDF(found_id, found_version, factors), here, "left").drop(found_id, found_version)
+    joined = split.where(~F.col(changes)).withColumn(factors, F.lit(None).cast("array<int>")).unionByName(moved).drop(version, changes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_blocks(batch, "text"):
                 starts, ends, first = word_spans(data, offsets)
                 texts, removed = rows.column("text"), np.zeros(len(rows), np.int64)
-                changed = np.flatnonzero(rows.column("_starts").is_valid().to_numpy(zero_copy_only=False))
+                changed = np.flatnonzero(rows.column(factors).is_valid().to_numpy(zero_copy_only=False))
                 if len(changed):
                     new = texts.to_pylist()
                     for i in changed.tolist():
                         a, b, at = first[i], first[i + 1], offsets[i]
-                        text, removed[i] = cut_words(data[at : offsets[i + 1]].tobytes(), starts[a:b] - at, ends[a:b] - at, rows.column("_starts")[i].values.to_numpy(), width)
+                        text, removed[i] = cut_words(data[at : offsets[i + 1]].tobytes(), starts[a:b] - at, ends[a:b] - at, rows.column(factors)[i].values.to_numpy(), width)
                         new[i] = text.decode()
                     texts = pa.array(new, texts.type)
-                columns = {**{name: rows.column(name) for name in rows.schema.names if name != "_starts"}, "text": texts}
+                columns = {**{name: rows.column(name) for name in rows.schema.names if name != factors}, "text": texts}
                 yield pa.RecordBatch.from_pydict({**columns, "n_words": pa.array(np.diff(first)), "n_removed": pa.array(removed)})
 
-    schema = T.StructType([f for f in joined.schema if f.name != "_starts"]).add("n_words", "long").add("n_removed", "long")
+    schema = T.StructType([f for f in joined.schema if f.name != factors]).add("n_words", "long").add("n_removed", "long")
     return joined.mapInArrow(returning_memory(run), schema)
