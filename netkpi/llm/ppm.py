@@ -217,7 +217,8 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
                 out |= dict(zip(["_score", "_runs", "_times"], look_up(data, offsets, runs, run_logs)))
                 yield pa.RecordBatch.from_pydict(out)
 
-    rows = documents.drop(*added)
+    names = [name for name in documents.drop(*added).columns if name != "text"]
+    rows = documents.select("text", *(documents[f"`{name}`"].alias(f"c{i}") for i, name in enumerate(names)))  # no name of theirs meets one below
     kept = rows.drop("text")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), "_words long, _known long, _logs double, _rare array<long>, _score double, _runs array<long>, _times array<long>"])
     scored = stored(rows.mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id()), "scored")
@@ -230,7 +231,7 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
     n_tokens = F.col("_words") + 1
     base = F.col("_logs") + F.coalesce("_more_logs", F.lit(0.0)) + float(np.log10(ends + 1)) - n_tokens * float(np.log10(tokens + different + 1))
     return scored.join(rare, "_row", "left").join(others, "_row", "left").select(
-        *kept.columns,
+        *(F.col(f"c{i}").alias(name) for i, name in enumerate(names)),
         n_tokens.alias("n_tokens"),
         (F.col("_known") + F.coalesce("_more", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(int(tokens)).cast("long").alias("train_tokens"),

@@ -35,7 +35,8 @@ def rows():
 @pytest.fixture(scope="module")
 def documents(spark, rows):
     df = spark.createDataFrame(rows, "doc_id long, text string")
-    return df.withColumns({"_row": F.lit(1), "score": F.lit("x"), "n_words": F.lit("y"), "languages": F.lit(None).cast("string")}).repartition(3)
+    clashing = {name: F.lit(1) for name in ("_row", "_words", "_letter", "letter", "version", "_version", "_changes", "_starts", "c0")}
+    return df.withColumns({**clashing, "score": F.lit("x"), "n_words": F.lit("y"), "languages": F.lit(None).cast("string")}).repartition(3)
 
 
 def test_packing_keeps_every_token_once(documents, rows):
@@ -81,6 +82,18 @@ def test_language_of_unseen_texts(spark):
     assert language.identify(df, language.fit(df.limit(0))).where("lang_pred != 'und'").isEmpty()
 
 
+def test_rare_language_is_learned(spark):
+    common = spark.range(9000).select(F.concat(F.lit("the "), F.col("id").cast("string"), F.lit(" on")).alias("text"), F.lit("aa").alias("lang"))
+    copies = spark.range(3000).select(F.lit("zwei drei vier").alias("text"), F.lit("cc").alias("lang"))
+    rare = spark.createDataFrame([(text(3, 50, "bb"), "bb")], "text string, lang string")
+    assert language.fit(common.union(copies).union(rare), rows_per_language=100).languages == ["aa", "bb", "cc"]
+
+
+def test_languages_keep_columns_of_any_name(documents):
+    found = language.identify(documents, language.fit(documents.select("text", F.lit("aa").alias("lang"))))
+    assert set(documents.columns) < set(found.columns) and found.where("_letter = 1 and letter = 1").count() == 15
+
+
 def test_simhash_links_all_close_fingerprints(spark):
     r = random.Random(5)
     prints = {r.getrandbits(64) for _ in range(40)}
@@ -146,6 +159,13 @@ def test_top_k_equals_brute_force(spark):
     assert top_k.exact_top_k(df.limit(0), F.lit(True)).isEmpty()
 
 
+def test_repeated_query_has_each_rank_once(spark):
+    made = [(0, [1, 0])] * 13 + [(0, [0, 1])] + [(i, [i, -i]) for i in range(1, 15)] + [(7, [7, -7])]
+    found = top_k.exact_top_k(spark.createDataFrame(made, "vec_id long, vector array<long>").repartition(3), F.col("vec_id") == 0, k=10).collect()
+    best = sorted((-v[1], i) for i, v in made if i)[:10]  # the smallest vector of id 0 is (0, 1)
+    assert sorted((r.rank, r.vec_id, r.score) for r in found) == [(rank, i, -low) for rank, (low, i) in enumerate(best, 1)]
+
+
 def test_near_vectors_equal_brute_force(spark):
     r = np.random.default_rng(4)
     centres = r.normal(size=(40, 32))
@@ -163,7 +183,7 @@ def test_near_vectors_equal_brute_force(spark):
 
 def test_model_scores(spark, documents):
     found = ppm.score(documents, documents).collect()
-    assert len(found) == 15 and all(r.n_known == r.n_tokens and r.score < 0 for r in found)
+    assert len(found) == 15 and all(r.n_known == r.n_tokens and r.score < 0 and r._words == r._row == r.c0 == 1 for r in found)
     copied = [r.score for r in found if r.doc_id in (1, 2, None)]
     assert max(copied) == min(copied)
     grams = ppm.count_training(documents).where("kind = 1").select("key", "n")
@@ -251,7 +271,9 @@ def test_repeated_unlisted_licence_is_unknown(spark):
     assert found == {(i, 0, "unknown") for i in range(200)} | {(200, 0, "mit")}
 
 
-def test_passages_equal_brute_force(documents, rows):
+@pytest.mark.parametrize("common_share", [substrings.COMMON_SHARE, 1])
+def test_passages_equal_brute_force(documents, rows, monkeypatch, common_share):
+    monkeypatch.setattr(substrings, "COMMON_SHARE", common_share)
     words = [(i, re.findall("[^\x20\x09-\x0d]+", t or "")) for i, t in rows]
     first = {}
     for i, w in sorted((x for x in words if x[0] is not None), key=lambda x: x[0]):
