@@ -139,6 +139,11 @@ def least_pairs(pairs: list[str]) -> int:
 FEWEST_PAIRS = min(least_pairs(pairs_of(notice)) for notices in NOTICES.values() for notice in notices)
 
 
+def texts(values: list[str]) -> Column:
+    """A constant array of ``values``, made from one literal; plans with thousands of literals take long to optimise."""
+    return F.split(F.lit("\n".join(values)), "\n")
+
+
 def known_pairs(words: Column) -> Column:
     """The distinct pairs of neighbouring ``words`` that occur in a known notice."""
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b))
@@ -195,28 +200,37 @@ def paragraphs(documents: DataFrame) -> DataFrame:
     return found.select("doc_id", F.explode(units).alias("unit")).select("doc_id", "unit.*").where(F.size("pairs") > 0)
 
 
-def shared(pairs: Column, wanted: list[str]) -> Column:
-    return F.size(F.array_intersect(pairs, F.array(*map(F.lit, wanted))))
+def notice_table() -> Column:
+    """A constant array of all notices: family, word pairs, and the pairs that name the family; as SQL, since it has hundreds of parts."""
+
+    def split(pairs: list[str]) -> str:
+        return f"split('{','.join(pairs)}', ',')"
 
+    rows = [(family, pairs_of(notice), naming_pairs(family, notice)) for family in FAMILIES for notice in NOTICES[family]]
+    structs = [
+        f"struct('{family}' AS family, {split(pairs)} AS pairs, {least_pairs(pairs)} AS least, {split(naming)} AS naming, {least_pairs(naming)} AS least_naming)"
+        for family, pairs, naming in rows
+    ]
+    return F.expr(f"array({', '.join(structs)})")
 
-def coverage(pairs: Column, family: str) -> Column:
-    """The largest share of word pairs that a paragraph has of a notice of the family, 0 if it matches none.
 
-    A notice matches if the paragraph has enough of its pairs, and also of
-    those that tell its family from others: licences share whole sentences.
+def matching_notices(pairs: Column) -> Column:
+    """The notices that a paragraph with these ``pairs`` matches.
+
+    It has enough of a notice's pairs, and also of those that tell its
+    family from others: licences share whole sentences.
     """
-    shares = []
-    for notice in NOTICES[family]:
-        wanted, naming = pairs_of(notice), naming_pairs(family, notice)
-        found = shared(pairs, wanted)
-        same = (found >= least_pairs(wanted)) & (shared(pairs, naming) >= least_pairs(naming))
-        shares.append(F.when(same, found / float(len(wanted))).otherwise(0.0))
-    return F.greatest(*shares)
+
+    def same(notice: Column) -> Column:
+        found, named = (F.size(F.array_intersect(pairs, notice[part])) for part in ("pairs", "naming"))
+        return (found >= notice["least"]) & (named >= notice["least_naming"])
+
+    return F.filter(notice_table(), same)
 
 
 def matches_notice(pairs: Column) -> Column:
     """Whether ``pairs`` match any known notice."""
-    return F.when(F.size(pairs) >= FEWEST_PAIRS, F.greatest(*[coverage(pairs, family) for family in FAMILIES]) > 0).otherwise(False)
+    return F.when(F.size(pairs) >= FEWEST_PAIRS, F.size(matching_notices(pairs)) > 0).otherwise(False)
 
 
 class LicenceModel:
@@ -225,12 +239,16 @@ class LicenceModel:
     def __init__(self, coefficients: list[list[float]], intercepts: list[float], limit: float = 0.5):
         self.coefficients, self.intercepts, self.limit = coefficients, intercepts, limit
 
-    def margins(self, pairs: Column) -> Column:
-        """The summed weights of known ``pairs`` for ordinary text and for each family."""
-        weights = [F.array(*map(F.lit, column)) for column in zip(*self.coefficients)]
-        table = F.map_from_arrays(F.array(*map(F.lit, PAIRS)), F.array(*weights))
-        start = F.array(*map(F.lit, self.intercepts))
-        return F.aggregate(pairs, start, lambda sums, pair: F.zip_with(sums, F.element_at(table, pair), lambda a, b: a + b))
+    def with_margins(self, found: DataFrame) -> DataFrame:
+        """``found`` with ``margins``, the summed weights of its known ``pairs`` for ordinary text and for each family."""
+        places = F.transform("pairs", lambda pair: F.array_position(texts(PAIRS), pair).cast("int"))
+
+        def margin(weights: list[float], start: float) -> Column:
+            by_place = texts([repr(w) for w in weights]).cast("array<double>")
+            return F.aggregate("places", F.lit(start), lambda total, place: total + F.element_at(by_place, place))
+
+        placed = found.select("*", worked_out(places).alias("places"))
+        return placed.select("*", worked_out(F.array(*map(margin, self.coefficients, self.intercepts))).alias("margins")).drop("places")
 
 
 def fit(documents: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS) -> LicenceModel:
@@ -288,17 +306,22 @@ def scan(documents: DataFrame, model: LicenceModel) -> DataFrame:
     notice; rows with a null or repeated doc_id are scanned like others; other columns
     are ignored.
     """
-    margins = paragraphs(documents).select("*", worked_out(model.margins(F.col("pairs"))).alias("margins"))
+    margins = model.with_margins(paragraphs(documents))
     powers = F.transform("margins", lambda m: F.exp(m - F.array_max("margins")))
     chances = margins.select("*", worked_out(powers).alias("p"))
     total = F.aggregate("p", F.lit(0.0), lambda a, b: a + b)
     scored = chances.withColumn("any", 1 - F.col("p")[0] / total).where(F.col("any") >= model.limit)
 
-    def against_ordinary(label: int) -> Column:
-        return 1 / (1 + F.exp(F.col("margins")[0] - F.col("margins")[label]))
+    found = scored.select("*", worked_out(matching_notices(F.col("pairs"))).alias("matching"))
+
+    def rated(family: Column) -> Column:
+        notices = F.filter("matching", lambda n: n["family"] == family)
+        covered = F.array_max(F.transform(notices, lambda n: F.size(F.array_intersect("pairs", n["pairs"])) / F.size(n["pairs"])))
+        margin = F.element_at("margins", F.array_position(texts(FAMILIES), family).cast("int") + 1)
+        chance = 1 / (1 + F.exp(F.get("margins", F.lit(0)) - margin))
+        return F.struct(family.alias("licence"), chance.alias("probability"), covered.alias("coverage"))
 
-    rated = F.array(*[F.struct(F.lit(f).alias("licence"), against_ordinary(i).alias("probability"), coverage(F.col("pairs"), f).alias("coverage")) for i, f in enumerate(FAMILIES, 1)])
+    families = F.transform(F.array_distinct(F.transform("matching", lambda n: n["family"])), rated)
     unknown = F.array(F.struct(F.lit(UNKNOWN).alias("licence"), F.col("any").alias("probability"), F.lit(0.0).alias("coverage")))
-    found = scored.select("*", worked_out(F.filter(rated, lambda x: x["coverage"] > 0)).alias("matching"))
-    found = found.select("doc_id", "paragraph", "text", F.explode(F.when(F.size("matching") > 0, F.col("matching")).otherwise(unknown)).alias("notice"))
+    found = found.select("doc_id", "paragraph", "text", F.explode(F.when(F.size("matching") > 0, families).otherwise(unknown)).alias("notice"))
     return found.select("doc_id", "paragraph", "notice.licence", "notice.probability", "notice.coverage", "text")
