@@ -29,7 +29,6 @@ from netkpi.llm.words import mix, text_blocks, window_hashes, word_hashes, word_
 
 ANCHOR_WORDS = 10
 FILTER_BITS = 27
-COMMON_SHARE = 4096
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -102,17 +101,9 @@ def candidate_blocks(documents: DataFrame, width: int, anchors: np.ndarray) -> D
 
 
 def repeated_blocks(blocks: DataFrame) -> DataFrame:
-    """The rows of ``blocks`` whose block also stands in a document with a smaller doc_id.
-
-    A block that makes up more than one of ``COMMON_SHARE`` rows is looked up
-    in every task, so that its rows needn't meet in one; there are fewer than ``COMMON_SHARE`` such blocks.
-    """
-    seen = blocks.groupBy("block").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
-    seen = stored(seen.where("low < high").select("block", "low", "n"), "repeated-blocks")
-    common = F.col("n") * COMMON_SHARE > blocks.count()
-    marked = blocks.join(F.broadcast(seen.where(common).select("block", F.col("low").alias("common_low"))), "block", "left")
-    rare = marked.where("common_low IS NULL").join(seen.where(~common).select("block", "low"), "block").where("doc_id > low")
-    return marked.where("doc_id > common_low").select(blocks.columns).unionByName(rare.select(blocks.columns))
+    """The rows of ``blocks`` whose block also stands in a document with a smaller doc_id."""
+    firsts = blocks.groupBy("block").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("block", "low")
+    return blocks.join(firsts, "block").where("doc_id > low")
 
 
 def cut_words(text: bytes, starts: np.ndarray, ends: np.ndarray, found: np.ndarray, width: int) -> tuple[bytes, int]:
