@@ -2,19 +2,22 @@
 
 A subtotal's bandwidth is the peak over time of the *summed* series of its
 links, never the sum of their peaks, and its capacity is summed once per
-inventory row and direction.  Both come out of one ``GROUPING SETS``
-aggregation: series rows carry a time slot and a rate, capacity rows carry no
-slot and a capacity, so the first stage sums rates per (group, slot) and
-capacities per (group, NULL slot), and a second stage takes the peak and the
-capacity total per group.  Repeated level definitions share one grouping set.
+inventory row and direction.  The groups of each inventory row are numbered
+first.  The series are then dealt out by time slot, so every sum of a slot is
+made within one task, and only each task's peaks are shuffled: the data moved
+grows with the series, not with the series times the levels.  Repeated level
+definitions share their groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netkpi.functions.expressions import UNKNOWN
+from netkpi.session import materialize
 
 E, I1, I2, LA, EA, LB, EB = "empresa", "instancia_1", "instancia_2", "localidad_a", "extremo_a", \
     "localidad_b", "extremo_b"
@@ -42,13 +45,25 @@ LINK_LEVELS: list[tuple[int, list[str]]] = [
 ]
 
 LABELS = [E, I1, I2, LA, EA, LB, EB]
-BASE = ["direccion", "instancia_0"]
 
 
-def _gid(all_cols: list[str], grouped: set[str]) -> int:
-    """Spark's ``grouping_id()``: bit set for every column not in the set."""
-    n = len(all_cols)
-    return sum(1 << (n - 1 - i) for i, c in enumerate(all_cols) if c not in grouped)
+def _members(inventory: DataFrame, levels: list[list[str]]) -> DataFrame:
+    """The groups that each inventory row belongs to: one row per inventory row (``row``) and level.
+
+    A group is named by its level and its first inventory row, so series can be summed by
+    a number instead of by up to eight texts.
+    """
+    rows = materialize(inventory.select("devif", "instancia_0", *LABELS, "capacidad")
+                       .withColumn("row", F.monotonically_increasing_id()))
+    labels = []
+    for at, keys in enumerate(levels):
+        group = F.struct(F.lit(at).alias("level"), "instancia_0", *[
+            (F.col(c) if c in keys else F.lit(None).cast("string")).alias(c) for c in LABELS])
+        known = [F.col(c) != UNKNOWN for c in (LB, EB) if c in keys]
+        labels.append(F.when(reduce(Column.__and__, known), group) if known else group)
+    each = rows.select("row", "devif", "capacidad", F.explode(F.array(*labels)).alias("labels")).where(F.col("labels").isNotNull())
+    first = each.groupBy("labels").agg((F.min("row") * len(levels) + F.min("labels.level")).alias("group"))
+    return materialize(each.join(first, "labels"))
 
 
 def hierarchy_totals(series: DataFrame, inventory: DataFrame, levels: list[tuple[int, list[str]]] | None = None,
@@ -62,48 +77,28 @@ def hierarchy_totals(series: DataFrame, inventory: DataFrame, levels: list[tuple
     ``'unknow'`` there.  A missing rate or capacity counts as 0.  Returns ``total``, the label columns (NULL where not
     grouped), ``direccion``, ``capacidad`` and ``bw_mbps``.
     """
-    levels = levels or LINK_LEVELS
-    inv = inventory.select("devif", "instancia_0", *LABELS, "capacidad")
-    # Every row is about to be repeated for each level, so a small series must not sit in a few partitions.
+    codes: dict[tuple[str, ...], list[int]] = {}
+    for code, keys in levels or LINK_LEVELS:
+        codes.setdefault(tuple(keys), []).append(code)
+    members = _members(inventory, [list(keys) for keys in codes])
+
+    groups = members.groupBy("row", "devif").agg(F.collect_list("group").alias("groups"))
+    # All rates of a slot meet in one task before they are repeated for each level, so the sums need no further shuffle.
     tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = series.select("devif", slot, "direccion", "mbps").repartition(tasks, "devif", slot)
-    rates = inv.join(spread, "devif") \
-        .select(*BASE, *LABELS, slot, "mbps", F.lit(None).cast("double").alias("cap"))
+    rates = series.where(F.col(slot).isNotNull()).select("devif", slot, "direccion", "mbps").join(groups, "devif") \
+        .select(slot, "direccion", "mbps", "groups").repartition(tasks, slot, "direccion")
+    sums = rates.select(slot, "direccion", "mbps", F.explode("groups").alias("group")) \
+        .groupBy(slot, "direccion", "group").agg(F.coalesce(F.sum("mbps"), F.lit(0.0)).alias("mbps"))
+    peaks = sums.groupBy("group", "direccion").agg(F.max("mbps").alias("bw_mbps"))
+
     with_series = series.select("devif", "direccion").distinct()
-    caps = inv.join(with_series, "devif") \
-        .select(*BASE, *LABELS, F.lit(None).cast(series.schema[slot].dataType).alias(slot),
-                F.lit(None).cast("double").alias("mbps"), F.col("capacidad").alias("cap"))
-    rows = rates.unionByName(caps)
-
-    used = [c for c in LABELS if any(c in keys for _, keys in levels)]
-    all_cols = BASE + used + [slot]
-    sets: dict[int, list[str]] = {}
-    codes: list[tuple[int, int]] = []
-    for code, keys in levels:
-        grouped = BASE + keys + [slot]
-        gid = _gid(all_cols, set(grouped))
-        sets.setdefault(gid, grouped)
-        codes.append((gid, code))
-
-    stage1 = (rows.groupingSets([[F.col(c) for c in s] for s in sets.values()], *[F.col(c) for c in all_cols])
-              .agg(F.sum("mbps").alias("sum_mbps"), F.sum("cap").alias("sum_cap"),
-                   F.grouping_id().alias("gid")))
-    # Rows without a slot carry capacities only.
-    peak = F.max(F.when(F.col(slot).isNotNull(), F.coalesce("sum_mbps", F.lit(0.0))))
-    stage2 = (stage1.groupBy("gid", *BASE, *used)
-              .agg(F.coalesce(F.sum("sum_cap"), F.lit(0.0)).alias("capacidad"), peak.alias("bw_mbps")))
-    spark = series.sparkSession
-    level_map = F.broadcast(spark.createDataFrame(codes, "gid long, total int"))
-    out = stage2.join(level_map, "gid")
-    b_side = F.lit(False)
-    for code, keys in levels:
-        for k in (LB, EB):
-            if k in keys:
-                b_side = b_side | ((F.col("total") == code) & (F.col(k) == UNKNOWN))
-    out = out.where(~b_side)
-    return out.select("total", *[F.col(c) if c in used or c in BASE else F.lit(None).cast("string").alias(c) for c in
-                                 [E, "instancia_0", I1, I2, LA, EA, LB, EB]],
-                      "direccion", "capacidad", "bw_mbps")
+    capacities = members.join(with_series, "devif").groupBy("group", "labels", "direccion") \
+        .agg(F.coalesce(F.sum("capacidad"), F.lit(0.0)).alias("capacidad"))
+    totals = F.array(*[F.array(*[F.lit(code) for code in same]) for same in codes.values()])
+    return capacities.join(peaks, ["group", "direccion"], "left").select(
+        F.explode(F.get(totals, F.col("labels.level"))).alias("total"),
+        *[F.col(f"labels.{c}").alias(c) for c in [E, "instancia_0", I1, I2, LA, EA, LB, EB]],
+        "direccion", "capacidad", "bw_mbps")
 
 
 def report_date(slots: DataFrame, slot: str = "slot_start") -> DataFrame:

@@ -1,9 +1,11 @@
 """Physical plans: filters reach the scans, no Python UDFs, column pruning."""
 
+import datetime as dt
 import os
 
 import pytest
 
+from netkpi.operators.rollup import hierarchy_totals
 from netkpi.plans import links
 from netkpi.sources.tables import read_table
 from tests.jobs import job
@@ -44,3 +46,13 @@ def test_link_cleaning_has_no_window_over_a_whole_series(spark, tables):
     text = plan(job("link_clean_5min")(spark, tables))
     windows = [line for line in text.splitlines() if "Window [" in line]
     assert "HashAggregate" in text and all("Window [sum(__count" in line for line in windows)
+
+
+def test_subtotals_move_each_rate_once_for_all_levels(spark):
+    slot = dt.datetime(2026, 3, 31)
+    series = spark.createDataFrame([(1, slot, "IN", 2.0), (2, slot, "IN", 3.0)], "devif long, slot_start timestamp_ntz, direccion string, mbps double")
+    inventory = spark.createDataFrame([(d, *"cijklmno", 1.0) for d in (1, 2)], "devif long, empresa string, instancia_0 string, instancia_1 string, "
+                                      "instancia_2 string, localidad_a string, localidad_b string, extremo_a string, extremo_b string, capacidad double")
+    totals = hierarchy_totals(series, inventory)
+    moved = [line for line in plan(totals).splitlines() if "Exchange hashpartitioning" in line and "slot_start" in line]
+    assert len(moved) == 1 and {(r.bw_mbps, r.capacidad) for r in totals.collect()} == {(5.0, 2.0)}
