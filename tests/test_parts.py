@@ -56,3 +56,34 @@ def test_old_large_parts_are_left_alone():
         made.append(parts.Part(at, at + size - 1, ""))
         at += size
     assert parts.to_merge(made) == made[2:]
+
+
+def test_a_large_day_is_merged_by_several_tasks_into_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "MOST_PARTS", 4)
+    path, advisory = str(tmp_path / "store"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(advisory)
+    spark.conf.set(advisory, "64k")  # so that these rows count as many
+    try:
+        for epoch in range(6):
+            rows = spark.range(40_000 * epoch, 40_000 * (epoch + 1)).selectExpr("date'2026-04-01' start_date", "sha2(string(id), 256) n")
+            parts.merge_parts(spark, path, "f", epoch)
+            parts.write_part(rows, path, "f", epoch)
+    finally:
+        spark.conf.set(advisory, before)
+    files = [file.rsplit("/", 1)[0] for file in parts.read_parts(spark, path).inputFiles()]
+    assert parts.read_parts(spark, path).select("n").distinct().count() == 240_000
+    assert len(files) <= 4 and max(files.count(folder) for folder in files) == 2
+
+
+def test_a_few_late_rows_do_not_rewrite_a_large_day(spark, tmp_path):
+    path = str(tmp_path / "store")
+    for epoch in [0, *range(10, 80, 10)]:  # seven late batches, far apart
+        rows = spark.range(1 if epoch else 50_000).selectExpr("date'2026-04-01' start_date", f"sha2(string(id + {epoch}), 256) n")
+        parts.write_part(rows, path, "f", epoch)
+    parts.merge_parts(spark, path, "f", 80)
+    parts.write_part(rows, path, "f", 80)
+    for epoch in range(90, 140, 10):
+        parts.write_part(rows, path, "f", epoch)
+    parts.merge_parts(spark, path, "f", 140)
+    [live] = parts.live_parts(parts.read_parts(spark, path).inputFiles()).values()
+    assert [part[:2] for part in live] == [(0, 0), (10, 130)]
